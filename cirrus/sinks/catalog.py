@@ -7,6 +7,8 @@ relative to the namespace directory.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cirrus.schemas import SERVING_KEY, SERVING_TABLE
@@ -69,15 +71,20 @@ def table_kind(spark: SparkSession, name: str) -> tuple[str, str] | None:
 def ensure_external_csv_table(spark: SparkSession, name: str, folder: str) -> None:
     """Declare a 5-column external table over a folder of headerless CSV files, if missing.
 
-    An external table of that name over another folder is re-declared over this one;
-    dropping an external table keeps its files. Any other existing table is left as it is.
+    An external table of that name over another folder is re-declared over this one
+    (dropping an external table keeps its files). A managed table holding the name, such
+    as an earlier snapshot, is kept under a new name rather than deleted.
     """
     kind = table_kind(spark, name)
     if kind is not None:
         table_type, location = kind
-        if table_type.upper() != "EXTERNAL" or _same_folder(location, folder):
-            return
-        spark.sql(f"DROP TABLE {quote_name(name)}")
+        if table_type.upper() == "EXTERNAL":
+            if _same_folder(location, folder):
+                return
+            spark.sql(f"DROP TABLE {quote_name(name)}")
+        else:
+            kept = f"{name}_snapshot_{uuid.uuid4().hex[:8]}"
+            spark.sql(f"ALTER TABLE {quote_name(name)} RENAME TO {quote_name(kept)}")
     options = ", ".join(f"{k} '{v}'" for k, v in WAREHOUSE_READ_OPTIONS.items())
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {quote_name(name)} ({WAREHOUSE_DDL}) USING csv "
