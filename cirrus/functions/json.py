@@ -8,7 +8,7 @@ schema key is still reported.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -26,6 +26,16 @@ def parse_json_object(text: Column, schema: T.StructType) -> Column:
     return F.from_json(text, with_corrupt_field(schema), PARSE_OPTIONS)
 
 
+def with_parsed(df: DataFrame, text: Column, schema: T.StructType, name: str) -> DataFrame:
+    """Add the parsed struct of `text` as column `name`, parsed exactly once per row.
+
+    The struct is produced by a generator over a one-element array. A later filter on fields
+    derived from it cannot be pushed below a generator, so the optimizer never copies the
+    parse into the filter, where it would run again for every field the filter reads.
+    """
+    return df.withColumn(name, F.explode(F.array(parse_json_object(text, schema))))
+
+
 def object_check(parsed: Column, text: Column) -> Column:
     """True when the text is a whole, valid JSON object; never null.
 

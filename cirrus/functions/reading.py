@@ -6,7 +6,7 @@ them and write one: CityName, Temperature, Humidity, CreationTime.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -55,14 +55,23 @@ def parse_reading_text(text: Column) -> Column:
     return parse_json_object(text, _TYPED).cast(_TYPED_SLOTS)
 
 
+def with_parsed_reading(df: DataFrame, text: Column, name: str) -> DataFrame:
+    """Add the parsed slots struct of `text` as column `name`, parsed once per row."""
+    return df.withColumn(name, F.explode(F.array(parse_reading_text(text))))
+
+
 def parse_reading_raw(text: Column) -> Column:
     """Parse message text with every key read as raw text; non-null means the key holds a value."""
     return parse_json_object(text, _RAW).cast(_RAW_SLOTS)
 
 
-def reading_fields(parsed: Column, text: Column) -> list[Column]:
-    """city_name, temperature, humidity, creation_time_text and corrupt from a parsed message."""
-    is_object = object_check(parsed, text)
+def reading_fields(parsed: Column, text: Column, is_object: Column | None = None) -> list[Column]:
+    """city_name, temperature, humidity, creation_time_text and corrupt from a parsed message.
+
+    Pass `is_object` (see `object_check`) when it is already a column, so that it is not
+    evaluated once per field.
+    """
+    is_object = object_check(parsed, text) if is_object is None else is_object
     empty = text.isNull() | (F.length(text) == 0)
     corrupt = (
         F.when(empty, F.lit(False))

@@ -16,8 +16,8 @@ from cirrus.functions.reading import (
     creation_time,
     decode_utf8,
     parse_reading_raw,
-    parse_reading_text,
     reading_fields,
+    with_parsed_reading,
 )
 from cirrus.operators.keyed import drop_landing_copies
 
@@ -43,11 +43,11 @@ WAREHOUSE_COLUMNS = ["city_name", "temperature", "humidity", "creation_time", "c
 def decode_envelopes(envelopes: DataFrame) -> DataFrame:
     """Typed readings of the envelopes, one output row per input row (streaming-safe)."""
     text = decode_utf8(F.col("msg_value"))
-    parsed = parse_reading_text(F.col("value_text"))
+    decoded = envelopes.select(*POSITION, "broker_time", text.alias("value_text"))
     return (
-        envelopes.select(*POSITION, "broker_time", text.alias("value_text"))
-        .select(*POSITION, "broker_time", "value_text", parsed.alias("_p"))
-        .select(*POSITION, "broker_time", *reading_fields(F.col("_p"), F.col("value_text")))
+        with_parsed_reading(decoded, F.col("value_text"), "_p")
+        .withColumn("_obj", object_check(F.col("_p"), F.col("value_text")))
+        .select(*POSITION, "broker_time", *reading_fields(F.col("_p"), F.col("value_text"), F.col("_obj")))
         .withColumn("creation_time", creation_time(F.col("creation_time_text")))
         .withColumn("creation_date", creation_date(F.col("creation_time")))
     )
@@ -72,12 +72,10 @@ def quarantine_reasons(envelopes: DataFrame) -> DataFrame:
     text = F.col("value_text")
     typed = F.col("_typed")
     raw = F.col("_raw")
-    base = envelopes.select(*POSITION, decode_utf8(F.col("msg_value")).alias("value_text")).select(
-        *POSITION,
-        "value_text",
-        parse_reading_text(text).alias("_typed"),
-        parse_reading_raw(text).alias("_raw"),
-    )
+    decoded = envelopes.select(*POSITION, decode_utf8(F.col("msg_value")).alias("value_text"))
+    typed_parsed = with_parsed_reading(decoded, text, "_typed")
+    # The raw parse sits behind its own generator, so the reason filter never re-runs it.
+    base = typed_parsed.withColumn("_raw", F.explode(F.array(parse_reading_raw(text))))
 
     def present(*slots: str):
         return F.coalesce(*[raw[s] for s in slots]).isNotNull()

@@ -13,16 +13,14 @@ from pyspark.sql import types as T
 
 from cirrus.functions.observation import (
     kelvin_to_celsius,
-    observation_corrupt,
     observation_is_object,
     observation_struct,
-    parse_observation,
 )
-from cirrus.functions.json import object_check, parse_json_object
+from cirrus.functions.json import object_check, with_parsed
 from cirrus.functions.reading import creation_text
 from cirrus.operators.keyed import drop_landing_copies, latest_per_key
 from cirrus.operators.monitoring import latency_quantiles, rejects_by_reason
-from cirrus.operators.responses import PARSED, publishable, with_gate
+from cirrus.operators.responses import PARSED, publishable, with_gate, with_parsed_body
 from cirrus.schemas import OBSERVATION
 from cirrus.sources.tables import read_table
 
@@ -45,8 +43,9 @@ def nested_field(spark: SparkSession, root: str) -> DataFrame:
     r = responses(spark, root).where(F.col("status") == 200)
     # Parse only the four paths; a body that is not a whole object yields no fields.
     p = F.col("p")
-    is_object = object_check(p, F.col("body"))
-    out = r.select("response_id", "body", parse_json_object(F.col("body"), NESTED_PATHS).alias("p")).select(
+    is_object = F.col("_obj")
+    parsed = with_parsed(r.select("response_id", "body"), F.col("body"), NESTED_PATHS, "p")
+    out = parsed.withColumn("_obj", object_check(p, F.col("body"))).select(
         "response_id",
         F.when(is_object, p["main"]["temp"]).alias("temp"),
         F.when(is_object, p["main"]["humidity"]).alias("humidity"),
@@ -59,12 +58,15 @@ def nested_field(spark: SparkSession, root: str) -> DataFrame:
 def observation_parse(spark: SparkSession, root: str) -> DataFrame:
     """Every body parsed against the observation schema, with a corrupt flag."""
     r = responses(spark, root)
-    parsed = r.select("response_id", "body", parse_observation(F.col("body")).alias(PARSED))
+    parsed = with_parsed_body(r.select("response_id", "body"))
     o = F.col(PARSED)
-    is_object = observation_is_object(o, F.col("body"))
-    out = parsed.select(
+    with_object = parsed.withColumn("_obj", observation_is_object(o, F.col("body")))
+    is_object = F.col("_obj")
+    empty = F.col("body").isNull() | (F.length("body") == 0)
+    corrupt = F.when(empty, F.lit(None).cast("boolean")).when(~is_object, F.lit(True)).otherwise(o["_corrupt_record"].isNotNull())
+    out = with_object.select(
         "response_id",
-        observation_corrupt(o, F.col("body")).alias("corrupt"),
+        corrupt.alias("corrupt"),
         F.when(is_object, o["name"]).alias("name"),
         F.when(is_object, o["dt"]).alias("dt"),
         F.when(is_object, o["main"]["temp"]).alias("temp"),
@@ -75,7 +77,7 @@ def observation_parse(spark: SparkSession, root: str) -> DataFrame:
 def observation_scan(spark: SparkSession, root: str) -> DataFrame:
     """Status-200 JSON-object bodies as typed observation rows."""
     r = responses(spark, root).where(F.col("status") == 200)
-    parsed = r.select("response_id", "body", parse_observation(F.col("body")).alias(PARSED))
+    parsed = with_parsed_body(r.select("response_id", "body"))
     o = F.col(PARSED)
     out = parsed.where(observation_is_object(o, F.col("body"))).select("response_id", *observation_struct(o))
     return drop_landing_copies(out, ["response_id"])
