@@ -20,7 +20,7 @@ from cirrus.plans.responses import compact_readings_from_responses
 from cirrus.schemas import API_RESPONSES, OBSERVATION_ARCHIVE, READING_STORE, WAREHOUSE
 from cirrus.sinks.csv import WAREHOUSE_CSV_OPTIONS, read_warehouse_csv
 from cirrus.sinks.serving import ServingTable, version
-from cirrus.sinks.topic import publish_values
+from cirrus.sinks.topic import publish_values, to_kafka
 from cirrus.sources.topic import after_start, folder_stream, start_offsets
 from cirrus.streaming.runner import (
     LIVE_TRIGGER,
@@ -181,7 +181,14 @@ def readings_to_serving(spark: SparkSession, readings_stream: DataFrame, table:
 # ---- producer and archive streams -----------------------------------------------------------
 
 
-def publish_stream(spark: SparkSession, responses_stream: DataFrame, topic_dir: str, topic: str, out_dir: str) -> DataFrame:
+def publish_stream(
+    spark: SparkSession,
+    responses_stream: DataFrame,
+    topic_dir: str,
+    topic: str,
+    out_dir: str,
+    bootstrap_servers: str | None = None,
+) -> DataFrame:
     """Turn landed responses into compact readings and publish them; stop once caught up.
 
     Each micro-batch publishes its messages with a null key and records what it published
@@ -195,7 +202,10 @@ def publish_stream(spark: SparkSession, responses_stream: DataFrame, topic_dir:
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = batch.dropDuplicates(["response_id"]).persist()
         try:
-            publish_values(rows.select("value"), topic_dir, topic)
+            if bootstrap_servers:
+                to_kafka(rows.select("value"), topic, bootstrap_servers)
+            else:
+                publish_values(rows.select("value"), topic_dir, topic)
             rows.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option(
                 "partitionOverwriteMode", "dynamic"
             ).partitionBy("batch_id").parquet(published)
