@@ -111,3 +111,39 @@ def observation_dedup(spark: SparkSession, root: str) -> DataFrame:
         [F.col("received_at"), F.col("obs_id")],
         ["obs_id", "location_id", "received_at"],
     )
+
+
+LATE_LANDING_SECONDS = 3600
+
+
+def observation_lag(spark: SparkSession, root: str) -> DataFrame:
+    """Per location: how long archived observations took to land after they were measured.
+
+    lag = received_at minus the measurement time dt, in seconds (fraction kept). One row per
+    location with at least one observation carrying dt: observations, mean and maximum lag,
+    and how many landed more than an hour after measurement. Each obs_id counts once.
+    """
+    a = archive(spark, root).where(F.col("dt").isNotNull())
+    lag = (F.unix_micros("received_at") - F.col("dt") * F.lit(1_000_000)) / F.lit(1_000_000.0)
+    rows = drop_landing_copies(a.select("obs_id", "location_id", lag.alias("lag")), ["obs_id"])
+    return rows.groupBy("location_id").agg(
+        F.count(F.lit(1)).alias("observations"),
+        F.avg("lag").alias("mean_lag_seconds"),
+        F.max("lag").alias("max_lag_seconds"),
+        F.count(F.when(F.col("lag") > F.lit(LATE_LANDING_SECONDS), F.lit(1))).alias("late_observations"),
+    )
+
+
+def timezone_periods(spark: SparkSession, root: str) -> DataFrame:
+    """Per provider city and UTC offset: the span of measurements reported under that offset.
+
+    Cities that shift their offset (daylight saving) show two or more periods. One row per
+    (id, timezone) with non-null id, timezone and dt; each obs_id counts once.
+    """
+    a = archive(spark, root).where(F.col("id").isNotNull() & F.col("timezone").isNotNull() & F.col("dt").isNotNull())
+    rows = drop_landing_copies(a.select("obs_id", "id", "timezone", "dt"), ["obs_id"])
+    return rows.groupBy("id", "timezone").agg(
+        F.min("dt").alias("first_dt"),
+        F.max("dt").alias("last_dt"),
+        F.count(F.lit(1)).alias("observations"),
+    )
