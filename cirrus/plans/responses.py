@@ -90,10 +90,20 @@ def creation_stamp(spark: SparkSession, root: str) -> DataFrame:
     return drop_landing_copies(out, ["response_id"])
 
 
-def gated(spark: SparkSession, root: str, keep: tuple[str, ...] = ()) -> DataFrame:
-    """One row per distinct response with ok, reason and the `keep` columns."""
-    g = with_gate(responses(spark, root)).select("response_id", "status", "ok", "reason", *keep)
-    return drop_landing_copies(g, ["response_id"])
+def gated(spark: SparkSession, root: str, keep: tuple[str, ...] = (), with_attempt: bool = False, usable_only: bool = False) -> DataFrame:
+    """One row per distinct response with ok, reason and the `keep` columns.
+
+    Copies landed twice are identical, so filters on the response itself (an attempt id
+    present, usable only) are applied before copies are dropped: the attempt filter reaches
+    the scan and the shuffle carries only the rows that are kept.
+    """
+    r = responses(spark, root)
+    if with_attempt:
+        r = r.where(F.col("attempt_id").isNotNull())
+    g = with_gate(r)
+    if usable_only:
+        g = g.where(F.col("ok"))
+    return drop_landing_copies(g.select("response_id", "status", "ok", "reason", *keep), ["response_id"])
 
 
 def response_gate(spark: SparkSession, root: str) -> DataFrame:
@@ -109,7 +119,7 @@ def rejects_by_reason_query(spark: SparkSession, root: str) -> DataFrame:
 def attempt_health(spark: SparkSession, root: str) -> DataFrame:
     """Per scheduled attempt: responses landed, usable, rejected and the slowest fetch."""
     runs = read_table(spark, root, "poll_runs").select("attempt_id", "job", "state")
-    g = gated(spark, root, keep=("attempt_id", "latency_ms")).where(F.col("attempt_id").isNotNull())
+    g = gated(spark, root, keep=("attempt_id", "latency_ms"), with_attempt=True)
     per_attempt = g.groupBy("attempt_id").agg(
         F.count(F.lit(1)).alias("responses"),
         F.count(F.when(F.col("ok"), F.lit(1))).alias("usable"),
@@ -130,11 +140,9 @@ def attempt_health(spark: SparkSession, root: str) -> DataFrame:
 def run_final_responses(spark: SparkSession, root: str) -> DataFrame:
     """Per run and location, the usable response of the last try."""
     runs = read_table(spark, root, "poll_runs").select("attempt_id", "run_id", "try_number")
-    usable = (
-        gated(spark, root, keep=("attempt_id", "location_id", "fetched_at"))
-        .where(F.col("ok") & F.col("attempt_id").isNotNull())
-        .select("response_id", "attempt_id", "location_id", "fetched_at")
-    )
+    usable = gated(
+        spark, root, keep=("attempt_id", "location_id", "fetched_at"), with_attempt=True, usable_only=True
+    ).select("response_id", "attempt_id", "location_id", "fetched_at")
     joined = usable.join(runs, "attempt_id")
     return latest_per_key(
         joined,

@@ -38,8 +38,17 @@ LABELLED_SCHEMA = T.StructType(
 )
 
 
-def write_csv(df: DataFrame, path: str, header: bool, mode: str = "overwrite", partition_by: list[str] | None = None) -> None:
+def write_csv(
+    df: DataFrame,
+    path: str,
+    header: bool,
+    mode: str = "overwrite",
+    partition_by: list[str] | None = None,
+    line_sep: str | None = None,
+) -> None:
     writer = df.write.mode(mode).options(**CSV_OPTIONS).option("header", str(header).lower())
+    if line_sep is not None:
+        writer = writer.option("lineSep", line_sep)
     if partition_by:
         writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
     writer.csv(path)
@@ -49,9 +58,12 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType, header: bool)
     return spark.read.schema(schema).options(**READ_OPTIONS).option("header", str(header).lower()).csv(path)
 
 
-def write_report_snapshot(labelled: DataFrame, path: str) -> None:
-    """Replace the snapshot at `path` with the labelled report (one header line per part file)."""
-    write_csv(labelled, path, header=True, mode="overwrite")
+def write_report_snapshot(labelled: DataFrame, path: str, line_sep: str | None = None) -> None:
+    """Replace the snapshot at `path` with the labelled report (one header line per part file).
+
+    `line_sep` sets the line ending, for example CRLF for spreadsheet tools.
+    """
+    write_csv(labelled, path, header=True, mode="overwrite", line_sep=line_sep)
 
 
 def read_report_snapshot(spark: SparkSession, path: str) -> DataFrame:

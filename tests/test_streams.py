@@ -130,3 +130,30 @@ def test_csv_snapshot_round_trips_odd_text(spark):
     write_report_snapshot(labelled(df), path)
     back = unlabelled(read_report_snapshot(spark, path)).collect()
     assert sorted((tuple(r) for r in back), key=repr) == sorted(rows, key=repr)
+
+
+# The published sample report for the golden payload, byte for byte (CRLF line endings).
+GOLDEN_CSV = (
+    "City,Description,Temperature (C),Feels Like (C),Minimum Temp (C),Maximum Temp (C),Pressure,Humidity,"
+    "Wind Speed,Time of Record,Sunrise (Local Time),Sunset (Local Time)\r\n"
+    "Hanoi,overcast clouds,18.0,17.629999999999995,18.0,18.0,1019,68,1.26,2024-01-04 00:51:47,"
+    "2024-01-04 06:34:16,2024-01-04 17:27:40\r\n"
+)
+
+
+def test_golden_report_csv_is_byte_identical(spark):
+    import glob
+    import json
+
+    from cirrus.functions.observation import REPORT_COLUMNS, report_columns, under
+    from cirrus.operators.report import labelled
+    from cirrus.operators.responses import with_gate
+    from test_functions import GOLDEN
+
+    responses = spark.createDataFrame([(1, 200, json.dumps(GOLDEN))], "response_id bigint, status int, body string")
+    report = with_gate(responses).where("ok").select(*report_columns(under("obs")))
+    path = os.path.join(fresh("golden"), "report")
+    write_report_snapshot(labelled(report.select(*REPORT_COLUMNS)).coalesce(1), path, line_sep="\r\n")
+    (part,) = glob.glob(os.path.join(path, "part-*.csv"))
+    with open(part, "rb") as fh:
+        assert fh.read() == GOLDEN_CSV.encode()
