@@ -8,8 +8,9 @@ already in the folder, so a file-stream reader sees a log that only grows.
 
 from __future__ import annotations
 
+import posixpath
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cirrus.schemas import TOPIC_ENVELOPE
@@ -33,11 +34,27 @@ def to_kafka(messages: DataFrame, topic: str, bootstrap_servers: str, options: d
     )
 
 
-def _next_offset(spark: SparkSession, topic_dir: str) -> Column:
+NEXT_OFFSET_DIR = "_next_offset"
+
+
+def _next_offset(spark: SparkSession, topic_dir: str) -> int:
+    """The first offset free for the next segment, kept in a one-row record in the folder.
+
+    The record lives under a folder whose name starts with '_', which readers skip.
+    """
+    path = posixpath.join(topic_dir, NEXT_OFFSET_DIR)
+    if folder_exists(spark, path):
+        return spark.read.schema("next_offset bigint").parquet(path).first()[0]
     if not folder_exists(spark, topic_dir):
-        return F.lit(0).cast("long")
+        return 0
+    # A folder landed without a record (say, copied from a broker): start above its offsets.
     top = spark.read.schema(TOPIC_ENVELOPE).parquet(topic_dir).agg(F.max("topic_offset")).first()[0]
-    return F.lit(0 if top is None else top + 1).cast("long")
+    return 0 if top is None else top + 1
+
+
+def _record_next_offset(spark: SparkSession, topic_dir: str, value: int) -> None:
+    path = posixpath.join(topic_dir, NEXT_OFFSET_DIR)
+    spark.createDataFrame([(value,)], "next_offset bigint").coalesce(1).write.mode("overwrite").parquet(path)
 
 
 def append_envelopes(envelopes: DataFrame, topic_dir: str) -> None:
@@ -54,18 +71,22 @@ def publish_values(
     """Append keyless messages (`value` column, optional `key`) to an offline topic folder.
 
     Each Spark partition feeds one topic partition; offsets are increasing and unique within
-    the topic without any shuffle or global sort. The broker time is the publish time.
+    the topic without any shuffle, global sort or counting pass: a Spark partition's ids stay
+    below (its index + 1) << 33, so the next segment starts above every id this one can use.
+    Offsets may have gaps, as in a compacted Kafka topic. The broker time is the publish time.
     """
     spark = messages.sparkSession
     base = _next_offset(spark, topic_dir)
+    spark_partitions = messages.rdd.getNumPartitions()
     key = F.col("key").cast("binary") if "key" in messages.columns else F.lit(None).cast("binary")
     envelopes = messages.select(
         F.lit(topic).alias("topic"),
         F.pmod(F.spark_partition_id(), F.lit(partitions)).cast("int").alias("topic_partition"),
-        (base + F.monotonically_increasing_id()).alias("topic_offset"),
+        (F.lit(base).cast("long") + F.monotonically_increasing_id()).alias("topic_offset"),
         key.alias("msg_key"),
         F.col("value").cast("binary").alias("msg_value"),
         F.current_timestamp().alias("broker_time"),
         F.lit(CREATE_TIME).alias("broker_time_type"),
     )
     append_envelopes(envelopes, topic_dir)
+    _record_next_offset(spark, topic_dir, base + (spark_partitions << 33))
