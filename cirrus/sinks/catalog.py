@@ -7,11 +7,13 @@ relative to the namespace directory.
 
 from __future__ import annotations
 
+import posixpath
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cirrus.schemas import SERVING_KEY, SERVING_TABLE
+from cirrus.session import shared_root
 from cirrus.sinks.csv import WAREHOUSE_READ_OPTIONS
 
 WAREHOUSE_NAMESPACE = "weather_db"
@@ -26,9 +28,16 @@ def quote_name(name: str) -> str:
     return ".".join(f"`{part}`" for part in name.split("."))
 
 
-def ensure_namespace(spark: SparkSession, name: str) -> None:
-    """Create the namespace if missing; an existing one and its tables are left as they are."""
-    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {quote_name(name)}")
+def ensure_namespace(spark: SparkSession, name: str, location: str | None = None) -> None:
+    """Create the namespace if missing; an existing one and its tables are left as they are.
+
+    Without a `location`, a new namespace gets a fresh folder under the session's shared
+    folder, so its managed tables never land on folders left by another session.
+    """
+    if spark.catalog.databaseExists(name):
+        return
+    where = location or posixpath.join(shared_root(spark), "catalog", f"{name}-{uuid.uuid4().hex[:12]}.db")
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {quote_name(name)} LOCATION '{where}'")
 
 
 def ensure_serving_table(spark: SparkSession, name: str = SERVING_TABLE_NAME, location: str | None = None) -> None:

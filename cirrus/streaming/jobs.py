@@ -11,6 +11,7 @@ from __future__ import annotations
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql import functions as F
 
 from cirrus.functions.reading import encode_reading
@@ -85,7 +86,7 @@ def checkpoint_resume(spark: SparkSession, topic_dir: str, out_dir: str, first_b
 
     sink = posixpath.join(out_dir, "rows")
     checkpoint = checkpoint_for(out_dir, "resume")
-    first = run_live(appending(rows(), "parquet", sink), checkpoint, "0 seconds")
+    first = run_live(appending(rows(), "parquet", sink), checkpoint, "1 second")
     stop_after_batches(first, first_batches)
     drain(appending(rows(), "parquet", sink), checkpoint)
     return spark.read.parquet(sink)
@@ -120,11 +121,15 @@ def fanout(spark: SparkSession, topic_dir: str, out_dir: str, memory_table: str)
     return from_files.unionByName(from_memory)
 
 
-def console_feed(spark: SparkSession, topic_dir: str, out_dir: str, rows_per_batch: int = 20) -> DataFrame:
-    """Print each micro-batch of decoded readings to the console; returns what was streamed."""
-    rows = warehouse_stream(folder_stream(spark, topic_dir, max_files_per_trigger=2))
-    writer = rows.writeStream.outputMode("append").format("console").option("numRows", str(rows_per_batch)).option("truncate", "false")
-    drain(writer, checkpoint_for(out_dir, "console"))
+def console_writer(rows: DataFrame, rows_per_batch: int = 20) -> DataStreamWriter:
+    return rows.writeStream.outputMode("append").format("console").option("numRows", str(rows_per_batch)).option("truncate", "false")
+
+
+def console_feed(spark: SparkSession, topic_dir: str, out_dir: str, rows_per_batch: int = 20, interval: str = LIVE_TRIGGER) -> DataFrame:
+    """Print each micro-batch of decoded readings to the console on a fixed trigger, until
+    caught up; returns the rows that were streamed."""
+    rows = warehouse_stream(folder_stream(spark, topic_dir))
+    run_until_caught_up(run_live(console_writer(rows, rows_per_batch), checkpoint_for(out_dir, "console"), interval))
     return warehouse_rows(decode_envelopes(spark.read.parquet(topic_dir).where(F.col("topic") == "weather")))
 
 

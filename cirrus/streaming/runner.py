@@ -57,12 +57,17 @@ def stop_after_batches(query: StreamingQuery, batches: int, timeout_s: float = 3
     """Stop a running query once it has completed at least `batches` micro-batches."""
     deadline = time.monotonic() + timeout_s
     done = 0
+    reached = None
     while time.monotonic() < deadline and query.isActive:
         progress = [p for p in query.recentProgress if p.get("numInputRows", 0) > 0]
         done = len(progress)
         if done >= batches:
-            break
-        time.sleep(0.2)
+            reached = reached or time.monotonic()
+            # Stop between micro-batches when possible (a batch cut short is redone on
+            # restart), but do not wait long for a pause in a busy stream.
+            if not query.status.get("isTriggerActive", False) or time.monotonic() - reached > 2.0:
+                break
+        time.sleep(0.05)
     query.stop()
     _raise_if_failed(query)
     return done
