@@ -262,3 +262,82 @@ def test_preview_rows_are_stored_rows(spark, data_dir, query):
     stored = {(c, t) for c, t, _, _ in _table(root, "reading_store")}
     assert len(got) == 20 and len({(r.city_name, r.creation_time) for r in got}) == 20
     assert len(stored) >= 20
+
+
+def _typed(value, kind):
+    """A JSON value cast to a column kind, or None when its JSON type does not fit."""
+    if value is None:
+        return None
+    if kind == "double":
+        return float(value) if _is_num(value) else None
+    if kind in ("int", "bigint"):
+        return value if _is_int(value) else None
+    if kind == "string":
+        # Spark reads any scalar into a text column as its JSON text.
+        return value if isinstance(value, str) else (None if isinstance(value, (dict, list)) else json.dumps(value))
+    raise ValueError(kind)
+
+
+OBS_FIELDS = {
+    "coord": {"lon": "double", "lat": "double"},
+    "main": {"temp": "double", "feels_like": "double", "temp_min": "double", "temp_max": "double",
+             "pressure": "int", "humidity": "int", "sea_level": "int", "grnd_level": "int"},
+    "wind": {"speed": "double", "deg": "int", "gust": "double"},
+    "rain": {"1h": "double"},
+    "clouds": {"all": "int"},
+    "sys": {"type": "int", "id": "bigint", "country": "string", "sunrise": "bigint", "sunset": "bigint"},
+}
+OBS_SCALARS = {"base": "string", "visibility": "int", "dt": "bigint", "timezone": "int", "id": "bigint", "name": "string"}
+
+
+def _expected_observation(obj):
+    out = {}
+    for name, fields in OBS_FIELDS.items():
+        v = obj.get(name)
+        out[name] = None if not isinstance(v, dict) else tuple(_typed(v.get(f), k) for f, k in fields.items())
+    for name, kind in OBS_SCALARS.items():
+        out[name] = _typed(obj.get(name), kind)
+    cod = obj.get("cod")
+    out["cod"] = None if cod is None else (cod if isinstance(cod, str) else json.dumps(cod))
+    w = obj.get("weather")
+    if isinstance(w, list) and all(isinstance(e, dict) for e in w):
+        out["weather"] = [tuple(_typed(e.get(f), k) for f, k in [("id", "int"), ("main", "string"), ("description", "string"), ("icon", "string")]) for e in w]
+    else:
+        out["weather"] = None
+    return out
+
+
+def test_observation_scan_matches_python_json(spark, data_dir):
+    for root in _roots(data_dir):
+        got = {}
+        for r in responses.observation_scan(spark, root).collect():
+            d = r.asDict(recursive=False)
+            rid = d.pop("response_id")
+            got[rid] = {
+                k: (None if v is None else ([tuple(e) for e in v] if k == "weather" else (tuple(v) if hasattr(v, "asDict") else v)))
+                for k, v in d.items()
+            }
+        expected = {}
+        for rid, status, body in _table(root, "api_responses", "response_id, status, body"):
+            obj = _json_object(body) if status == 200 else None
+            if obj is not None:
+                expected[rid] = _expected_observation(obj)
+        assert got.keys() == expected.keys()
+        for rid, exp in expected.items():
+            assert got[rid] == exp, (root, rid)
+
+
+def test_job_publish_publishes_each_publishable_response_once(spark, data_dir):
+    from cirrus.plans import streams
+    from compare import duckdb_rows, same_rows
+    from pathlib import Path
+
+    root = os.path.join(data_dir, "sf0.01")
+    published = streams.job_publish(spark, root).collect()
+    sql = (Path(__file__).resolve().parent.parent / "cirrus" / "plans" / "sql" / "stream_bounded_run.sql").read_text()
+    _, expected = duckdb_rows(root, sql)
+    assert same_rows([tuple(r)[:5] for r in published], expected) is None
+    for r in published:
+        msg = json.loads(bytes(r.value).decode("utf-8"))
+        assert msg == {"CityName": r.city_name, "Temperature": r.temperature, "Humidity": r.humidity,
+                       "CreationTime": r.creation_time}
