@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from cirrus.functions.observation import REPORT_LABELS, kelvin_to_celsius
 from cirrus.functions.reading import creation_text, decode_utf8, encode_reading, parse_reading_text, reading_fields
 from cirrus.functions.time import day_first_stamp, whole_seconds
-from cirrus.operators.keyed import drop_landing_copies
+from cirrus.operators.keyed import drop_landing_copies, latest_per_key
 from cirrus.operators.report import labelled, observation_report, unlabelled, usable_report
 from cirrus.plans.readings import warehouse
 from cirrus.schemas import WAREHOUSE
@@ -53,10 +53,11 @@ def run_reports(responses: DataFrame, runs: DataFrame) -> DataFrame:
 def csv_run_archive(spark: SparkSession, root: str) -> DataFrame:
     """Each run's report in its own stamped folder; rewriting one run leaves the others alone."""
     out = posixpath.join(run_folder(spark, "csv-runs"), "current_weather_data_")
-    rows = run_reports(read_table(spark, root, "api_responses"), read_table(spark, root, "poll_runs"))
+    runs = read_table(spark, root, "poll_runs")
+    rows = run_reports(read_table(spark, root, "api_responses"), runs)
     write_run_reports(rows, out)
-    # A rerun of one stamp replaces only that stamp's folder.
-    first = rows.select(F.min("run_stamp")).first()[0]
+    # A rerun of one stamp (the first scheduled attempt's) replaces only that stamp's folder.
+    first = runs.select(day_first_stamp(F.min("started_at"))).first()[0]
     if first is not None:
         write_run_reports(rows.where(F.col("run_stamp") == first), out)
     back = read_run_reports(spark, out)
@@ -127,8 +128,6 @@ def table_preview(spark: SparkSession, root: str, rows: int = 20) -> DataFrame:
 
 def serving_latest_per_city(spark: SparkSession, root: str) -> DataFrame:
     """Current reading per city: the stored row with the latest creation time."""
-    from cirrus.operators.keyed import latest_per_key
-
     store = read_table(spark, root, "reading_store")
     return latest_per_key(store, ["city_name"], [F.col("creation_time")], ["creation_time", "temperature", "humidity"])
 
