@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import posixpath
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,8 @@ from cirrus.functions.time import day_first_stamp
 from cirrus.functions.urls import normalise_query, request_url
 from cirrus.operators.keyed import drop_landing_copies, latest_per_key
 from cirrus.operators.responses import PARSED, with_parsed_body
+from cirrus.schemas import LOCATIONS
+from cirrus.session import run_folder
 from cirrus.sources.tables import read_table
 
 REPORT_FILE_PREFIX = "current_weather_data_"
@@ -55,13 +59,12 @@ def returned_city_ids(responses: DataFrame) -> DataFrame:
     return latest_per_key(counts, ["location_id"], [F.col("n"), -F.col("city_id")], ["city_id"])
 
 
-def location_city_id_merge(spark: SparkSession, root: str) -> DataFrame:
+def merge_city_ids(locations: DataFrame, responses: DataFrame) -> DataFrame:
     """Locations with unknown provider city ids filled from the ids the provider returned."""
-    loc = read_table(spark, root, "locations")
-    found = returned_city_ids(read_table(spark, root, "api_responses")).withColumnRenamed("city_id", "found_id")
+    found = returned_city_ids(responses).withColumnRenamed("city_id", "found_id")
     # locations does not grow with the data (tens of thousands of rows at most) and the found
     # ids are at most one per location, so this join is small on both sides.
-    merged = loc.join(found, "location_id", "left")
+    merged = locations.join(found, "location_id", "left")
     return merged.select(
         "location_id",
         "query_name",
@@ -72,3 +75,11 @@ def location_city_id_merge(spark: SparkSession, root: str) -> DataFrame:
         "enabled",
         "added_at",
     )
+
+
+def location_city_id_merge(spark: SparkSession, root: str) -> DataFrame:
+    """The locations table replaced by its merged rows (written under a fresh run folder), read back."""
+    merged = merge_city_ids(read_table(spark, root, "locations"), read_table(spark, root, "api_responses"))
+    out = posixpath.join(run_folder(spark, "locations"), "locations.parquet")
+    merged.write.mode("overwrite").parquet(out)
+    return spark.read.schema(LOCATIONS).parquet(out)

@@ -162,14 +162,27 @@ def response_latency_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return latency_quantiles(with_job)
 
 
-def compact_readings_from_responses(r: DataFrame) -> DataFrame:
-    """Compact readings of publishable responses, one per input row (streaming-safe)."""
+COMPACT_READING_COLUMNS = ["response_id", "city_name", "temperature", "humidity", "creation_time"]
+
+
+def reading_candidates(r: DataFrame) -> DataFrame:
+    """Every response with `publishable`, its compact reading (null when not publishable) and,
+    for the others, the raw response columns to set aside. One row per input row (streaming-safe)."""
     p = publishable(r)
     o = F.col(PARSED)
-    return p.where(F.col("publishable")).select(
+    ok = F.col("publishable")
+    raw = [F.when(~ok, F.col(c)).alias(c) for c in ("attempt_id", "location_id", "status", "body", "error", "fetched_at")]
+    return p.select(
         "response_id",
-        o["name"].alias("city_name"),
-        kelvin_to_celsius(o["main"]["temp"]).alias("temperature"),
-        o["main"]["humidity"].alias("humidity"),
-        creation_text(F.col("fetched_at")).alias("creation_time"),
+        F.when(ok, o["name"]).alias("city_name"),
+        F.when(ok, kelvin_to_celsius(o["main"]["temp"])).alias("temperature"),
+        F.when(ok, o["main"]["humidity"]).alias("humidity"),
+        F.when(ok, creation_text(F.col("fetched_at"))).alias("creation_time"),
+        "publishable",
+        *raw,
     )
+
+
+def compact_readings_from_responses(r: DataFrame) -> DataFrame:
+    """Compact readings of publishable responses, one per input row (streaming-safe)."""
+    return reading_candidates(r).where(F.col("publishable")).select(*COMPACT_READING_COLUMNS)

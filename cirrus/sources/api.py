@@ -81,13 +81,17 @@ def http_transport(
 def recorded_transport(request: dict):
     """Replay a recorded response carried by the request row (`recorded_status`, `recorded_body`,
     `recorded_error`), as for backfills and dry runs; rows without one get a transport error."""
-    if request.get("recorded_status") is None and request.get("recorded_body") is None and request.get("recorded_error") is None:
+    def value(name):
+        v = request.get(name)
+        return None if v is None or (not isinstance(v, str) and pd.isna(v)) else v
+
+    status, body, error = value("recorded_status"), value("recorded_body"), value("recorded_error")
+    if status is None and body is None and error is None:
         return None, None, "no recorded response"
-    status = request.get("recorded_status")
-    return (None if pd.isna(status) else int(status)), request.get("recorded_body"), request.get("recorded_error")
+    return (None if status is None else int(status)), body, error
 
 
-def _fetch_batches(transport: Transport, pause_s: float):
+def _fetch_batches(transport: Transport, pause_s: float, schema: T.StructType, keep: tuple[str, ...]):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             out = []
@@ -108,26 +112,35 @@ def _fetch_batches(transport: Transport, pause_s: float):
                         "error": error,
                         "fetched_at": fetched_at,
                         "latency_ms": int((time.monotonic() - started) * 1000),
+                        **{c: request[c] for c in keep},
                     }
                 )
                 if pause_s:
                     time.sleep(pause_s)
-            frame = pd.DataFrame(out, columns=RESPONSE_SCHEMA.fieldNames())
+            frame = pd.DataFrame(out, columns=schema.fieldNames())
             yield frame.astype({"status": "Int32", "latency_ms": "Int32", "location_id": "Int64"})
 
     return run
 
 
-def fetch(requests: DataFrame, transport: Transport, partitions: int | None = None, pause_s: float = 0.0) -> DataFrame:
+def fetch(
+    requests: DataFrame,
+    transport: Transport,
+    partitions: int | None = None,
+    pause_s: float = 0.0,
+    keep: tuple[str, ...] = (),
+) -> DataFrame:
     """One raw response row per request row (columns location_id, query, url and any others).
 
     Requests are hash-spread over `partitions` tasks so a large location table fetches in
-    parallel; within a task requests run in turn with `pause_s` between them.
+    parallel; within a task requests run in turn with `pause_s` between them. Request columns
+    named in `keep` are copied to the response rows.
     """
     # Ship this module's code with the task so executors need no installed copy of it.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    schema = T.StructType(list(RESPONSE_SCHEMA.fields) + [requests.schema[c] for c in keep])
     spread = requests.repartition(partitions) if partitions else requests
-    return spread.mapInPandas(_fetch_batches(transport, pause_s), RESPONSE_SCHEMA)
+    return spread.mapInPandas(_fetch_batches(transport, pause_s, schema, keep), schema)
 
 
 def poll_requests(locations: DataFrame) -> DataFrame:
@@ -152,7 +165,8 @@ def poll_stream(spark: SparkSession, requests: DataFrame, transport: Transport,
     """Poll the requests in turn, without end, as a stream of raw responses.
 
     A rate source numbers the polls; poll k asks for request k mod n, so each micro-batch
-    fetches the next `per_batch` locations, pausing `pause_s` between requests.
+    fetches the next `per_batch` locations, pausing `pause_s` between requests. Each response
+    row carries `round`, the number of the pass over the locations it belongs to.
     """
     slots = indexed(requests).persist()
     n = slots.count()
@@ -160,4 +174,4 @@ def poll_stream(spark: SparkSession, requests: DataFrame, transport: Transport,
     due = ticks.select((F.col("value") % F.lit(n)).alias("slot"), (F.col("value") / F.lit(n)).cast("long").alias("round"))
     # The request table is bounded by the location table, so it is broadcast to the stream.
     joined = due.join(F.broadcast(slots), "slot").drop("slot")
-    return fetch(joined, transport, pause_s=pause_s)
+    return fetch(joined, transport, pause_s=pause_s, keep=("round",))

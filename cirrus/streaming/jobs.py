@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from cirrus.functions.reading import encode_reading
 from cirrus.operators.readings import decode_envelopes, warehouse_rows
 from cirrus.operators.report import archive_report
-from cirrus.plans.responses import compact_readings_from_responses
+from cirrus.plans.responses import COMPACT_READING_COLUMNS, compact_readings_from_responses, reading_candidates
 from cirrus.schemas import API_RESPONSES, OBSERVATION_ARCHIVE, READING_STORE, WAREHOUSE
 from cirrus.sinks.csv import WAREHOUSE_CSV_OPTIONS, read_warehouse_csv
 from cirrus.sinks.serving import ServingTable, version
@@ -196,28 +196,36 @@ def publish_stream(
 ) -> DataFrame:
     """Turn landed responses into compact readings and publish them; stop once caught up.
 
-    Each micro-batch publishes its messages with a null key and records what it published
-    (with the response id) so the publication can be audited.
+    Each micro-batch publishes its messages with a null key, records what it published (with
+    the response id) so the publication can be audited, and sets responses that cannot become
+    readings aside under `rejected/`, so a bad response never stops the producer.
     """
-    readings = compact_readings_from_responses(responses_stream).withColumn(
-        "value", encode_reading(F.col("city_name"), F.col("temperature"), F.col("humidity"), F.col("creation_time"))
+    candidates = reading_candidates(responses_stream).withColumn(
+        "value",
+        F.when(
+            F.col("publishable"),
+            encode_reading(F.col("city_name"), F.col("temperature"), F.col("humidity"), F.col("creation_time")),
+        ),
     )
     published = posixpath.join(out_dir, "published")
+    rejected = posixpath.join(out_dir, "rejected")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.dropDuplicates(["response_id"]).persist()
+        rows = batch.persist()
         try:
+            good = rows.where(F.col("publishable")).select(*COMPACT_READING_COLUMNS, "value").dropDuplicates(["response_id"])
             if bootstrap_servers:
-                to_kafka(rows.select("value"), topic, bootstrap_servers)
+                to_kafka(good.select("value"), topic, bootstrap_servers)
             else:
-                publish_values(rows.select("value"), topic_dir, topic)
-            rows.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option(
-                "partitionOverwriteMode", "dynamic"
-            ).partitionBy("batch_id").parquet(published)
+                publish_values(good.select("value"), topic_dir, topic)
+            for frame, path in ((good, published), (rows.where(~F.col("publishable")).drop("value"), rejected)):
+                frame.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option(
+                    "partitionOverwriteMode", "dynamic"
+                ).partitionBy("batch_id").parquet(path)
         finally:
             rows.unpersist()
 
-    drain(readings.writeStream.foreachBatch(write), checkpoint_for(out_dir, "publish"))
+    drain(candidates.writeStream.foreachBatch(write), checkpoint_for(out_dir, "publish"))
     return spark.read.parquet(published).drop("batch_id").dropDuplicates(["response_id"])
 
 
