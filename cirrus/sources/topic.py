@@ -17,6 +17,16 @@ from cirrus.session import folder_exists
 EARLIEST = "earliest"
 LATEST = "latest"
 
+# Input per micro-batch of a file stream, so a large backlog is taken in bounded batches.
+MAX_BYTES_PER_TRIGGER = 8 * 1024**3
+
+
+def rate_limited(reader, max_files_per_trigger: int | None):
+    """A file-stream reader limited to `max_files_per_trigger` files, else to a byte budget."""
+    if max_files_per_trigger:
+        return reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.option("maxBytesPerTrigger", str(MAX_BYTES_PER_TRIGGER))
+
 
 def kafka_stream(spark: SparkSession, bootstrap_servers: str, topic: str, starting: str = EARLIEST) -> DataFrame:
     """Subscribe to a Kafka topic; a checkpoint's offsets take precedence over `starting`."""
@@ -46,9 +56,7 @@ def folder_stream(
 ) -> DataFrame:
     """Stream an offline topic folder (Parquet segments in the envelope shape) from its start."""
     reader = spark.readStream.schema(TOPIC_ENVELOPE).option("pathGlobFilter", "*.parquet")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    df = reader.parquet(topic_dir)
+    df = rate_limited(reader, max_files_per_trigger).parquet(topic_dir)
     return df if topic is None else df.where(F.col("topic") == topic)
 
 

@@ -22,7 +22,7 @@ from cirrus.schemas import API_RESPONSES, OBSERVATION_ARCHIVE, READING_STORE, WA
 from cirrus.sinks.csv import WAREHOUSE_CSV_OPTIONS, read_warehouse_csv
 from cirrus.sinks.serving import ServingTable, version
 from cirrus.sinks.topic import publish_values, to_kafka
-from cirrus.sources.topic import after_start, folder_stream, start_offsets
+from cirrus.sources.topic import after_start, folder_stream, rate_limited, start_offsets
 from cirrus.streaming.runner import (
     LIVE_TRIGGER,
     appending,
@@ -44,9 +44,7 @@ def table_stream(
     """Files of a landed table in `folder` (those matching `pattern`, by default `<table>*.parquet`) as a stream."""
     schemas = {"api_responses": API_RESPONSES, "observation_archive": OBSERVATION_ARCHIVE, "reading_store": READING_STORE}
     reader = spark.readStream.schema(schemas[table]).option("pathGlobFilter", pattern or f"{table}*.parquet")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    return rate_limited(reader, max_files_per_trigger).parquet(folder)
 
 
 def warehouse_stream(topic_stream: DataFrame) -> DataFrame:

@@ -157,3 +157,24 @@ def test_golden_report_csv_is_byte_identical(spark):
     (part,) = glob.glob(os.path.join(path, "part-*.csv"))
     with open(part, "rb") as fh:
         assert fh.read() == GOLDEN_CSV.encode()
+
+
+def test_compaction_keeps_the_table_and_replays_stay_harmless(spark):
+    table = ServingTable(spark, os.path.join(fresh("compact"), "t"))
+    schema = "city_name string, creation_time timestamp, temperature double, humidity int"
+    t1, t2 = dt.datetime(2025, 4, 1, tzinfo=dt.timezone.utc), dt.datetime(2025, 4, 2, tzinfo=dt.timezone.utc)
+    # Made-up readings for the test.
+    first = spark.createDataFrame([("Hue", t1, 20.5, 70), ("Hue", t2, 1.0, 1)], schema)
+    second = spark.createDataFrame([("Hue", t1, 21.0, 71)], schema)
+    table.write_batch(first, 0)
+    table.write_batch(second, 1)
+    before = sorted(tuple(r) for r in table.read().collect())
+    table.compact()
+    assert sorted(tuple(r) for r in table.read().collect()) == before
+    table.write_batch(first, 0)  # a replay of a batch the snapshot covers
+    assert sorted(tuple(r) for r in table.read().collect()) == before
+    table.write_batch(spark.createDataFrame([("Hue", t2, None, None)], schema), 2)
+    after = sorted(tuple(r) for r in table.read().collect())
+    assert [r[2:] for r in after] == [(21.0, 71), (None, None)]
+    table.compact()
+    assert sorted(tuple(r) for r in table.read().collect()) == after
