@@ -14,7 +14,10 @@ from cirrus.functions.observation import REPORT_LABELS, first_condition, kelvin_
 from cirrus.functions.reading import creation_text
 from cirrus.functions.time import epoch_to_local
 from cirrus.operators.keyed import drop_landing_copies, earliest_per_key, latest_per_key
+from cirrus.operators.report import labelled
 from cirrus.operators.report import observation_report as flatten_archive
+from cirrus.session import run_folder
+from cirrus.sinks.csv import READ_OPTIONS, write_report_snapshot
 from cirrus.sources.tables import read_table
 
 
@@ -81,15 +84,16 @@ def compact_reading(spark: SparkSession, root: str) -> DataFrame:
 
 
 def report_labels(spark: SparkSession, root: str) -> DataFrame:
-    """Position, display label and source column of each report column.
+    """Position, display label and source column of each report column, as the CSV shows them.
 
-    The labels are those of the labelled report built from the archive; the returned rows
-    come from that DataFrame's own schema, so they describe exactly what is written.
+    The labelled report of the archive is written as CSV and its header is read back, so the
+    rows describe exactly what a reader of the report sees.
     """
-    from cirrus.operators.report import labelled
-
-    report = labelled(flatten_archive(archive(spark, root)))
-    rows = [(i + 1, label, name) for i, ((name, _), label) in enumerate(zip(REPORT_LABELS, report.columns))]
+    out = run_folder(spark, "report-labels")
+    write_report_snapshot(labelled(flatten_archive(archive(spark, root)).drop("obs_id")), out)
+    header = spark.read.options(**READ_OPTIONS).option("header", "true").csv(out).columns
+    source = {label: name for name, label in REPORT_LABELS}
+    rows = [(i + 1, label, source[label]) for i, label in enumerate(header)]
     return spark.createDataFrame(rows, "position int, label string, source string")
 
 
