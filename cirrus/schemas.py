@@ -54,6 +54,23 @@ OBSERVATION = struct(
 )
 OBSERVATION_FIELDS = [f.name for f in OBSERVATION.fields]
 
+
+def _pick(schema: T.StructType, names: list[str]) -> T.StructType:
+    return T.StructType([f for f in schema.fields if f.name in names])
+
+
+# The part of the observation the report reads; parsing only these keys skips conversions of
+# the rest (the text is still tokenised whole, so a truncated body is still caught).
+REPORT_FIELDS = struct(
+    ("weather", OBSERVATION["weather"].dataType),
+    ("main", _pick(OBSERVATION["main"].dataType, ["temp", "feels_like", "temp_min", "temp_max", "pressure", "humidity"])),
+    ("wind", _pick(OBSERVATION["wind"].dataType, ["speed"])),
+    ("dt", L),
+    ("sys", _pick(OBSERVATION["sys"].dataType, ["sunrise", "sunset"])),
+    ("timezone", I),
+    ("name", S),
+)
+
 OBSERVATION_ARCHIVE = T.StructType(
     list(struct(("obs_id", L), ("location_id", L), ("received_at", TS)).fields) + list(OBSERVATION.fields)
 )
