@@ -20,7 +20,7 @@ from cirrus.operators.report import archive_report
 from cirrus.plans.responses import COMPACT_READING_COLUMNS, compact_readings_from_responses, reading_candidates
 from cirrus.schemas import API_RESPONSES, OBSERVATION_ARCHIVE, READING_STORE, WAREHOUSE
 from cirrus.sinks.csv import WAREHOUSE_CSV_OPTIONS, read_warehouse_csv
-from cirrus.sinks.serving import ServingTable, version
+from cirrus.sinks.serving import ServingTable, split_null_keys, version
 from cirrus.sinks.topic import publish_values, to_kafka
 from cirrus.sources.topic import after_start, folder_stream, rate_limited, start_offsets
 from cirrus.streaming.runner import (
@@ -155,19 +155,36 @@ def read_latest(spark: SparkSession, topic_dir: str, out_dir: str, first_start,
 # ---- serving table -------------------------------------------------------------------------
 
 
-def topic_readings_to_serving(spark: SparkSession, topic_stream: DataFrame, table: ServingTable, checkpoint: str) -> None:
+def topic_readings_to_serving(
+    spark: SparkSession,
+    topic_stream: DataFrame,
+    table: ServingTable,
+    checkpoint: str,
+    rejected_dir: str | None = None,
+) -> None:
     """Upsert decoded readings into the serving table; the latest message per key wins.
 
     Each micro-batch overwrites only its own batch folder, so a replayed batch is harmless.
-    Messages without a city or a creation time are rejected by the table writer.
+    Messages without a city or a creation time are rejected; with `rejected_dir` they are
+    kept there, per batch, with their topic position.
     """
     decoded = decode_envelopes(topic_stream).select(
         "city_name", "temperature", "humidity", "creation_time", "broker_time", "topic_partition", "topic_offset"
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        v = version(F.lit(batch_id), F.col("broker_time"), F.col("topic_partition"), F.col("topic_offset"))
-        table.write_batch(batch, batch_id, v)
+        rows = batch.persist() if rejected_dir else batch
+        try:
+            v = version(F.lit(batch_id), F.col("broker_time"), F.col("topic_partition"), F.col("topic_offset"))
+            table.write_batch(rows, batch_id, v)
+            if rejected_dir:
+                _, rejected = split_null_keys(rows)
+                rejected.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option(
+                    "partitionOverwriteMode", "dynamic"
+                ).partitionBy("batch_id").parquet(rejected_dir)
+        finally:
+            if rejected_dir:
+                rows.unpersist()
 
     drain(decoded.writeStream.foreachBatch(write), checkpoint)
 
