@@ -18,6 +18,7 @@ from cirrus.functions.observation import (
 )
 from cirrus.functions.json import object_check, with_parsed
 from cirrus.functions.reading import creation_text
+from cirrus.functions.time import utc_date
 from cirrus.operators.keyed import drop_landing_copies, latest_per_key
 from cirrus.operators.monitoring import latency_quantiles, rejects_by_reason
 from cirrus.operators.responses import PARSED, publishable, with_gate, with_parsed_body
@@ -186,3 +187,20 @@ def reading_candidates(r: DataFrame) -> DataFrame:
 def compact_readings_from_responses(r: DataFrame) -> DataFrame:
     """Compact readings of publishable responses, one per input row (streaming-safe)."""
     return reading_candidates(r).where(F.col("publishable")).select(*COMPACT_READING_COLUMNS)
+
+
+def location_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per enabled location and UTC fetch day: responses landed, usable and rejected.
+
+    Days without any response for a location give no row. Each response_id counts once;
+    responses for unknown or disabled locations are left out.
+    """
+    enabled = read_table(spark, root, "locations").where(F.col("enabled")).select("location_id")
+    g = gated(spark, root, keep=("location_id", "fetched_at"))
+    # The location table does not grow with the data, so the enabled ids are broadcast.
+    known = g.join(F.broadcast(enabled), "location_id")
+    return known.groupBy("location_id", utc_date(F.col("fetched_at")).alias("fetch_date")).agg(
+        F.count(F.lit(1)).alias("responses"),
+        F.count(F.when(F.col("ok"), F.lit(1))).alias("usable"),
+        F.count(F.when(~F.col("ok"), F.lit(1))).alias("rejected"),
+    )

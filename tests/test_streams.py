@@ -178,3 +178,18 @@ def test_compaction_keeps_the_table_and_replays_stay_harmless(spark):
     assert [r[2:] for r in after] == [(21.0, 71), (None, None)]
     table.compact()
     assert sorted(tuple(r) for r in table.read().collect()) == after
+
+
+def test_report_stream_restart_adds_only_new_rows(spark, data_dir):
+    archive = read_table(spark, os.path.join(data_dir, "sf0.01"), "observation_archive")
+    folder = fresh("archive")
+    out = fresh("report-stream")
+    first = archive.where(F.col("obs_id") % 2 == 0)
+    second = archive.where(F.col("obs_id") % 2 == 1)
+    first.write.mode("append").parquet(folder)
+    got = streams.report_stream(spark, streams.table_stream(spark, folder, "observation_archive", pattern="*.parquet"), out)
+    assert got.count() == first.count()
+    second.write.mode("append").parquet(folder)
+    got = streams.report_stream(spark, streams.table_stream(spark, folder, "observation_archive", pattern="*.parquet"), out)
+    assert got.count() == archive.count()
+    assert got.select("obs_id").distinct().count() == archive.select("obs_id").distinct().count()
