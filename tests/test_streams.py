@@ -184,8 +184,10 @@ def test_report_stream_restart_adds_only_new_rows(spark, data_dir):
     archive = read_table(spark, os.path.join(data_dir, "sf0.01"), "observation_archive")
     folder = fresh("archive")
     out = fresh("report-stream")
-    first = archive.where(F.col("obs_id") % 2 == 0)
-    second = archive.where(F.col("obs_id") % 2 == 1)
+    # Two landings: what arrived before mid-April, then the rest.
+    cut = F.lit(dt.datetime(2025, 4, 15, tzinfo=dt.timezone.utc))
+    first = archive.where(F.col("received_at") < cut)
+    second = archive.where(F.col("received_at") >= cut)
     first.write.mode("append").parquet(folder)
     got = streams.report_stream(spark, streams.table_stream(spark, folder, "observation_archive", pattern="*.parquet"), out)
     assert got.count() == first.count()
