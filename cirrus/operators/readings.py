@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cirrus.functions.json import object_check
+from cirrus.functions.json import CORRUPT_FIELD, object_check
 from cirrus.functions.reading import (
     creation_date,
     creation_time,
@@ -74,11 +74,15 @@ def quarantine_reasons(envelopes: DataFrame) -> DataFrame:
     raw = F.col("_raw")
     decoded = envelopes.select(*POSITION, decode_utf8(F.col("msg_value")).alias("value_text"))
     typed_parsed = with_parsed_reading(decoded, text, "_typed")
-    # The raw parse sits behind its own generator, so the reason filter never re-runs it.
-    base = typed_parsed.withColumn("_raw", F.explode(F.array(parse_reading_raw(text))))
+    # A value of the wrong type reads as null in the typed parse, just like a missing one. Only
+    # messages the typed parse flagged are read a second time, as raw text, to tell the two
+    # apart; the raw parse sits behind its own generator so the reason filter never re-runs it.
+    flagged = typed[CORRUPT_FIELD].isNotNull()
+    base = typed_parsed.withColumn("_raw", F.explode(F.array(F.when(flagged, parse_reading_raw(text)))))
 
     def present(*slots: str):
-        return F.coalesce(*[raw[s] for s in slots]).isNotNull()
+        typed_present = F.coalesce(*[typed[s] for s in slots]).isNotNull()
+        return typed_present | (flagged & F.coalesce(*[raw[s] for s in slots]).isNotNull())
 
     def typed_value(*slots: str):
         return F.coalesce(*[typed[s] for s in slots])

@@ -28,7 +28,7 @@ def root(data_dir):
 )
 def test_each_body_is_parsed_once_per_parse(spark, root, capsys, query):
     text = plan_text(query(spark, root), capsys)
-    # The quarantine reads each message twice on purpose: typed, and as raw text.
+    # The quarantine also reads flagged messages as raw text (a second parse only for those).
     expected = 2 if query is readings.message_quarantine else 1
     assert text.count("from_json(") == expected, text
 
