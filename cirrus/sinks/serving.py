@@ -126,16 +126,22 @@ class ServingTable:
         """The table as it stands: one row per key, the greatest version winning."""
         return resolve(self._live_rows(), [F.col(VERSION)])
 
-    def compact(self) -> None:
+    def compact(self, min_batches: int = 1) -> bool:
         """Fold everything written so far into a new snapshot, one row per key.
 
         Later reads start from the snapshot and only resolve batches written after it, so
         their cost follows new data rather than the table's whole history. A batch replayed
         after compaction with an id the snapshot already covers changes nothing, as before.
+        Nothing is done while fewer than `min_batches` batches follow the last snapshot.
+        Returns whether a snapshot was written.
         """
-        through = self.raw().agg(F.max(BATCH)).first()[0]
-        if through is None:
-            return
+        pointer = self._pointer()
+        newer = self.raw().select(BATCH)
+        if pointer is not None:
+            newer = newer.where(F.col(BATCH) > F.lit(pointer[1]))
+        through, count = newer.agg(F.max(BATCH), F.count_distinct(BATCH)).first()
+        if through is None or count < min_batches:
+            return False
         values = [c for c in SERVING_COLUMNS if c not in SERVING_KEY] + [VERSION]
         rows = self._live_rows(upto=through)
         folded = latest_per_key(rows.withColumn("_v", F.col(VERSION)), SERVING_KEY, [F.col("_v")], values)
@@ -144,6 +150,7 @@ class ServingTable:
         self.spark.createDataFrame([(snapshot, through)], "snapshot string, through_batch bigint").coalesce(1).write.mode(
             "overwrite"
         ).parquet(posixpath.join(self.path, SNAPSHOT_POINTER))
+        return True
 
 
 def _snapshot_schema() -> T.StructType:
