@@ -20,7 +20,7 @@ from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -156,8 +156,6 @@ def indexed(requests: DataFrame) -> DataFrame:
     The location table does not grow with the data (tens of thousands of rows at most), so
     numbering it in one task is bounded work.
     """
-    from pyspark.sql import Window
-
     return requests.withColumn("slot", F.row_number().over(Window.orderBy("location_id")) - 1)
 
 
