@@ -28,6 +28,7 @@ from cirrus.sinks.csv import (
     write_report_snapshot,
     write_run_reports,
 )
+from cirrus.sinks.layout import spread_by
 from cirrus.sinks.serving import ServingTable, count_rejected, version
 from cirrus.sinks.topic import publish_values
 from cirrus.sources.tables import read_table
@@ -54,7 +55,7 @@ def csv_run_archive(spark: SparkSession, root: str) -> DataFrame:
     """Each run's report in its own stamped folder; rewriting one run leaves the others alone."""
     out = posixpath.join(run_folder(spark, "csv-runs"), "current_weather_data_")
     runs = read_table(spark, root, "poll_runs")
-    rows = run_reports(read_table(spark, root, "api_responses"), runs)
+    rows = spread_by(run_reports(read_table(spark, root, "api_responses"), runs), ["run_stamp"], ["City", "Time of Record"])
     write_run_reports(rows, out)
     # A rerun of one stamp (the first scheduled attempt's) replaces only that stamp's folder.
     first = runs.select(day_first_stamp(F.min("started_at"))).first()[0]
@@ -85,7 +86,8 @@ def external_text_table(spark: SparkSession, root: str, table: str = catalog.WAR
 def warehouse_day_read(spark: SparkSession, root: str, day: dt.date = dt.date(2025, 4, 1)) -> DataFrame:
     """Warehouse rows written partitioned by creation date; one day read back (partition pruned)."""
     folder = posixpath.join(run_folder(spark, "warehouse-days"), "weather_detail")
-    warehouse(spark, root).write.mode("overwrite").partitionBy("creation_date").parquet(folder)
+    rows = spread_by(warehouse(spark, root), ["creation_date"], ["city_name", "creation_time", "temperature", "humidity"])
+    rows.write.mode("overwrite").partitionBy("creation_date").parquet(folder)
     back = spark.read.schema(WAREHOUSE).parquet(folder)
     return back.where(F.col("creation_date") == F.lit(day)).select(*[f.name for f in WAREHOUSE.fields])
 

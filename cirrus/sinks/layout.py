@@ -1,0 +1,24 @@
+"""Row layout before partitioned writes.
+
+Writing with `partitionBy` straight from arbitrary task partitions makes every task write a
+file into every partition folder it touches (tasks x folders small files). Hash-partitioning
+on the folder columns alone would instead send a whole folder's rows to one task, which
+stalls when one value (a busy day, a big run) holds a large share of the data. Here each
+folder's rows are spread over a fixed number of salted buckets: a folder gets at most
+`spread` files and no task ever holds more than a 1/`spread` share of a hot folder.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+DEFAULT_SPREAD = 8
+
+
+def spread_by(df: DataFrame, folder_cols: Sequence[str], salt_cols: Sequence[str], spread: int = DEFAULT_SPREAD) -> DataFrame:
+    """Repartition so each value of `folder_cols` lands in `spread` buckets chosen by `salt_cols`."""
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in salt_cols]), F.lit(spread))
+    return df.repartition(*[F.col(c) for c in folder_cols], salt)
