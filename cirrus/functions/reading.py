@@ -25,19 +25,24 @@ ALL_KEYS = CITY_KEYS + TEMPERATURE_KEYS + HUMIDITY_KEYS + TIME_KEYS
 # The spelling this library writes.
 WRITER_KEYS = ("CityName", "Temperature", "Humidity", "CreationTime")
 
-# Parse schema: the exact message keys, typed. Both case variants of a key live in one schema;
-# the parsed struct is then cast by position to distinct, case-insensitively unique names.
+# Parse schema: the exact message keys. Both case variants of a key live in one schema; the
+# parsed struct is then cast by position to distinct, case-insensitively unique names. Text
+# keys are read as VARIANT, which keeps the JSON type: Spark's JSON reader would otherwise read
+# a number or an object into a text column as its JSON text, and it could not be rejected.
 _TYPED = T.StructType(
-    [T.StructField(k, T.StringType()) for k in CITY_KEYS]
+    [T.StructField(k, T.VariantType()) for k in CITY_KEYS]
     + [T.StructField(k, T.DoubleType()) for k in TEMPERATURE_KEYS]
     + [T.StructField(k, T.IntegerType()) for k in HUMIDITY_KEYS]
-    + [T.StructField(k, T.StringType()) for k in TIME_KEYS]
+    + [T.StructField(k, T.VariantType()) for k in TIME_KEYS]
 )
 READING_SLOTS = _SLOTS = ["city_0", "city_1", "temp_0", "temp_1", "hum_0", "hum_1", "time_0", "time_1", "time_2", "time_3"]
-_TYPED_SLOTS = T.StructType(
+_TEXT_SLOTS = ["city_0", "city_1", "time_0", "time_1", "time_2", "time_3"]
+_PARSED_SLOTS = T.StructType(
     [T.StructField(slot, f.dataType) for slot, f in zip(_SLOTS, _TYPED.fields)]
     + [T.StructField(CORRUPT_FIELD, T.StringType())]
 )
+# Recorded in the corrupt field when a text key holds a value of another JSON type.
+TEXT_TYPE_ERROR = "text key holds a value of another JSON type"
 # Same keys read as raw text, to tell a missing key from a value of the wrong type.
 _RAW = T.StructType([T.StructField(k, T.StringType()) for k in ALL_KEYS])
 _RAW_SLOTS = T.StructType(
@@ -50,14 +55,33 @@ def decode_utf8(value: Column) -> Column:
     return F.make_valid_utf8(value.cast("string"))
 
 
-def parse_reading_text(text: Column) -> Column:
-    """Parse message text into a struct of slots (city_0/1, temp_0/1, hum_0/1, time_0..3)."""
-    return parse_json_object(text, _TYPED).cast(_TYPED_SLOTS)
+def _json_text(v: Column) -> Column:
+    """The text of a VARIANT holding a JSON string; null for any other JSON type."""
+    return F.when(F.schema_of_variant(v) == F.lit("STRING"), F.variant_get(v, "$", "string"))
+
+
+def _not_text(v: Column) -> Column:
+    """True when a VARIANT holds a non-null JSON value that is not a string."""
+    return v.isNotNull() & ~F.is_variant_null(v) & (F.schema_of_variant(v) != F.lit("STRING"))
 
 
 def with_parsed_reading(df: DataFrame, text: Column, name: str) -> DataFrame:
-    """Add the parsed slots struct of `text` as column `name`, parsed once per row."""
-    return df.withColumn(name, F.explode(F.array(parse_reading_text(text))))
+    """Add the parsed message as struct column `name`, parsed once per row.
+
+    The struct holds the slots city_0/1, temp_0/1, hum_0/1 and time_0..3, typed (a value of the
+    wrong JSON type reads as null), and the corrupt field, set when any slot held a value of
+    the wrong type or the text is not valid JSON. Null or empty text gives a null struct.
+    """
+    raw = f"{name}_json"
+    parsed = parse_json_object(text, _TYPED).cast(_PARSED_SLOTS)
+    exploded = df.withColumn(raw, F.explode(F.array(parsed)))
+    v = F.col(raw)
+    wrong_text = _not_text(v[_TEXT_SLOTS[0]])
+    for slot in _TEXT_SLOTS[1:]:
+        wrong_text = wrong_text | _not_text(v[slot])
+    corrupt = F.coalesce(v[CORRUPT_FIELD], F.when(wrong_text, F.lit(TEXT_TYPE_ERROR)))
+    slots = [(_json_text(v[s]) if s in _TEXT_SLOTS else v[s]).alias(s) for s in _SLOTS]
+    return exploded.withColumn(name, F.when(v.isNotNull(), F.struct(*slots, corrupt.alias(CORRUPT_FIELD)))).drop(raw)
 
 
 def parse_reading_raw(text: Column) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cirrus.functions.observation import REPORT_LABELS, kelvin_to_celsius
-from cirrus.functions.reading import creation_text, decode_utf8, encode_reading, parse_reading_text, reading_fields
+from cirrus.functions.reading import creation_text, decode_utf8, encode_reading, reading_fields, with_parsed_reading
 from cirrus.functions.time import day_first_stamp, whole_seconds
 from cirrus.operators.keyed import drop_landing_copies, latest_per_key
 from cirrus.operators.report import labelled, observation_report, unlabelled, usable_report
@@ -149,9 +149,7 @@ def topic_publish(spark: SparkSession, root: str, topic: str = "weather") -> Dat
     publish_values(store.select(value.alias("value")), topic_dir, topic)
     back = spark.read.parquet(topic_dir).where(F.col("topic") == topic)
     text = decode_utf8(F.col("msg_value"))
-    parsed = back.select("topic", "msg_key", "msg_value", text.alias("t")).select(
-        "topic", "msg_key", "msg_value", "t", parse_reading_text(F.col("t")).alias("p")
-    )
+    parsed = with_parsed_reading(back.select("topic", "msg_key", "msg_value", text.alias("t")), F.col("t"), "p")
     return parsed.select("topic", "msg_key", *reading_fields(F.col("p"), F.col("t")), "msg_value").select(
         "topic", "msg_key", "city_name", "temperature", "humidity",
         F.col("creation_time_text").alias("creation_time"), "msg_value",

@@ -14,8 +14,8 @@ from cirrus.functions.reading import (
     creation_time,
     decode_utf8,
     encode_reading,
-    parse_reading_text,
     reading_fields,
+    with_parsed_reading,
 )
 from cirrus.functions.time import day_first_stamp, epoch_to_local, utc_text
 from cirrus.functions.urls import normalise_query, request_url
@@ -111,7 +111,7 @@ READING_SPELLINGS = [
 def _readings(spark, values: list[bytes | None]):
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, v binary")
     text = df.select("i", decode_utf8(F.col("v")).alias("t"))
-    parsed = text.select("i", "t", parse_reading_text(F.col("t")).alias("p"))
+    parsed = with_parsed_reading(text, F.col("t"), "p")
     out = parsed.select("i", *reading_fields(F.col("p"), F.col("t")))
     out = out.withColumn("creation_time", creation_time(F.col("creation_time_text")))
     out = out.withColumn("creation_date", creation_date(F.col("creation_time")))
@@ -137,6 +137,8 @@ def test_odd_reading_messages(spark):
         '{"CityName": "Huế", "Temperature": 1.5, "Humidity": 1, "CreatedAt": "2024-01-04 00:51:47", "x": 1}'.encode(),
         b'{\xffCityName": "Hue"}',
         b'{"CITYNAME": "Hue"}',
+        b'{"CityName": 123, "Temperature": 1.0, "Humidity": 1, "CreatedAt": ["2024-01-04 00:51:47"]}',
+        b'{"CityName": null, "cityName": "Hue", "Temperature": 1.0, "Humidity": 1, "CreatedAt": null, "creationTime": "2024-01-04 00:51:47"}',
     ]
     r = _readings(spark, values)
     assert (r[0].city_name, r[0].corrupt) == (None, True)
@@ -148,6 +150,8 @@ def test_odd_reading_messages(spark):
     assert (r[6].city_name, r[6].corrupt) == ("Huế", False)
     assert (r[7].city_name, r[7].corrupt) == (None, True)
     assert (r[8].city_name, r[8].corrupt) == (None, False)
+    assert (r[9].city_name, r[9].creation_time_text, r[9].temperature, r[9].corrupt) == (None, None, 1.0, True)
+    assert (r[10].city_name, r[10].creation_time_text, r[10].corrupt) == ("Hue", "2024-01-04 00:51:47", False)
 
 
 def test_invalid_utf8_becomes_replacement_characters(spark):
