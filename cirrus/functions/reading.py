@@ -25,22 +25,29 @@ ALL_KEYS = CITY_KEYS + TEMPERATURE_KEYS + HUMIDITY_KEYS + TIME_KEYS
 # The spelling this library writes.
 WRITER_KEYS = ("CityName", "Temperature", "Humidity", "CreationTime")
 
-# Parse schema: the exact message keys. Both case variants of a key live in one schema; the
-# parsed struct is then cast by position to distinct, case-insensitively unique names. Text
-# keys are read as VARIANT, which keeps the JSON type: Spark's JSON reader would otherwise read
-# a number or an object into a text column as its JSON text, and it could not be rejected.
+# Parse schema: the exact message keys, typed. Both case variants of a key live in one schema;
+# the parsed struct is then cast by position to distinct, case-insensitively unique names.
 _TYPED = T.StructType(
-    [T.StructField(k, T.VariantType()) for k in CITY_KEYS]
+    [T.StructField(k, T.StringType()) for k in CITY_KEYS]
     + [T.StructField(k, T.DoubleType()) for k in TEMPERATURE_KEYS]
     + [T.StructField(k, T.IntegerType()) for k in HUMIDITY_KEYS]
-    + [T.StructField(k, T.VariantType()) for k in TIME_KEYS]
+    + [T.StructField(k, T.StringType()) for k in TIME_KEYS]
 )
 READING_SLOTS = _SLOTS = ["city_0", "city_1", "temp_0", "temp_1", "hum_0", "hum_1", "time_0", "time_1", "time_2", "time_3"]
-_TEXT_SLOTS = ["city_0", "city_1", "time_0", "time_1", "time_2", "time_3"]
-_PARSED_SLOTS = T.StructType(
+_TYPED_SLOTS = T.StructType(
     [T.StructField(slot, f.dataType) for slot, f in zip(_SLOTS, _TYPED.fields)]
     + [T.StructField(CORRUPT_FIELD, T.StringType())]
 )
+# Spark's JSON reader reads any value into a text column, a number or an object as its JSON
+# text. Text values that could be such JSON text are rare (no city or time looks like one), and
+# only messages holding one are read again with the text keys as VARIANT, which keeps the JSON
+# type, so that a number or an object where text is due is rejected.
+_TEXT_SLOTS = ["city_0", "city_1", "time_0", "time_1", "time_2", "time_3"]
+_TEXT_KEYS = CITY_KEYS + TIME_KEYS
+_TEXT_VARIANT = T.StructType([T.StructField(k, T.VariantType()) for k in _TEXT_KEYS])
+_TEXT_VARIANT_SLOTS = T.StructType([T.StructField(slot, T.VariantType()) for slot in _TEXT_SLOTS])
+# JSON text of a number, a boolean, an object or an array.
+_LOOKS_NOT_TEXT = r"(?s)^(-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?|true|false|[\[{].*)$"
 # Recorded in the corrupt field when a text key holds a value of another JSON type.
 TEXT_TYPE_ERROR = "text key holds a value of another JSON type"
 # Same keys read as raw text, to tell a missing key from a value of the wrong type.
@@ -71,17 +78,29 @@ def with_parsed_reading(df: DataFrame, text: Column, name: str) -> DataFrame:
     The struct holds the slots city_0/1, temp_0/1, hum_0/1 and time_0..3, typed (a value of the
     wrong JSON type reads as null), and the corrupt field, set when any slot held a value of
     the wrong type or the text is not valid JSON. Null or empty text gives a null struct.
+    Both parses sit behind generators, so later filters never run them again.
     """
-    raw = f"{name}_json"
-    parsed = parse_json_object(text, _TYPED).cast(_PARSED_SLOTS)
-    exploded = df.withColumn(raw, F.explode(F.array(parsed)))
-    v = F.col(raw)
-    wrong_text = _not_text(v[_TEXT_SLOTS[0]])
-    for slot in _TEXT_SLOTS[1:]:
-        wrong_text = wrong_text | _not_text(v[slot])
-    corrupt = F.coalesce(v[CORRUPT_FIELD], F.when(wrong_text, F.lit(TEXT_TYPE_ERROR)))
-    slots = [(_json_text(v[s]) if s in _TEXT_SLOTS else v[s]).alias(s) for s in _SLOTS]
-    return exploded.withColumn(name, F.when(v.isNotNull(), F.struct(*slots, corrupt.alias(CORRUPT_FIELD)))).drop(raw)
+    typed_col, exact_col = f"{name}_typed", f"{name}_text_keys"
+    typed = F.col(typed_col)
+    exact = F.col(exact_col)
+    suspicious = F.lit(False)
+    for slot in _TEXT_SLOTS:
+        suspicious = suspicious | F.coalesce(typed[slot].rlike(_LOOKS_NOT_TEXT), F.lit(False))
+    exact_parse = F.from_json(text, _TEXT_VARIANT).cast(_TEXT_VARIANT_SLOTS)
+    parsed = (
+        df.withColumn(typed_col, F.explode(F.array(parse_json_object(text, _TYPED).cast(_TYPED_SLOTS))))
+        .withColumn(exact_col, F.explode(F.array(F.when(suspicious, exact_parse))))
+    )
+    wrong_text = F.lit(False)
+    for slot in _TEXT_SLOTS:
+        wrong_text = wrong_text | F.coalesce(_not_text(exact[slot]), F.lit(False))
+    corrupt = F.coalesce(typed[CORRUPT_FIELD], F.when(wrong_text, F.lit(TEXT_TYPE_ERROR)))
+    slots = [
+        (F.when(exact.isNotNull(), _json_text(exact[s])).otherwise(typed[s]) if s in _TEXT_SLOTS else typed[s]).alias(s)
+        for s in _SLOTS
+    ]
+    struct = F.when(typed.isNotNull(), F.struct(*slots, corrupt.alias(CORRUPT_FIELD)))
+    return parsed.withColumn(name, struct).drop(typed_col, exact_col)
 
 
 def parse_reading_raw(text: Column) -> Column:

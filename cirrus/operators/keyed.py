@@ -14,11 +14,19 @@ from pyspark.sql import functions as F
 
 
 def drop_landing_copies(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Rows landed twice are identical and share `keys`; keep one.
-
-    Project to the needed columns before calling this so the shuffle carries only them.
+    """Keep one of each set of rows landed twice; such copies are identical and share `keys`.
+
+    Because copies are whole-row identical (and every column here is computed from the row
+    alone), removing duplicate rows equals keeping one row per key. It runs as a hash
+    aggregate grouped on the row, combined on the mappers before the shuffle; keeping the
+    first row per key would need a sort-based aggregate instead, since text columns cannot
+    live in a hash aggregate's buffers. Project to the needed columns before calling this so
+    the shuffle carries only them. `keys` names the landing key the rows are unique on.
     """
-    return df.dropDuplicates(list(keys))
+    missing = [k for k in keys if k not in df.columns]
+    if missing:
+        raise ValueError(f"landing key columns {missing} are not among {df.columns}")
+    return df.distinct()
 
 
 def _pick(df: DataFrame, keys: Sequence[str], order: Sequence[Column], values: Sequence[str], latest: bool) -> DataFrame:

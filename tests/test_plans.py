@@ -21,16 +21,23 @@ def root(data_dir):
     return os.path.join(data_dir, "sf0.01")
 
 
-@pytest.mark.parametrize(
-    "query",
-    [responses.response_gate, responses.observation_parse, responses.nested_field, readings.reading_parse,
-     readings.detail_projection, readings.message_quarantine],
-)
-def test_each_body_is_parsed_once_per_parse(spark, root, capsys, query):
+# Parse sites per plan. Message decoding has a second, conditional parse that runs only for
+# messages whose text values look like JSON numbers or objects; the quarantine has a third that
+# runs only for messages the typed parse flagged.
+PARSE_SITES = {
+    responses.response_gate: 1,
+    responses.observation_parse: 1,
+    responses.nested_field: 1,
+    readings.reading_parse: 2,
+    readings.detail_projection: 2,
+    readings.message_quarantine: 3,
+}
+
+
+@pytest.mark.parametrize("query", list(PARSE_SITES), ids=[q.__name__ for q in PARSE_SITES])
+def test_each_body_is_parsed_once_per_parse_site(spark, root, capsys, query):
     text = plan_text(query(spark, root), capsys)
-    # The quarantine also reads flagged messages as raw text (a second parse only for those).
-    expected = 2 if query is readings.message_quarantine else 1
-    assert text.count("from_json(") == expected, text
+    assert text.count("from_json(") == PARSE_SITES[query], text
 
 
 def test_filters_and_pruning_reach_the_scan(spark, root, capsys):
@@ -41,6 +48,11 @@ def test_filters_and_pruning_reach_the_scan(spark, root, capsys):
     assert "EqualTo(topic,weather)" in text
 
 
+def test_landing_copies_drop_in_a_hash_aggregate(spark, root, capsys):
+    text = plan_text(readings.reading_parse(spark, root), capsys)
+    assert "SortAggregate" not in text and text.count("HashAggregate") >= 2
+
+
 def test_keyed_selection_aggregates_partially_without_windows(spark, root, capsys):
     text = plan_text(observations.current_conditions(spark, root), capsys)
     assert "Window" not in text
