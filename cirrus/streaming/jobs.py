@@ -15,6 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql import functions as F
 
 from cirrus.functions.reading import encode_reading
+from cirrus.operators.keyed import drop_landing_copies
 from cirrus.operators.readings import decode_envelopes, warehouse_rows
 from cirrus.operators.report import archive_report
 from cirrus.plans.responses import COMPACT_READING_COLUMNS, compact_readings_from_responses, reading_candidates
@@ -228,7 +229,9 @@ def publish_stream(
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = batch.persist()
         try:
-            good = rows.where(F.col("publishable")).select(*COMPACT_READING_COLUMNS, "value").dropDuplicates(["response_id"])
+            good = drop_landing_copies(
+                rows.where(F.col("publishable")).select(*COMPACT_READING_COLUMNS, "value"), ["response_id"]
+            )
             if bootstrap_servers:
                 to_kafka(good.select("value"), topic, bootstrap_servers)
             else:
@@ -241,7 +244,8 @@ def publish_stream(
             rows.unpersist()
 
     drain(candidates.writeStream.foreachBatch(write), checkpoint_for(out_dir, "publish"))
-    return spark.read.parquet(published).drop("batch_id").dropDuplicates(["response_id"])
+    # A response landed twice in different micro-batches was published by each; report it once.
+    return drop_landing_copies(spark.read.parquet(published).drop("batch_id"), ["response_id"])
 
 
 def bounded_readings(spark: SparkSession, responses_stream: DataFrame, out_dir: str) -> DataFrame:
@@ -249,7 +253,7 @@ def bounded_readings(spark: SparkSession, responses_stream: DataFrame, out_dir:
     readings = compact_readings_from_responses(responses_stream)
     sink = posixpath.join(out_dir, "readings")
     drain(appending(readings, "parquet", sink), checkpoint_for(out_dir, "bounded"))
-    return spark.read.parquet(sink).dropDuplicates(["response_id"])
+    return drop_landing_copies(spark.read.parquet(sink), ["response_id"])
 
 
 def report_stream(spark: SparkSession, archive_stream: DataFrame, out_dir: str) -> DataFrame:
