@@ -7,7 +7,7 @@ merge per group handles one small partial per mapper.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cirrus.functions.time import utc_date
@@ -59,14 +59,40 @@ def daily_distinct_cities(warehouse: DataFrame) -> DataFrame:
     return rows.groupBy("creation_date").agg(F.approx_count_distinct("city_name", DISTINCT_RSD).alias("cities"))
 
 
-def latency_quantiles(responses_with_job: DataFrame) -> DataFrame:
-    """Per job: exact response count and approximate median and 95th percentile latency."""
-    q = F.percentile_approx("latency_ms", [0.5, 0.95], QUANTILE_ACCURACY)
-    return (
-        responses_with_job.groupBy("job")
-        .agg(F.count(F.lit(1)).alias("responses"), q.alias("_q"))
-        .select("job", "responses", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p95"))
+def latency_histogram(responses: DataFrame) -> DataFrame:
+    """Responses counted per (attempt_id, latency_ms): one row per distinct latency of an attempt.
+
+    Latencies are whole milliseconds below the fetch timeout, so an attempt holding any share
+    of the responses collapses to at most that many rows, combined on the mappers.
+    """
+    return responses.groupBy("attempt_id", "latency_ms").agg(F.count(F.lit(1)).alias("n"))
+
+
+def histogram_quantiles(histogram: DataFrame, group: str, value: str, quantiles: dict[str, float]) -> DataFrame:
+    """Exact quantiles per group from (group, value, n) counts: the smallest value whose
+    cumulative count reaches ceil(q * total), for each named quantile q.
+
+    The running sum orders each group's distinct values, whose number is bounded by the value
+    domain (here the latency range), not by the number of responses.
+    """
+    by_value = histogram.groupBy(group, value).agg(F.sum("n").alias("n"))
+    running = Window.partitionBy(group).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = Window.partitionBy(group)
+    ranked = by_value.select(
+        group, value, F.sum("n").over(running).alias("_cum"), F.sum("n").over(whole).alias("_total")
     )
+    picks = [
+        F.min(F.when(F.col("_cum") >= F.ceil(F.col("_total") * F.lit(q)), F.col(value))).alias(name)
+        for name, q in quantiles.items()
+    ]
+    return ranked.groupBy(group).agg(F.first("_total").alias("responses"), *picks)
+
+
+def latency_quantiles(histogram_with_job: DataFrame) -> DataFrame:
+    """Per job: response count and exact median and 95th percentile latency (from the
+    histogram of latencies per job, so well within any stated rank error)."""
+    out = histogram_quantiles(histogram_with_job, "job", "latency_ms", {"p50": 0.5, "p95": 0.95})
+    return out.select("job", F.col("responses").cast("long"), F.col("p50").cast("int"), F.col("p95").cast("int"))
 
 
 def duplicate_values(messages: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from cirrus.functions.json import object_check, with_parsed
 from cirrus.functions.reading import creation_text
 from cirrus.functions.time import utc_date
 from cirrus.operators.keyed import drop_landing_copies, latest_per_key
-from cirrus.operators.monitoring import latency_quantiles, rejects_by_reason
+from cirrus.operators.monitoring import latency_histogram, latency_quantiles, rejects_by_reason
 from cirrus.operators.responses import PARSED, publishable, with_gate, with_parsed_body
 from cirrus.schemas import OBSERVATION
 from cirrus.sources.tables import read_table
@@ -154,11 +154,15 @@ def run_final_responses(spark: SparkSession, root: str) -> DataFrame:
 
 
 def response_latency_quantiles(spark: SparkSession, root: str) -> DataFrame:
-    """Approximate median and 95th percentile fetch latency per job ('ad_hoc' without an attempt)."""
+    """Median and 95th percentile fetch latency per job ('ad_hoc' without a known attempt).
+
+    Responses are first counted per attempt and latency, so the join with the attempts reads
+    one row per distinct latency of an attempt, however many responses an attempt holds.
+    """
     runs = read_table(spark, root, "poll_runs").select("attempt_id", "job")
     r = drop_landing_copies(responses(spark, root).select("response_id", "attempt_id", "latency_ms"), ["response_id"])
-    with_job = r.join(runs, "attempt_id", "left").select(
-        F.coalesce(F.col("job"), F.lit("ad_hoc")).alias("job"), "latency_ms"
+    with_job = latency_histogram(r).join(runs, "attempt_id", "left").select(
+        F.coalesce(F.col("job"), F.lit("ad_hoc")).alias("job"), "latency_ms", "n"
     )
     return latency_quantiles(with_job)
 
