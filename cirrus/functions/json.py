@@ -36,6 +36,26 @@ def with_parsed(df: DataFrame, text: Column, schema: T.StructType, name: str) ->
     return df.withColumn(name, F.explode(F.array(parse_json_object(text, schema))))
 
 
+# JSON text of a number, a boolean, an object or an array. Spark's JSON reader reads any such
+# value into a text column as this text; no city name, description or time looks like it.
+LOOKS_NOT_TEXT = r"(?s)^(-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?|true|false|[\[{].*)$"
+
+
+def looks_not_text(value: Column) -> Column:
+    """True when a value read into a text column could be the JSON text of a non-string."""
+    return F.coalesce(value.rlike(LOOKS_NOT_TEXT), F.lit(False))
+
+
+def json_text(v: Column) -> Column:
+    """The text of a VARIANT holding a JSON string; null for any other JSON type."""
+    return F.when(F.schema_of_variant(v) == F.lit("STRING"), F.variant_get(v, "$", "string"))
+
+
+def not_json_text(v: Column) -> Column:
+    """True when a VARIANT holds a non-null JSON value that is not a string; never null."""
+    return F.coalesce(v.isNotNull() & ~F.is_variant_null(v) & (F.schema_of_variant(v) != F.lit("STRING")), F.lit(False))
+
+
 def object_check(parsed: Column, text: Column) -> Column:
     """True when the text is a whole, valid JSON object; never null.
 

@@ -10,7 +10,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cirrus.functions.json import CORRUPT_FIELD, object_check, parse_json_object
+from cirrus.functions.json import (
+    CORRUPT_FIELD,
+    json_text,
+    looks_not_text,
+    not_json_text,
+    object_check,
+    parse_json_object,
+)
 from cirrus.functions.time import parse_utc_time_text, utc_date, utc_text
 
 # Key names as they appear in messages; matching is exact (case-sensitive).
@@ -46,8 +53,6 @@ _TEXT_SLOTS = ["city_0", "city_1", "time_0", "time_1", "time_2", "time_3"]
 _TEXT_KEYS = CITY_KEYS + TIME_KEYS
 _TEXT_VARIANT = T.StructType([T.StructField(k, T.VariantType()) for k in _TEXT_KEYS])
 _TEXT_VARIANT_SLOTS = T.StructType([T.StructField(slot, T.VariantType()) for slot in _TEXT_SLOTS])
-# JSON text of a number, a boolean, an object or an array.
-_LOOKS_NOT_TEXT = r"(?s)^(-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?|true|false|[\[{].*)$"
 # Recorded in the corrupt field when a text key holds a value of another JSON type.
 TEXT_TYPE_ERROR = "text key holds a value of another JSON type"
 # Same keys read as raw text, to tell a missing key from a value of the wrong type.
@@ -62,16 +67,6 @@ def decode_utf8(value: Column) -> Column:
     return F.make_valid_utf8(value.cast("string"))
 
 
-def _json_text(v: Column) -> Column:
-    """The text of a VARIANT holding a JSON string; null for any other JSON type."""
-    return F.when(F.schema_of_variant(v) == F.lit("STRING"), F.variant_get(v, "$", "string"))
-
-
-def _not_text(v: Column) -> Column:
-    """True when a VARIANT holds a non-null JSON value that is not a string."""
-    return v.isNotNull() & ~F.is_variant_null(v) & (F.schema_of_variant(v) != F.lit("STRING"))
-
-
 def with_parsed_reading(df: DataFrame, text: Column, name: str) -> DataFrame:
     """Add the parsed message as struct column `name`, parsed once per row.
 
@@ -85,7 +80,7 @@ def with_parsed_reading(df: DataFrame, text: Column, name: str) -> DataFrame:
     exact = F.col(exact_col)
     suspicious = F.lit(False)
     for slot in _TEXT_SLOTS:
-        suspicious = suspicious | F.coalesce(typed[slot].rlike(_LOOKS_NOT_TEXT), F.lit(False))
+        suspicious = suspicious | looks_not_text(typed[slot])
     exact_parse = F.from_json(text, _TEXT_VARIANT).cast(_TEXT_VARIANT_SLOTS)
     parsed = (
         df.withColumn(typed_col, F.explode(F.array(parse_json_object(text, _TYPED).cast(_TYPED_SLOTS))))
@@ -93,10 +88,10 @@ def with_parsed_reading(df: DataFrame, text: Column, name: str) -> DataFrame:
     )
     wrong_text = F.lit(False)
     for slot in _TEXT_SLOTS:
-        wrong_text = wrong_text | F.coalesce(_not_text(exact[slot]), F.lit(False))
+        wrong_text = wrong_text | not_json_text(exact[slot])
     corrupt = F.coalesce(typed[CORRUPT_FIELD], F.when(wrong_text, F.lit(TEXT_TYPE_ERROR)))
     slots = [
-        (F.when(exact.isNotNull(), _json_text(exact[s])).otherwise(typed[s]) if s in _TEXT_SLOTS else typed[s]).alias(s)
+        (F.when(exact.isNotNull(), json_text(exact[s])).otherwise(typed[s]) if s in _TEXT_SLOTS else typed[s]).alias(s)
         for s in _SLOTS
     ]
     struct = F.when(typed.isNotNull(), F.struct(*slots, corrupt.alias(CORRUPT_FIELD)))

@@ -90,11 +90,15 @@ def test_gate_reasons(spark):
         (8, 200, "<html>Bad Gateway</html>"),
         (9, 200, json.dumps(two_conditions)),
         (10, 200, "[1, 2]"),
+        (11, 200, json.dumps({**GOLDEN, "name": 123})),
+        (12, 200, json.dumps({**GOLDEN, "weather": [{"id": 1, "main": "X", "description": {"text": "rain"}}]})),
+        (13, 200, json.dumps({**GOLDEN, "name": "123"})),
     ]
     got = _gate(spark, rows)
     assert {k: v.reason for k, v in got.items()} == {
         1: "no_response", 2: "http_status", 3: "bad_body", 4: "bad_body", 5: "missing_field",
         6: "missing_field", 7: "missing_field", 8: "bad_body", 9: None, 10: "bad_body",
+        11: "missing_field", 12: "missing_field", 13: None,
     }
     assert got[9].description == "overcast clouds"
     assert all(v.ok == (v.reason is None) for v in got.values())

@@ -21,11 +21,11 @@ def root(data_dir):
     return os.path.join(data_dir, "sf0.01")
 
 
-# Parse sites per plan. Message decoding has a second, conditional parse that runs only for
-# messages whose text values look like JSON numbers or objects; the quarantine has a third that
-# runs only for messages the typed parse flagged.
+# Parse sites per plan. The gate and message decoding have a second, conditional parse that
+# runs only for rows whose text values look like JSON numbers or objects; the quarantine has a
+# third that runs only for messages the typed parse flagged.
 PARSE_SITES = {
-    responses.response_gate: 1,
+    responses.response_gate: 2,
     responses.observation_parse: 1,
     responses.nested_field: 1,
     readings.reading_parse: 2,
