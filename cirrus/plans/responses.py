@@ -16,7 +16,7 @@ from cirrus.functions.observation import (
     observation_is_object,
     observation_struct,
 )
-from cirrus.functions.json import object_check, with_parsed
+from cirrus.functions.json import json_text, looks_not_text, object_check, with_parsed
 from cirrus.functions.reading import creation_text
 from cirrus.functions.time import utc_date
 from cirrus.operators.keyed import drop_landing_copies, latest_per_key
@@ -33,6 +33,7 @@ NESTED_PATHS = T.StructType(
         T.StructField("sys", T.StructType([OBSERVATION["sys"].dataType["country"]])),
     ]
 )
+COUNTRY_KEY = T.StructType([T.StructField("sys", T.StructType([T.StructField("country", T.VariantType())]))])
 
 
 def responses(spark: SparkSession, root: str) -> DataFrame:
@@ -46,12 +47,19 @@ def nested_field(spark: SparkSession, root: str) -> DataFrame:
     p = F.col("p")
     is_object = F.col("_obj")
     parsed = with_parsed(r.select("response_id", "body"), F.col("body"), NESTED_PATHS, "p")
-    out = parsed.withColumn("_obj", object_check(p, F.col("body"))).select(
+    # A country that reads like the JSON text of a number or object is checked once more with
+    # the key as VARIANT, which keeps the JSON type; only text is kept.
+    exact = F.col("_country")
+    country = p["sys"]["country"]
+    checked = parsed.withColumn(
+        "_country", F.explode(F.array(F.when(looks_not_text(country), F.from_json(F.col("body"), COUNTRY_KEY))))
+    )
+    out = checked.withColumn("_obj", object_check(p, F.col("body"))).select(
         "response_id",
         F.when(is_object, p["main"]["temp"]).alias("temp"),
         F.when(is_object, p["main"]["humidity"]).alias("humidity"),
         F.when(is_object, p["wind"]["speed"]).alias("wind_speed"),
-        F.when(is_object, p["sys"]["country"]).alias("country"),
+        F.when(is_object, F.when(exact.isNull(), country).otherwise(json_text(exact["sys"]["country"]))).alias("country"),
     )
     return drop_landing_copies(out, ["response_id"])
 

@@ -191,3 +191,15 @@ def test_request_url_form_encoding_and_normalised_query(spark):
     row = df.select(request_url(F.col("q")).alias("u"), normalise_query(F.col("q")).alias("n")).first()
     assert row.u == "https://api.weather.invalid/data/2.5/weather?q=++H%C3%A0++N%E1%BB%99i%2Cvn+%7E*._-%27%21+"
     assert row.n == "hà nội,vn ~*._-'!"
+
+
+def test_nested_field_keeps_only_text_country(spark, tmp_path):
+    from cirrus.plans import responses
+    from cirrus.schemas import API_RESPONSES
+
+    # Made-up responses for the test: the country as text, as a number, and as digits in text.
+    bodies = [GOLDEN, {**GOLDEN, "sys": {**GOLDEN["sys"], "country": 44}}, {**GOLDEN, "sys": {**GOLDEN["sys"], "country": "44"}}]
+    rows = [(i, None, 1, "hanoi", "u", 200, json.dumps(b), None, None, 5) for i, b in enumerate(bodies)]
+    spark.createDataFrame(rows, API_RESPONSES).write.parquet(str(tmp_path / "api_responses.parquet"))
+    got = {r.response_id: r.country for r in responses.nested_field(spark, str(tmp_path)).collect()}
+    assert got == {0: "VN", 1: None, 2: "44"}
