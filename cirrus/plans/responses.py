@@ -21,7 +21,14 @@ from cirrus.functions.reading import creation_text
 from cirrus.functions.time import utc_date
 from cirrus.operators.keyed import drop_landing_copies, latest_per_key
 from cirrus.operators.monitoring import latency_histogram, latency_quantiles, rejects_by_reason
-from cirrus.operators.responses import PARSED, publishable, with_gate, with_parsed_body
+from cirrus.operators.responses import (
+    PARSED,
+    WRONG_TEXT,
+    publishable,
+    with_gate,
+    with_observation_text_checked,
+    with_parsed_body,
+)
 from cirrus.schemas import OBSERVATION
 from cirrus.sources.tables import read_table
 
@@ -67,12 +74,13 @@ def nested_field(spark: SparkSession, root: str) -> DataFrame:
 def observation_parse(spark: SparkSession, root: str) -> DataFrame:
     """Every body parsed against the observation schema, with a corrupt flag."""
     r = responses(spark, root)
-    parsed = with_parsed_body(r.select("response_id", "body"))
+    parsed = with_observation_text_checked(with_parsed_body(r.select("response_id", "body")))
     o = F.col(PARSED)
     with_object = parsed.withColumn("_obj", observation_is_object(o, F.col("body")))
     is_object = F.col("_obj")
     empty = F.col("body").isNull() | (F.length("body") == 0)
-    corrupt = F.when(empty, F.lit(None).cast("boolean")).when(~is_object, F.lit(True)).otherwise(o["_corrupt_record"].isNotNull())
+    mistyped = o["_corrupt_record"].isNotNull() | F.col(WRONG_TEXT)
+    corrupt = F.when(empty, F.lit(None).cast("boolean")).when(~is_object, F.lit(True)).otherwise(mistyped)
     out = with_object.select(
         "response_id",
         corrupt.alias("corrupt"),
@@ -86,7 +94,7 @@ def observation_parse(spark: SparkSession, root: str) -> DataFrame:
 def observation_scan(spark: SparkSession, root: str) -> DataFrame:
     """Status-200 JSON-object bodies as typed observation rows."""
     r = responses(spark, root).where(F.col("status") == 200)
-    parsed = with_parsed_body(r.select("response_id", "body"))
+    parsed = with_observation_text_checked(with_parsed_body(r.select("response_id", "body")))
     o = F.col(PARSED)
     out = parsed.where(observation_is_object(o, F.col("body"))).select("response_id", *observation_struct(o))
     return drop_landing_copies(out, ["response_id"])

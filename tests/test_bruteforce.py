@@ -169,7 +169,9 @@ def test_observation_parse_corrupt_flag(spark, data_dir):
         w = obj.get("weather")
         if w is not None and not (isinstance(w, list) and all(isinstance(e, dict) for e in w)):
             return True
-        return False
+        texts = [obj.get("name"), obj.get("base"), get(obj, "sys.country")]
+        texts += [e.get(k) for e in (w or []) for k in ("main", "description", "icon")]
+        return any(v is not None and not isinstance(v, str) for v in texts)
 
     for root in _roots(data_dir):
         got = {r.response_id: r.corrupt for r in responses.observation_parse(spark, root).collect()}
@@ -273,8 +275,7 @@ def _typed(value, kind):
     if kind in ("int", "bigint"):
         return value if _is_int(value) else None
     if kind == "string":
-        # Spark reads any scalar into a text column as its JSON text.
-        return value if isinstance(value, str) else (None if isinstance(value, (dict, list)) else json.dumps(value))
+        return value if isinstance(value, str) else None
     raise ValueError(kind)
 
 

@@ -203,3 +203,21 @@ def test_nested_field_keeps_only_text_country(spark, tmp_path):
     spark.createDataFrame(rows, API_RESPONSES).write.parquet(str(tmp_path / "api_responses.parquet"))
     got = {r.response_id: r.country for r in responses.nested_field(spark, str(tmp_path)).collect()}
     assert got == {0: "VN", 1: None, 2: "44"}
+
+
+def test_observation_text_keys_must_hold_text(spark, tmp_path):
+    from cirrus.plans import responses
+    from cirrus.schemas import API_RESPONSES
+
+    # Made-up responses for the test: text keys holding numbers, objects and booleans.
+    odd = {**GOLDEN, "name": 123, "base": {"x": 1}, "sys": {**GOLDEN["sys"], "country": "44"},
+           "weather": [{"id": 1, "main": 5, "description": "ok", "icon": True}]}
+    digits = {**GOLDEN, "name": "123"}
+    rows = [(i, None, 1, "hanoi", "u", 200, json.dumps(b), None, None, 5) for i, b in enumerate([GOLDEN, odd, digits])]
+    spark.createDataFrame(rows, API_RESPONSES).write.parquet(str(tmp_path / "api_responses.parquet"))
+    parsed = {r.response_id: (r.corrupt, r.name) for r in responses.observation_parse(spark, str(tmp_path)).collect()}
+    assert parsed == {0: (False, "Hanoi"), 1: (True, None), 2: (False, "123")}
+    scanned = {r.response_id: r for r in responses.observation_scan(spark, str(tmp_path)).collect()}
+    assert (scanned[1].name, scanned[1].base, scanned[1].sys.country) == (None, None, "44")
+    assert tuple(scanned[1].weather[0]) == (1, None, "ok", None)
+    assert scanned[0].weather[0].description == "overcast clouds" and scanned[2].name == "123"

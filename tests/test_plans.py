@@ -21,12 +21,12 @@ def root(data_dir):
     return os.path.join(data_dir, "sf0.01")
 
 
-# Parse sites per plan. The gate, nested_field and message decoding have a second, conditional parse that
-# runs only for rows whose text values look like JSON numbers or objects; the quarantine has a
-# third that runs only for messages the typed parse flagged.
+# Parse sites per plan. All but one have a second, conditional parse that runs only for rows
+# whose text values look like the JSON text of numbers or objects; the quarantine has a third
+# that runs only for messages the typed parse flagged.
 PARSE_SITES = {
     responses.response_gate: 2,
-    responses.observation_parse: 1,
+    responses.observation_parse: 2,
     responses.nested_field: 2,
     readings.reading_parse: 2,
     readings.detail_projection: 2,
