@@ -195,3 +195,16 @@ def test_report_stream_restart_adds_only_new_rows(spark, data_dir):
     got = streams.report_stream(spark, streams.table_stream(spark, folder, "observation_archive", pattern="*.parquet"), out)
     assert got.count() == archive.count()
     assert got.select("obs_id").distinct().count() == archive.select("obs_id").distinct().count()
+
+
+def test_after_start_keeps_later_offsets_and_partitions_without_a_start(spark):
+    from cirrus.schemas import TOPIC_ENVELOPE
+    from cirrus.sources.topic import after_start
+
+    # Made-up envelopes for the test: partition 0 has a recorded start offset, partition 1 none.
+    rows = [("weather", p, o, None, b"{}", dt.datetime(2025, 4, 1, tzinfo=dt.timezone.utc), 0)
+            for p, offsets in ((0, range(3, 8)), (1, range(0, 3))) for o in offsets]
+    envelopes = spark.createDataFrame(rows, TOPIC_ENVELOPE)
+    starts = spark.createDataFrame([(0, 5)], "topic_partition int, start_offset bigint")
+    kept = sorted((r.topic_partition, r.topic_offset) for r in after_start(envelopes, starts).collect())
+    assert kept == [(0, 6), (0, 7), (1, 0), (1, 1), (1, 2)]
