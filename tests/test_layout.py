@@ -1,0 +1,23 @@
+"""Partitioned writes get a bounded number of files per folder, rows intact."""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.sql import functions as F
+
+from cirrus.sinks.layout import spread_by
+
+
+def test_each_folder_gets_at_most_spread_files(spark, tmp_path):
+    # Made-up rows for the test: one day holds most of them, spread over many input partitions.
+    rows = spark.range(0, 6000, numPartitions=16).select(
+        F.when(F.col("id") < 4000, F.lit("2025-04-01")).otherwise(F.lit("2025-04-02")).alias("day"), "id"
+    )
+    out = str(tmp_path / "by_day")
+    spread_by(rows, ["day"], ["id"], spread=4).write.partitionBy("day").parquet(out)
+    for folder in ("day=2025-04-01", "day=2025-04-02"):
+        files = [f for f in os.listdir(os.path.join(out, folder)) if f.endswith(".parquet")]
+        assert 1 <= len(files) <= 4
+    back = spark.read.parquet(out)
+    assert back.count() == 6000 and back.select("id").distinct().count() == 6000
