@@ -10,6 +10,7 @@ from collections import defaultdict
 import duckdb
 import pytest
 
+from cirrus.operators.readings import QUARANTINE_REASONS
 from cirrus.plans import observations, readings, responses, warehouse
 
 
@@ -123,6 +124,7 @@ def _quarantine_reason(value):
 def test_message_quarantine_matches_python(spark, data_dir):
     for root in _roots(data_dir):
         got = {(r.topic_partition, r.topic_offset): (r.reason, r.value_text) for r in readings.message_quarantine(spark, root).collect()}
+        assert {reason for reason, _ in got.values()} <= set(QUARANTINE_REASONS)
         expected = {}
         for topic, p, o, v in _table(root, "topic_messages", "topic, topic_partition, topic_offset, msg_value"):
             if topic != "weather":

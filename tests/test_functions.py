@@ -19,7 +19,7 @@ from cirrus.functions.reading import (
 )
 from cirrus.functions.time import day_first_stamp, epoch_to_local, utc_text
 from cirrus.functions.urls import normalise_query, request_url
-from cirrus.operators.responses import with_gate
+from cirrus.operators.responses import REASONS, with_gate
 
 GOLDEN = {
     "coord": {"lon": 105.8412, "lat": 21.0245},
@@ -102,6 +102,7 @@ def test_gate_reasons(spark):
     }
     assert got[9].description == "overcast clouds"
     assert all(v.ok == (v.reason is None) for v in got.values())
+    assert {v.reason for v in got.values()} - {None} <= set(REASONS)
 
 
 READING_SPELLINGS = [
