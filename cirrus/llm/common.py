@@ -59,3 +59,16 @@ def with_computed(
             )
 
     return df.mapInArrow(run, schema)
+
+
+def where_computed(
+    docs: DataFrame, text_column: str, compute: Callable[[DataFrame, str], DataFrame], condition: str
+) -> DataFrame:
+    """The rows of `docs`, unchanged, whose computed columns meet `condition`.
+
+    `compute` gets the rows under neutral column names and the name of the text column, so no
+    computed column can replace one of the input.
+    """
+    neutral = [f"_in_{i}" for i in range(len(docs.columns))]
+    text = neutral[[c.lower() for c in docs.columns].index(text_column.lower())]
+    return compute(docs.toDF(*neutral), text).where(condition).select(*neutral).toDF(*docs.columns)
