@@ -16,7 +16,7 @@ KEPT = 128
 WORDS = 5
 
 
-def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
     """`use(value)`, evaluating `value` once however often `use` names it."""
     return F.transform(F.array(value), use)[0]
 
@@ -34,7 +34,7 @@ def sketch(text: Column, words: int = WORDS) -> Column:
         starts = F.when(last > 0, F.sequence(F.lit(1), last)).otherwise(F.array().cast("array<int>"))
         return F.transform(starts, lambda i: F.xxhash64(F.slice(hashes, i, F.lit(words))))
 
-    shingles = _once(F.transform(found, lambda w: F.xxhash64(w)), each)
+    shingles = once(F.transform(found, lambda w: F.xxhash64(w)), each)
     return F.slice(F.sort_array(F.array_distinct(shingles)), 1, KEPT)
 
 
@@ -46,7 +46,7 @@ def merged(a: Column, b: Column) -> Column:
 def resemblance(a: Column, b: Column) -> Column:
     """Estimated Jaccard similarity: the share of the joint sketch that is in both. Two empty
     sketches are alike (1), an empty and another one are not (0)."""
-    return _once(
+    return once(
         merged(a, b),
         lambda both: F.when(F.size(both) == 0, 1.0).otherwise(
             F.size(F.array_intersect(F.array_intersect(both, a), b)) / F.size(both)
