@@ -36,8 +36,9 @@ BEGINNINGS = (4, 5, 6)
 WORDS_KEPT = 300_000
 """Word scores that a task keeps at hand."""
 
-PRIOR = 5_000.0
-"""Weight of the prior, in words: how much evidence moves a word from the corpus-wide share."""
+PRIOR = 0.002
+"""Weight of the prior, as a share of the toxic documents' words: how much evidence moves a word
+from its corpus-wide share."""
 
 
 def tokens(word: str) -> list[str]:
@@ -114,8 +115,9 @@ def learn_weights(docs: DataFrame, labels: DataFrame) -> dict[str, float]:
     a, b, both = F.col("toxic"), F.col("other"), F.col("toxic") + F.col("other")
     share = toxic / max(1, toxic + other)
     ratio = 2 * (a * F.log(a / (both * share)) + F.when(b > 0, b * F.log(b / (both * (1 - share)))).otherwise(0))
-    prior = PRIOR * both / max(1, toxic + other)
-    weight = F.log((a + prior) / (toxic + PRIOR - a - prior)) - F.log((b + prior) / (other + PRIOR - b - prior))
+    strength = max(1.0, PRIOR * toxic)
+    prior = strength * both / max(1, toxic + other)
+    weight = F.log((a + prior) / (toxic + strength - a - prior)) - F.log((b + prior) / (other + strength - b - prior))
     rows = (
         counts.where("toxic > 0")
         .select("word", weight.alias("weight"), ratio.alias("sure"))
