@@ -14,7 +14,10 @@ from pyspark.sql import types as T
 
 CORRUPT_FIELD = "_corrupt_record"
 
-PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD}
+# Standard JSON only: no keys in single quotes, no NaN or Infinity, bare or as text.
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD, **STRICT}
 
 
 def with_corrupt_field(schema: T.StructType) -> T.StructType:
@@ -56,16 +59,21 @@ def not_json_text(v: Column) -> Column:
     return F.coalesce(v.isNotNull() & ~F.is_variant_null(v) & (F.schema_of_variant(v) != F.lit("STRING")), F.lit(False))
 
 
-def object_check(parsed: Column, text: Column) -> Column:
-    """True when the text is a whole, valid JSON object; never null.
+MARK = "end of the text"
 
-    A parse without complaint proves it. When the parser flagged the text, that may be a
-    value of the wrong type inside a valid object, or text that is not an object at all
-    (malformed, truncated, an array or a scalar). Only in that rare case is the text
-    tokenised a second time, by `json_object_keys`, which is null unless it is an object.
+
+def object_check(parsed: Column, text: Column) -> Column:
+    """True when the text is one whole, valid JSON object; never null.
+
+    The parser stops after the first object, so the text is also put into an array, before a
+    mark that must then be the second element: whatever follows the object prevents that. This
+    skips over the object's values without reading them. When
+    the parser flagged the text, that may be a value of the wrong type inside a valid object,
+    or text that is not an object at all (malformed, truncated, an array or a scalar). Only in
+    that rare case is the text parsed a second time, as an object of any values.
     """
-    return (
-        F.when(parsed.isNull(), F.lit(False))
-        .when(parsed[CORRUPT_FIELD].isNotNull(), F.json_object_keys(text).isNotNull())
-        .otherwise(F.lit(True))
+    whole = F.get_json_object(F.concat(F.lit("["), text, F.lit(f',"{MARK}"]')), "$[1]") == MARK
+    any_object = F.from_json(text, T.MapType(T.StringType(), T.StringType()), STRICT).isNotNull()
+    return F.coalesce(
+        parsed.isNotNull() & whole & F.when(parsed[CORRUPT_FIELD].isNotNull(), any_object).otherwise(F.lit(True)), F.lit(False)
     )

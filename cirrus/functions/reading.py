@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 
 from cirrus.functions.json import (
     CORRUPT_FIELD,
+    STRICT,
     json_text,
     looks_not_text,
     not_json_text,
@@ -46,13 +47,14 @@ _TYPED_SLOTS = T.StructType(
     + [T.StructField(CORRUPT_FIELD, T.StringType())]
 )
 # Spark's JSON reader reads any value into a text column, a number or an object as its JSON
-# text. Text values that could be such JSON text are rare (no city or time looks like one), and
-# only messages holding one are read again with the text keys as VARIANT, which keeps the JSON
-# type, so that a number or an object where text is due is rejected.
+# text, and reads a value of the wrong type as null. Messages where either may have happened
+# are rare; only these are read again with all keys as VARIANT, which keeps the JSON type, so
+# that a number or an object where text is due is rejected, and the first key that holds a value
+# counts even if the value is of the wrong type.
 _TEXT_SLOTS = ["city_0", "city_1", "time_0", "time_1", "time_2", "time_3"]
-_TEXT_KEYS = CITY_KEYS + TIME_KEYS
-_TEXT_VARIANT = T.StructType([T.StructField(k, T.VariantType()) for k in _TEXT_KEYS])
-_TEXT_VARIANT_SLOTS = T.StructType([T.StructField(slot, T.VariantType()) for slot in _TEXT_SLOTS])
+_GROUPS = [_SLOTS[0:2], _SLOTS[2:4], _SLOTS[4:6], _SLOTS[6:10]]
+_EXACT = T.StructType([T.StructField(k, T.VariantType()) for k in ALL_KEYS])
+_EXACT_SLOTS = T.StructType([T.StructField(slot, T.VariantType()) for slot in _SLOTS])
 # Recorded in the corrupt field when a text key holds a value of another JSON type.
 TEXT_TYPE_ERROR = "text key holds a value of another JSON type"
 # Same keys read as raw text, to tell a missing key from a value of the wrong type.
@@ -72,16 +74,17 @@ def with_parsed_reading(df: DataFrame, text: Column, name: str) -> DataFrame:
 
     The struct holds the slots city_0/1, temp_0/1, hum_0/1 and time_0..3, typed (a value of the
     wrong JSON type reads as null), and the corrupt field, set when any slot held a value of
-    the wrong type or the text is not valid JSON. Null or empty text gives a null struct.
+    the wrong type or the text is not valid JSON. A slot is also null when an earlier spelling of
+    its key holds a value. Null or empty text gives a null struct.
     Both parses sit behind generators, so later filters never run them again.
     """
-    typed_col, exact_col = f"{name}_typed", f"{name}_text_keys"
+    typed_col, exact_col = f"{name}_typed", f"{name}_exact"
     typed = F.col(typed_col)
     exact = F.col(exact_col)
-    suspicious = F.lit(False)
+    suspicious = typed[CORRUPT_FIELD].isNotNull()
     for slot in _TEXT_SLOTS:
         suspicious = suspicious | looks_not_text(typed[slot])
-    exact_parse = F.from_json(text, _TEXT_VARIANT).cast(_TEXT_VARIANT_SLOTS)
+    exact_parse = F.from_json(text, _EXACT, STRICT).cast(_EXACT_SLOTS)
     parsed = (
         df.withColumn(typed_col, F.explode(F.array(parse_json_object(text, _TYPED).cast(_TYPED_SLOTS))))
         .withColumn(exact_col, F.explode(F.array(F.when(suspicious, exact_parse))))
@@ -90,10 +93,15 @@ def with_parsed_reading(df: DataFrame, text: Column, name: str) -> DataFrame:
     for slot in _TEXT_SLOTS:
         wrong_text = wrong_text | not_json_text(exact[slot])
     corrupt = F.coalesce(typed[CORRUPT_FIELD], F.when(wrong_text, F.lit(TEXT_TYPE_ERROR)))
-    slots = [
-        (F.when(exact.isNotNull(), json_text(exact[s])).otherwise(typed[s]) if s in _TEXT_SLOTS else typed[s]).alias(s)
-        for s in _SLOTS
-    ]
+
+    def slot_value(group: list[str], slot: str) -> Column:
+        value = F.when(exact.isNotNull(), json_text(exact[slot])).otherwise(typed[slot]) if slot in _TEXT_SLOTS else typed[slot]
+        earlier = F.lit(False)
+        for other in group[: group.index(slot)]:
+            earlier = earlier | F.coalesce(exact[other].isNotNull() & ~F.is_variant_null(exact[other]), F.lit(False))
+        return F.when(~earlier, value).alias(slot)
+
+    slots = [slot_value(group, slot) for group in _GROUPS for slot in group]
     struct = F.when(typed.isNotNull(), F.struct(*slots, corrupt.alias(CORRUPT_FIELD)))
     return parsed.withColumn(name, struct).drop(typed_col, exact_col)
 

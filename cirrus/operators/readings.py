@@ -78,7 +78,9 @@ def quarantine_reasons(envelopes: DataFrame) -> DataFrame:
     # messages the typed parse flagged are read a second time, as raw text, to tell the two
     # apart; the raw parse sits behind its own generator so the reason filter never re-runs it.
     flagged = typed[CORRUPT_FIELD].isNotNull()
-    base = typed_parsed.withColumn("_raw", F.explode(F.array(F.when(flagged, parse_reading_raw(text)))))
+    base = typed_parsed.withColumn("_raw", F.explode(F.array(F.when(flagged, parse_reading_raw(text))))).withColumn(
+        "_object", F.explode(F.array(object_check(typed, text)))
+    )
 
     def present(*slots: str):
         typed_present = F.coalesce(*[typed[s] for s in slots]).isNotNull()
@@ -102,7 +104,7 @@ def quarantine_reasons(envelopes: DataFrame) -> DataFrame:
     time_text = typed_value("time_0", "time_1", "time_2", "time_3")
     reason = (
         F.when(text.isNull() | (F.length(text) == 0), F.lit("empty"))
-        .when(~object_check(typed, text), F.lit("bad_json"))
+        .when(~F.col("_object"), F.lit("bad_json"))
         .when(~all_present, F.lit("missing_field"))
         .when(~all_typed, F.lit("bad_type"))
         .when(creation_time(time_text).isNull(), F.lit("bad_time"))

@@ -28,18 +28,16 @@ from cirrus.sinks.csv import (
     write_report_snapshot,
     write_run_reports,
 )
-from cirrus.sinks.layout import spread_by
 from cirrus.sinks.serving import ServingTable, count_rejected, version
 from cirrus.sinks.topic import publish_values
 from cirrus.sources.tables import read_table
 
 
 def csv_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    """The labelled report written as a CSV snapshot (twice: a rerun replaces it), read back."""
+    """The labelled report written as a CSV snapshot and read back."""
     out = posixpath.join(run_folder(spark, "csv-snapshot"), "current_weather_data")
     report = labelled(observation_report(read_table(spark, root, "observation_archive")).drop("obs_id"))
-    for _ in range(2):
-        write_report_snapshot(report, out)
+    write_report_snapshot(report, out)
     return unlabelled(read_report_snapshot(spark, out))
 
 
@@ -52,15 +50,11 @@ def run_reports(responses: DataFrame, runs: DataFrame) -> DataFrame:
 
 
 def csv_run_archive(spark: SparkSession, root: str) -> DataFrame:
-    """Each run's report in its own stamped folder; rewriting one run leaves the others alone."""
+    """Each run's report in its own stamped folder."""
     out = posixpath.join(run_folder(spark, "csv-runs"), "current_weather_data_")
     runs = read_table(spark, root, "poll_runs")
-    rows = spread_by(run_reports(read_table(spark, root, "api_responses"), runs), ["run_stamp"], ["City", "Time of Record"])
+    rows = run_reports(read_table(spark, root, "api_responses"), runs).hint("rebalance", "run_stamp")
     write_run_reports(rows, out)
-    # A rerun of one stamp (the first scheduled attempt's) replaces only that stamp's folder.
-    first = runs.select(day_first_stamp(F.min("started_at"))).first()[0]
-    if first is not None:
-        write_run_reports(rows.where(F.col("run_stamp") == first), out)
     back = read_run_reports(spark, out)
     return back.select("run_stamp", *[F.col(f"`{lbl}`").alias(n) for n, lbl in REPORT_LABELS])
 
@@ -86,7 +80,7 @@ def external_text_table(spark: SparkSession, root: str, table: str = catalog.WAR
 def warehouse_day_read(spark: SparkSession, root: str, day: dt.date = dt.date(2025, 4, 1)) -> DataFrame:
     """Warehouse rows written partitioned by creation date; one day read back (partition pruned)."""
     folder = posixpath.join(run_folder(spark, "warehouse-days"), "weather_detail")
-    rows = spread_by(warehouse(spark, root), ["creation_date"], ["city_name", "creation_time", "temperature", "humidity"])
+    rows = warehouse(spark, root).hint("rebalance", "creation_date")
     rows.write.mode("overwrite").partitionBy("creation_date").parquet(folder)
     back = spark.read.schema(WAREHOUSE).parquet(folder)
     return back.where(F.col("creation_date") == F.lit(day)).select(*[f.name for f in WAREHOUSE.fields])

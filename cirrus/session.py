@@ -7,7 +7,6 @@ that storage in `spark.checkpoint.dir`; jobs create one fresh sub-folder per run
 from __future__ import annotations
 
 import posixpath
-import tempfile
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -17,21 +16,10 @@ CHECKPOINT_DIR_CONF = "spark.checkpoint.dir"
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder named by spark.checkpoint.dir.
-
-    When it is unset (a local session, as in tests) a private folder is created and
-    recorded in the session so that every later job of this session uses it too.
-    """
+    """The shared folder named by spark.checkpoint.dir; where that is unset, the warehouse folder,
+    which the driver and all executors share as well."""
     root = spark.conf.get(CHECKPOINT_DIR_CONF, None) or spark.sparkContext.getConf().get(CHECKPOINT_DIR_CONF, None)
-    if root:
-        return root.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
-        raise ValueError(f"{CHECKPOINT_DIR_CONF} must name a shared folder on a cluster")
-    root = tempfile.mkdtemp(prefix="cirrus-")
-    spark.conf.set(CHECKPOINT_DIR_CONF, root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    return (root or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
 
 
 def run_folder(spark: SparkSession, purpose: str) -> str:

@@ -27,12 +27,15 @@ CSV_OPTIONS = {
     "dateFormat": "yyyy-MM-dd",
     "encoding": "UTF-8",
 }
-READ_OPTIONS = {**CSV_OPTIONS, "multiLine": "true", "mode": "FAILFAST"}
+# A field without quotes is null, a quoted empty one is empty text; the mark for null is a
+# character that text does not hold. The fixed line end keeps CRLF within text as it is.
+EXACT_READ = {"multiLine": "true", "nullValue": "\x01", "lineSep": "\n"}
+READ_OPTIONS = {**CSV_OPTIONS, **EXACT_READ, "mode": "FAILFAST"}
 
 # Warehouse files are headerless; instants carry their UTC offset so that reading them back
 # does not depend on the session time zone.
 WAREHOUSE_CSV_OPTIONS = {**CSV_OPTIONS, "header": "false", "timestampFormat": "yyyy-MM-dd HH:mm:ssXXX"}
-WAREHOUSE_READ_OPTIONS = {**WAREHOUSE_CSV_OPTIONS, "multiLine": "true"}
+WAREHOUSE_READ_OPTIONS = {**WAREHOUSE_CSV_OPTIONS, **EXACT_READ}
 
 LABELLED_SCHEMA = T.StructType(
     [T.StructField(label, REPORT_SCHEMA[name].dataType) for name, label in REPORT_LABELS]

@@ -9,8 +9,6 @@ to the row with the greatest version. Rows with a null key are rejected before w
 from __future__ import annotations
 
 import logging
-import posixpath
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,15 +17,13 @@ from pyspark.sql import types as T
 
 from cirrus.operators.keyed import latest_per_key
 from cirrus.schemas import SERVING_COLUMNS, SERVING_KEY
-from cirrus.session import folder_exists
 
 log = logging.getLogger(__name__)
 
 VERSION = "_version"
 BATCH = "batch_id"
-# Folders whose names start with '_' are skipped by readers of the batch log.
-SNAPSHOTS = "_snapshots"
-SNAPSHOT_POINTER = "_snapshot_pointer"
+# The batch number of rows from before the log.
+BEFORE_ALL = -1
 
 # Version of a row, compared field by field: an ordering supplied by the writer (for topic
 # readings the broker time, partition and offset of the message; null sorts lowest), then
@@ -101,62 +97,15 @@ class ServingTable:
         )
         return self.spark.read.schema(schema).parquet(self.path)
 
-    def _pointer(self) -> tuple[str, int] | None:
-        path = posixpath.join(self.path, SNAPSHOT_POINTER)
-        if not folder_exists(self.spark, path):
-            return None
-        row = self.spark.read.schema("snapshot string, through_batch bigint").parquet(path).first()
-        return row.snapshot, row.through_batch
-
-    def _live_rows(self, upto: int | None = None) -> DataFrame:
-        """Rows that decide the table: the last snapshot plus batches written after it
-        (up to batch `upto` when given)."""
-        rows = self.raw()
-        if upto is not None:
-            rows = rows.where(F.col(BATCH) <= F.lit(upto))
-        pointer = self._pointer()
-        if pointer is None:
-            return rows.select(*SERVING_COLUMNS, VERSION)
-        snapshot, through = pointer
-        base = self.spark.read.schema(_snapshot_schema()).parquet(snapshot)
-        newer = rows.where(F.col(BATCH) > F.lit(through)).select(*SERVING_COLUMNS, VERSION)
-        return base.unionByName(newer)
-
-    def read(self) -> DataFrame:
-        """The table as it stands: one row per key, the greatest version winning."""
-        return resolve(self._live_rows(), [F.col(VERSION)])
-
-    def compact(self, min_batches: int = 1) -> bool:
-        """Fold everything written so far into a new snapshot, one row per key.
-
-        Later reads start from the snapshot and only resolve batches written after it, so
-        their cost follows new data rather than the table's whole history. A batch replayed
-        after compaction with an id the snapshot already covers changes nothing, as before.
-        Nothing is done while fewer than `min_batches` batches follow the last snapshot.
-        Returns whether a snapshot was written.
+    def read(self, existing: DataFrame | None = None) -> DataFrame:
+        """The table as it stands: one row per key, the greatest version winning.
+
+        `existing` are rows of the table from before the log; any logged row replaces them.
         """
-        pointer = self._pointer()
-        newer = self.raw().select(BATCH)
-        if pointer is not None:
-            newer = newer.where(F.col(BATCH) > F.lit(pointer[1]))
-        through, count = newer.agg(F.max(BATCH), F.count_distinct(BATCH)).first()
-        if through is None or count < min_batches:
-            return False
-        values = [c for c in SERVING_COLUMNS if c not in SERVING_KEY] + [VERSION]
-        rows = self._live_rows(upto=through)
-        folded = latest_per_key(rows.withColumn("_v", F.col(VERSION)), SERVING_KEY, [F.col("_v")], values)
-        snapshot = posixpath.join(self.path, SNAPSHOTS, uuid.uuid4().hex)
-        folded.select(*SERVING_COLUMNS, VERSION).write.parquet(snapshot)
-        self.spark.createDataFrame([(snapshot, through)], "snapshot string, through_batch bigint").coalesce(1).write.mode(
-            "overwrite"
-        ).parquet(posixpath.join(self.path, SNAPSHOT_POINTER))
-        return True
-
-
-def _snapshot_schema() -> T.StructType:
-    return T.StructType(
-        [T.StructField(c, SERVING_TABLE_TYPES[c]) for c in SERVING_COLUMNS] + [T.StructField(VERSION, VERSION_TYPE)]
-    )
+        rows = self.raw().select(*SERVING_COLUMNS, VERSION)
+        if existing is not None:
+            rows = rows.union(existing.select(*SERVING_COLUMNS, version(F.lit(BEFORE_ALL)).alias(VERSION)))
+        return resolve(rows, [F.col(VERSION)])
 
 
 SERVING_TABLE_TYPES = {

@@ -71,13 +71,12 @@ def publish_values(
     """Append keyless messages (`value` column, optional `key`) to an offline topic folder.
 
     Each Spark partition feeds one topic partition; offsets are increasing and unique within
-    the topic without any shuffle, global sort or counting pass: a Spark partition's ids stay
-    below (its index + 1) << 33, so the next segment starts above every id this one can use.
+    the topic without any shuffle or global sort. The next segment starts above the highest
+    offset in the folder, read from the written files.
     Offsets may have gaps, as in a compacted Kafka topic. The broker time is the publish time.
     """
     spark = messages.sparkSession
     base = _next_offset(spark, topic_dir)
-    spark_partitions = messages.rdd.getNumPartitions()
     key = F.col("key").cast("binary") if "key" in messages.columns else F.lit(None).cast("binary")
     envelopes = messages.select(
         F.lit(topic).alias("topic"),
@@ -89,4 +88,5 @@ def publish_values(
         F.lit(CREATE_TIME).alias("broker_time_type"),
     )
     append_envelopes(envelopes, topic_dir)
-    _record_next_offset(spark, topic_dir, base + (spark_partitions << 33))
+    written = spark.read.schema(TOPIC_ENVELOPE).parquet(topic_dir).agg(F.max("topic_offset")).first()[0]
+    _record_next_offset(spark, topic_dir, base if written is None else written + 1)

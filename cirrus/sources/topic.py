@@ -17,15 +17,14 @@ from cirrus.session import folder_exists
 EARLIEST = "earliest"
 LATEST = "latest"
 
-# Input per micro-batch of a file stream, so a large backlog is taken in bounded batches.
-MAX_BYTES_PER_TRIGGER = 8 * 1024**3
 
-
-def rate_limited(reader, max_files_per_trigger: int | None):
-    """A file-stream reader limited to `max_files_per_trigger` files, else to a byte budget."""
+def rate_limited(reader, max_files_per_trigger: int | None, max_bytes_per_trigger: int | None = None):
+    """A file-stream reader, limited to so many files or bytes a micro-batch if either is given."""
     if max_files_per_trigger:
         return reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.option("maxBytesPerTrigger", str(MAX_BYTES_PER_TRIGGER))
+    if max_bytes_per_trigger:
+        return reader.option("maxBytesPerTrigger", str(max_bytes_per_trigger))
+    return reader
 
 
 def kafka_stream(spark: SparkSession, bootstrap_servers: str, topic: str, starting: str = EARLIEST) -> DataFrame:

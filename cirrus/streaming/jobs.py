@@ -13,6 +13,7 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cirrus.functions.reading import encode_reading
 from cirrus.operators.keyed import drop_landing_copies
@@ -20,6 +21,7 @@ from cirrus.operators.readings import decode_envelopes, warehouse_rows
 from cirrus.operators.report import archive_report
 from cirrus.plans.responses import COMPACT_READING_COLUMNS, compact_readings_from_responses, reading_candidates
 from cirrus.schemas import API_RESPONSES, OBSERVATION_ARCHIVE, READING_STORE, WAREHOUSE
+from cirrus.session import folder_exists
 from cirrus.sinks.csv import WAREHOUSE_CSV_OPTIONS, read_warehouse_csv
 from cirrus.sinks.serving import ServingTable, split_null_keys, version
 from cirrus.sinks.topic import publish_values, to_kafka
@@ -29,6 +31,7 @@ from cirrus.streaming.runner import (
     appending,
     checkpoint_for,
     drain,
+    finish_all,
     run_live,
     run_until_caught_up,
     stop_after_batches,
@@ -42,10 +45,11 @@ def table_stream(
     pattern: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Files of a landed table in `folder` (those matching `pattern`, by default `<table>*.parquet`) as a stream."""
+    """A landed table in `folder` as a stream: the files, or folders of part files, that match
+    `pattern` (by default `<table>*.parquet`)."""
     schemas = {"api_responses": API_RESPONSES, "observation_archive": OBSERVATION_ARCHIVE, "reading_store": READING_STORE}
-    reader = spark.readStream.schema(schemas[table]).option("pathGlobFilter", pattern or f"{table}*.parquet")
-    return rate_limited(reader, max_files_per_trigger).parquet(folder)
+    reader = spark.readStream.schema(schemas[table])
+    return rate_limited(reader, max_files_per_trigger).parquet(posixpath.join(folder, pattern or f"{table}*.parquet"))
 
 
 def warehouse_stream(topic_stream: DataFrame) -> DataFrame:
@@ -64,7 +68,7 @@ def csv_stream_sink(spark: SparkSession, topic_dir: str, out_dir: str, max_files
     return read_warehouse_csv(spark, files)
 
 
-def trigger_append(spark: SparkSession, topic_dir: str, out_dir: str, interval: str = LIVE_TRIGGER, max_files_per_trigger: int = 1) -> DataFrame:
+def trigger_append(spark: SparkSession, topic_dir: str, out_dir: str, interval: str = LIVE_TRIGGER, max_files_per_trigger: int | None = None) -> DataFrame:
     """Decoded readings on a fixed processing-time trigger in append mode, run until caught up."""
     rows = warehouse_stream(folder_stream(spark, topic_dir, max_files_per_trigger=max_files_per_trigger))
     sink = posixpath.join(out_dir, "rows")
@@ -93,7 +97,7 @@ def checkpoint_resume(spark: SparkSession, topic_dir: str, out_dir: str, first_b
 
 def fanout(spark: SparkSession, topic_dir: str, out_dir: str, memory_table: str) -> DataFrame:
     """One decoded stream feeding a CSV file sink and an in-memory table, each with its own checkpoint."""
-    rows = warehouse_stream(folder_stream(spark, topic_dir, max_files_per_trigger=2))
+    rows = warehouse_stream(folder_stream(spark, topic_dir))
     files = posixpath.join(out_dir, "files")
     file_query = (
         appending(rows, "csv", files, WAREHOUSE_CSV_OPTIONS)
@@ -109,11 +113,7 @@ def fanout(spark: SparkSession, topic_dir: str, out_dir: str, memory_table: str)
         .trigger(availableNow=True)
         .start()
     )
-    for q in (file_query, memory_query):
-        q.awaitTermination()
-    failed = [q.exception() for q in (file_query, memory_query) if q.exception() is not None]
-    if failed:
-        raise failed[0]
+    finish_all([file_query, memory_query])
     cols = [f.name for f in WAREHOUSE.fields]
     from_files = read_warehouse_csv(spark, files).select(F.lit("files").alias("sink"), *cols)
     from_memory = spark.table(memory_table).select(F.lit("memory").alias("sink"), *cols)
@@ -121,7 +121,13 @@ def fanout(spark: SparkSession, topic_dir: str, out_dir: str, memory_table: str)
 
 
 def console_writer(rows: DataFrame, rows_per_batch: int = 20) -> DataStreamWriter:
-    return rows.writeStream.outputMode("append").format("console").option("numRows", str(rows_per_batch)).option("truncate", "false")
+    """Prints the first rows of each micro-batch; only these reach the driver."""
+
+    def show(batch: DataFrame, batch_id: int) -> None:
+        print(f"Batch: {batch_id}")
+        batch.show(rows_per_batch, truncate=False)
+
+    return rows.writeStream.foreachBatch(show)
 
 
 def console_feed(spark: SparkSession, topic_dir: str, out_dir: str, rows_per_batch: int = 20, interval: str = LIVE_TRIGGER) -> DataFrame:
@@ -202,6 +208,25 @@ def readings_to_serving(spark: SparkSession, readings_stream: DataFrame, table:
 # ---- producer and archive streams -----------------------------------------------------------
 
 
+def published_schema() -> T.StructType:
+    kinds = {"response_id": "bigint", "temperature": "double", "humidity": "int"}
+    columns = [f"{c} {kinds.get(c, 'string')}" for c in COMPACT_READING_COLUMNS]
+    return T.StructType.fromDDL(", ".join([*columns, "value binary", "fetch_date string", "batch_id bigint"]))
+
+
+def not_published_before(spark: SparkSession, rows: DataFrame, published: str, batch_id: int) -> DataFrame:
+    """Rows whose response no earlier micro-batch published.
+
+    Copies of a response share its fetch date, so only the batch's dates are looked up.
+    """
+    if not folder_exists(spark, published):
+        return rows
+    days = [r[0] for r in rows.select("fetch_date").distinct().collect()]
+    earlier = spark.read.schema(published_schema()).parquet(published)
+    earlier = earlier.where(F.col("fetch_date").isin(days) & (F.col("batch_id") < batch_id)).select("response_id")
+    return rows.join(earlier, "response_id", "left_anti")
+
+
 def publish_stream(
     spark: SparkSession,
     responses_stream: DataFrame,
@@ -223,6 +248,7 @@ def publish_stream(
             encode_reading(F.col("city_name"), F.col("temperature"), F.col("humidity"), F.col("creation_time")),
         ),
     )
+    fetch_date = F.substring("creation_time", 1, 10)
     published = posixpath.join(out_dir, "published")
     rejected = posixpath.join(out_dir, "rejected")
 
@@ -230,22 +256,25 @@ def publish_stream(
         rows = batch.persist()
         try:
             good = drop_landing_copies(
-                rows.where(F.col("publishable")).select(*COMPACT_READING_COLUMNS, "value"), ["response_id"]
+                rows.where(F.col("publishable")).select(*COMPACT_READING_COLUMNS, "value", fetch_date.alias("fetch_date")),
+                ["response_id"],
             )
+            good = not_published_before(spark, good, published, batch_id).persist()
             if bootstrap_servers:
                 to_kafka(good.select("value"), topic, bootstrap_servers)
             else:
                 publish_values(good.select("value"), topic_dir, topic)
             for frame, path in ((good, published), (rows.where(~F.col("publishable")).drop("value"), rejected)):
+                folders = [c for c in ("fetch_date",) if c in frame.columns] + ["batch_id"]
                 frame.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option(
                     "partitionOverwriteMode", "dynamic"
-                ).partitionBy("batch_id").parquet(path)
+                ).partitionBy(*folders).parquet(path)
+            good.unpersist()
         finally:
             rows.unpersist()
 
     drain(candidates.writeStream.foreachBatch(write), checkpoint_for(out_dir, "publish"))
-    # A response landed twice in different micro-batches was published by each; report it once.
-    return drop_landing_copies(spark.read.parquet(published).drop("batch_id"), ["response_id"])
+    return spark.read.schema(published_schema()).parquet(published).drop("batch_id", "fetch_date")
 
 
 def bounded_readings(spark: SparkSession, responses_stream: DataFrame, out_dir: str) -> DataFrame:

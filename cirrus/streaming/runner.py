@@ -11,6 +11,7 @@ import logging
 import posixpath
 import time
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -53,14 +54,33 @@ def run_for(query: StreamingQuery, seconds: float) -> None:
     _raise_if_failed(query)
 
 
-def stop_after_batches(query: StreamingQuery, batches: int, timeout_s: float = 300.0) -> int:
-    """Stop a running query once it has completed at least `batches` micro-batches."""
+def finish_all(queries: list[StreamingQuery]) -> None:
+    """Wait for every query, then raise the first failure: one that fails does not stop the others."""
+    for query in queries:
+        try:
+            query.awaitTermination()
+        except StreamingQueryException:
+            log.exception("query %s failed", query.name or query.id)
+    for query in queries:
+        _raise_if_failed(query)
+
+
+def stop_after_batches(query: StreamingQuery, batches: int, timeout_s: float = 3600.0) -> int:
+    """Stop a running query once it has completed at least `batches` micro-batches with rows.
+
+    Raises TimeoutError if it takes longer than `timeout_s`.
+    """
     deadline = time.monotonic() + timeout_s
+    seen: set[int] = set()
     done = 0
     reached = None
-    while time.monotonic() < deadline and query.isActive:
-        progress = [p for p in query.recentProgress if p.get("numInputRows", 0) > 0]
-        done = len(progress)
+    while query.isActive:
+        if time.monotonic() > deadline:
+            query.stop()
+            raise TimeoutError(f"{done} of {batches} micro-batches in {timeout_s:g} s")
+        # Spark keeps only the latest progress reports, so they are gathered as they come.
+        seen |= {p["batchId"] for p in query.recentProgress if p["numInputRows"] > 0}
+        done = len(seen)
         if done >= batches:
             reached = reached or time.monotonic()
             # Stop between micro-batches when possible (a batch cut short is redone on

@@ -60,11 +60,8 @@ def _reading(text):
             v = obj.get(k)
             if v is not None and not ok(v):
                 wrong = True
-        for k in keys:
-            v = obj.get(k)
-            if v is not None and ok(v):
-                return v
-        return None
+        first = next((obj[k] for k in keys if obj.get(k) is not None), None)
+        return first if first is not None and ok(first) else None
 
     city = pick(["CityName", "cityName"], lambda v: isinstance(v, str))
     temp = pick(["Temperature", "temperature"], _is_num)
@@ -107,11 +104,11 @@ def _quarantine_reason(value):
         vals = [obj.get(k) for k in keys if obj.get(k) is not None]
         if not vals:
             return "missing_field"
-        firsts.append(vals)
+        firsts.append(vals[0])
     checks = [lambda v: isinstance(v, str), _is_num, _is_int, lambda v: isinstance(v, str)]
-    if not all(any(ok(v) for v in vals) for vals, ok in zip(firsts, checks)):
+    if not all(ok(v) for v, ok in zip(firsts, checks)):
         return "bad_type"
-    text = next(v for v in firsts[3] if isinstance(v, str))
+    text = firsts[3]
     if not re.fullmatch(r"\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}", text):
         return "bad_time"
     try:

@@ -21,23 +21,24 @@ def root(data_dir):
     return os.path.join(data_dir, "sf0.01")
 
 
-# Parse sites per plan. All but one have a second, conditional parse that runs only for rows
-# whose text values look like the JSON text of numbers or objects; the quarantine has a third
-# that runs only for messages the typed parse flagged.
+# Parse sites per plan. Only the first runs for every row. The others are conditional: one for
+# rows whose text values look like the JSON text of numbers or objects, and one for texts that
+# the first parse flagged, to tell a value of the wrong type from text that is no object. The
+# quarantine has another for flagged messages.
 PARSE_SITES = {
-    responses.response_gate: 2,
-    responses.observation_parse: 2,
-    responses.nested_field: 2,
-    readings.reading_parse: 2,
-    readings.detail_projection: 2,
-    readings.message_quarantine: 3,
+    responses.response_gate: 3,
+    responses.observation_parse: 3,
+    responses.nested_field: 3,
+    readings.reading_parse: 3,
+    readings.detail_projection: 3,
+    readings.message_quarantine: 4,
 }
 
 
 @pytest.mark.parametrize("query", list(PARSE_SITES), ids=[q.__name__ for q in PARSE_SITES])
 def test_each_body_is_parsed_once_per_parse_site(spark, root, capsys, query):
     text = plan_text(query(spark, root), capsys)
-    assert text.count("from_json(") == PARSE_SITES[query], text
+    assert text.count("from_json(") == PARSE_SITES[query]
 
 
 def test_filters_and_pruning_reach_the_scan(spark, root, capsys):

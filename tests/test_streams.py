@@ -159,25 +159,78 @@ def test_golden_report_csv_is_byte_identical(spark):
         assert fh.read() == GOLDEN_CSV.encode()
 
 
-def test_compaction_keeps_the_table_and_replays_stay_harmless(spark):
-    table = ServingTable(spark, os.path.join(fresh("compact"), "t"))
-    schema = "city_name string, creation_time timestamp, temperature double, humidity int"
-    t1, t2 = dt.datetime(2025, 4, 1, tzinfo=dt.timezone.utc), dt.datetime(2025, 4, 2, tzinfo=dt.timezone.utc)
+READINGS = "city_name string, creation_time timestamp, temperature double, humidity int"
+T1, T2, T3 = (dt.datetime(2025, 4, day, tzinfo=dt.timezone.utc) for day in (1, 2, 3))
+
+
+def message(offset, day, temperature):
+    text = f'{{"CityName": "Hue", "Temperature": {temperature}, "Humidity": 70, "CreationTime": "2025-04-0{day} 00:00:00"}}'
+    return ("weather", 0, offset, None, bytearray(text.encode()), T3, 0)
+
+
+def test_serving_job_keeps_stored_rows_and_replays_change_nothing(spark):
+    from cirrus.plans.jobs import serving_job
+    from cirrus.schemas import TOPIC_ENVELOPE
+    from cirrus.sinks.topic import append_envelopes
+
     # Made-up readings for the test.
-    first = spark.createDataFrame([("Hue", t1, 20.5, 70), ("Hue", t2, 1.0, 1)], schema)
-    second = spark.createDataFrame([("Hue", t1, 21.0, 71)], schema)
-    table.write_batch(first, 0)
-    table.write_batch(second, 1)
-    before = sorted(tuple(r) for r in table.read().collect())
-    table.compact()
-    assert sorted(tuple(r) for r in table.read().collect()) == before
-    table.write_batch(first, 0)  # a replay of a batch the snapshot covers
-    assert sorted(tuple(r) for r in table.read().collect()) == before
-    table.write_batch(spark.createDataFrame([("Hue", t2, None, None)], schema), 2)
-    after = sorted(tuple(r) for r in table.read().collect())
-    assert [r[2:] for r in after] == [(21.0, 71), (None, None)]
-    table.compact()
-    assert sorted(tuple(r) for r in table.read().collect()) == after
+    topic, table = fresh("serving-topic"), f"spark_streams.weather_{os.path.basename(fresh('x')).replace('-', '_')}"
+    stored = spark.createDataFrame([("Hue", T1, 1.0, 1), ("Hue", T3, 3.0, 3)], READINGS)
+    append_envelopes(spark.createDataFrame([message(0, 1, 20.5)], TOPIC_ENVELOPE), topic)
+
+    def run(checkpoint, existing=None):
+        rows = serving_job(spark, topic, "weather", checkpoint, table=table, existing=existing)
+        return sorted((r.creation_time.day, r.temperature) for r in rows.collect())
+
+    checkpoint = fresh("serving-twice")
+    assert run(checkpoint, stored) == [(1, 20.5), (3, 3.0)]
+    for offset in range(1, 4):
+        append_envelopes(spark.createDataFrame([message(offset, 2, float(offset))], TOPIC_ENVELOPE), topic)
+        assert run(checkpoint) == [(1, 20.5), (2, float(offset)), (3, 3.0)]
+    assert run(checkpoint, stored) == run(fresh("serving-replay")) == [(1, 20.5), (2, 3.0), (3, 3.0)]
+
+
+def test_response_landed_in_two_batches_is_published_once(spark, data_dir):
+    responses = read_table(spark, os.path.join(data_dir, "sf0.001"), "api_responses")
+    folder, topic, out = fresh("landed"), fresh("topic"), fresh("publish")
+    for part in ("a", "b"):
+        responses.write.parquet(os.path.join(folder, f"api_responses_{part}.parquet"))
+        stream = streams.table_stream(spark, folder, "api_responses")
+        rows = streams.publish_stream(spark, stream, topic, "weather", out)
+    sent = spark.read.parquet(topic)
+    assert rows.count() == rows.select("response_id").distinct().count() == sent.count() > 0
+    streams.publish_stream(spark, streams.table_stream(spark, folder, "api_responses"), topic, "weather", fresh("again"))
+    sent = spark.read.parquet(topic)
+    assert sent.count() == 2 * rows.count() == sent.select("topic_offset").distinct().count()
+
+
+def test_one_failing_sink_does_not_stop_the_other(spark):
+    from pyspark.errors import StreamingQueryException
+
+    from cirrus.streaming.runner import finish_all
+
+    folder, out = os.path.join(fresh("in"), "rows"), fresh("out")
+    spark.range(5).write.parquet(folder)
+    stream = spark.readStream.schema("id long").parquet(folder)
+
+    def fail(batch, batch_id):
+        raise ValueError("made up for the test")
+
+    bad = stream.writeStream.foreachBatch(fail).option("checkpointLocation", f"{out}/a").trigger(availableNow=True).start()
+    good = stream.writeStream.format("parquet").option("path", f"{out}/rows").option("checkpointLocation", f"{out}/b").trigger(availableNow=True).start()
+    with pytest.raises(StreamingQueryException):
+        finish_all([bad, good])
+    assert spark.read.parquet(f"{out}/rows").count() == 5
+
+
+def test_csv_keeps_empty_text_nulls_and_line_ends(spark):
+    from cirrus.schemas import WAREHOUSE
+    from cirrus.sinks.csv import WAREHOUSE_CSV_OPTIONS, read_warehouse_csv
+
+    texts = ["a\r\nb", "", None, ' "q", ', "c\nd", "\\"]
+    path = os.path.join(fresh("csv-text"), "rows")
+    spark.createDataFrame([(x, None, None, None, None) for x in texts], WAREHOUSE).coalesce(1).write.options(**WAREHOUSE_CSV_OPTIONS).csv(path)
+    assert [r.city_name for r in read_warehouse_csv(spark, path).collect()] == texts
 
 
 def test_report_stream_restart_adds_only_new_rows(spark, data_dir):
