@@ -137,15 +137,25 @@ def tree_of(node: Node) -> list:
     return [node.label, 1, node.text, children]
 
 
-def aligned(a: list[list], b: list[list]) -> tuple[int, list[tuple[int, int]]]:
-    """Simple tree matching of two lists of siblings: matched nodes, and the pairs of siblings."""
-    if [x[0] for x in a] == [x[0] for x in b]:
-        return len(a) + sum(aligned(x[3], y[3])[0] for x, y in zip(a, b, strict=True)), [(i, i) for i in range(len(a))]
-    gain = [[1 + aligned(x[3], y[3])[0] if x[0] == y[0] else 0 for y in b] for x in a]
+def _best(a: list[list], b: list[list]) -> list[list[int]]:
+    """Most nodes matched between the first i of `a` and the first j of `b`, for all i and j."""
     best = [[0] * (len(b) + 1) for _ in range(len(a) + 1)]
-    for i in range(len(a)):
-        for j in range(len(b)):
-            best[i + 1][j + 1] = max(best[i][j + 1], best[i + 1][j], best[i][j] + gain[i][j])
+    for i, x in enumerate(a):
+        for j, y in enumerate(b):
+            best[i + 1][j + 1] = max(best[i][j + 1], best[i + 1][j], best[i][j] + matched(x, y))
+    return best
+
+
+def matched(a: list, b: list) -> int:
+    """Simple tree matching: most pairs of nodes that keep labels, order and parents."""
+    return 1 + _best(a[3], b[3])[-1][-1] if a[0] == b[0] else 0
+
+
+def aligned(a: list[list], b: list[list]) -> list[tuple[int, int]]:
+    """The pairs of siblings that simple tree matching gives; equal rows of labels match in turn."""
+    if [x[0] for x in a] == [x[0] for x in b]:
+        return [(i, i) for i in range(len(a))]
+    best = _best(a, b)
     pairs, i, j = [], len(a), len(b)
     while i and j:
         if best[i][j] == best[i - 1][j]:
@@ -155,12 +165,12 @@ def aligned(a: list[list], b: list[list]) -> tuple[int, list[tuple[int, int]]]:
         else:
             i, j = i - 1, j - 1
             pairs.append((i, j))
-    return best[-1][-1], pairs[::-1]
+    return pairs[::-1]
 
 
 def merged(a: list, b: list, repeat: bool = False) -> list:
     """One template of two; a text that differs varies. `repeat`: both are on the same page."""
-    pairs = aligned(a[3], b[3])[1]
+    pairs = aligned(a[3], b[3])
     children, i, j = [], 0, 0
     for x, y in [*pairs, (len(a[3]), len(b[3]))]:
         children += a[3][i:x] + b[3][j:y]
@@ -182,7 +192,7 @@ def main_text(html: str, template: list | None) -> str:
                 groups[-1].append(node)
             else:
                 groups.append([node])
-        for i, j in aligned([[g[0].label, 1, 0, []] for g in groups], [[k[0], 1, 0, []] for k in known])[1]:
+        for i, j in aligned([[g[0].label, 1, 0, []] for g in groups], [[k[0], 1, 0, []] for k in known]):
             for node in groups[i]:
                 if known[j][1] >= ENOUGH and known[j][2] == node.text and not node.main:
                     constant.add(id(node))
