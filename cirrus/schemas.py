@@ -75,6 +75,11 @@ OBSERVATION_ARCHIVE = T.StructType(
     list(struct(("obs_id", L), ("location_id", L), ("received_at", TS)).fields) + list(OBSERVATION.fields)
 )
 
+# Measurements of earlier years, loaded from the provider's monthly exports.
+OBSERVATION_HISTORY = struct(
+    ("obs_id", L), ("location_id", L), ("received_at", TS), ("id", L), ("name", S), ("dt", L), ("timezone", I), ("temp", D), ("humidity", I),
+)
+
 # Spark's Kafka source schema, with the column names used by the landed topic table.
 TOPIC_ENVELOPE = struct(
     ("topic", S), ("topic_partition", I), ("topic_offset", L), ("msg_key", BIN), ("msg_value", BIN),
@@ -98,6 +103,7 @@ TABLE_SCHEMAS = {
     "poll_runs": POLL_RUNS,
     "api_responses": API_RESPONSES,
     "observation_archive": OBSERVATION_ARCHIVE,
+    "observation_history": OBSERVATION_HISTORY,
     "topic_messages": TOPIC_ENVELOPE,
     "reading_store": READING_STORE,
 }

@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ["locations", "poll_runs", "api_responses", "observation_archive", "topic_messages", "reading_store"]
+TABLES = ["locations", "poll_runs", "api_responses", "observation_archive", "observation_history", "topic_messages", "reading_store"]
 
 
 def duckdb_rows(root: str, sql: str) -> tuple[list[str], list[tuple]]:
