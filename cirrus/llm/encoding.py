@@ -7,6 +7,8 @@ import re
 from collections.abc import Callable, Sequence
 from typing import TypeVar
 
+import regex
+
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 """Characters with Unicode's White_Space property, as a character class."""
 
@@ -32,16 +34,58 @@ def pre_tokens(text: str) -> list[str]:
     return text.replace(" ", "\0 ").split("\0")
 
 
+class _WordIds(dict):
+    """Ids of words that need no normalising, from the tokenizer's model alone."""
+
+    def __init__(self, model):
+        super().__init__()
+        self.model = model
+
+    def __missing__(self, word: str) -> list[int]:
+        if len(self) >= KEPT:
+            self.clear()
+        self[word] = ids = [x.id for x in self.model.tokenize(word)]
+        return ids
+
+
+def ascii_words(definition: str) -> Callable[[str], list[str]] | None:
+    """How the tokenizer cuts printable ASCII text into words, or None if it isn't one that
+    lower-cases text and keeps only what its split pattern matches.
+
+    Its Unicode normalising changes nothing else in such text and takes most of the time.
+    """
+    rules = json.loads(definition)
+    normalizers = [x["type"] for x in (rules["normalizer"] or {}).get("normalizers", [])]
+    steps = (rules["pre_tokenizer"] or {}).get("pretokenizers", [])
+    if normalizers != ["NFC", "Replace", "Lowercase"] or [x["type"] for x in steps] != ["Split", "ByteLevel"]:
+        return None
+    split, to_bytes = steps
+    if split["behavior"] != "Removed" or not split["invert"] or to_bytes["use_regex"] or to_bytes["add_prefix_space"]:
+        return None
+    if rules["normalizer"]["normalizers"][1] != {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}:
+        return None
+    found = regex.compile(split["pattern"]["Regex"]).findall
+    return lambda text: found(text.lower())
+
+
 class PreTokenCache(dict):
     """Maps a pre-token to a value made from its token ids, encoding it at first sight."""
 
-    def __init__(self, tokenizer, value: Callable[[Sequence[int]], Value]):
+    def __init__(self, definition: str, value: Callable[[Sequence[int]], Value]):
         super().__init__()
-        self.encode = lambda text: tokenizer.encode(text, add_special_tokens=False).ids
+        self.tokenizer = load_tokenizer(definition)
+        self.words = ascii_words(definition)
+        self.ids = _WordIds(self.tokenizer.model)
         self.value = value
 
+    def encode(self, text: str) -> list[int]:
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
+
     def __missing__(self, text: str) -> Value:
-        found = self.value(self.encode(text))
+        if self.words and text.isascii() and text.replace("\n", " ").isprintable():
+            found = self.value([i for word in self.words(text) for i in self.ids[word]])
+        else:
+            found = self.value(self.encode(text))
         if len(text) <= LONGEST_KEPT:
             if len(self) >= KEPT:
                 self.clear()

@@ -54,7 +54,7 @@ def with_token_counts(
 
     def start():
         definition, lengths = shared.value
-        misses = PreTokenCache(load_tokenizer(definition), len)
+        misses = PreTokenCache(definition, len)
 
         def count(text: str) -> int:
             if whole_text_needed(text, special):

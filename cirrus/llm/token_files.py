@@ -27,9 +27,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cirrus.llm.encoding import PreTokenCache, load_tokenizer, pre_tokens, special_texts, whole_text_needed
+from cirrus.llm.encoding import PreTokenCache, pre_tokens, special_texts, whole_text_needed
 
 MAGIC, VERSION = b"PFOR", 1
+FILE_NAME = "ids-%06d.pfor"
 BLOCK = 1024
 FITTING = 95
 """Percentile of the differences that the packed width of a block must hold."""
@@ -139,9 +140,9 @@ def write_token_files(
     shared = docs.sparkSession.sparkContext.broadcast(definition)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = PreTokenCache(load_tokenizer(shared.value), lambda ids: np.array(ids, "<u4").tobytes())
+        known = PreTokenCache(shared.value, lambda ids: np.array(ids, "<u4").tobytes())
         end = np.uint32(end_id).tobytes()
-        name = f"ids-{TaskContext.get().partitionId():06d}.pfor"
+        name = FILE_NAME % TaskContext.get().partitionId()
         out = TokenFileWriter()
         for batch in batches:
             first = len(out.ends)
@@ -195,8 +196,12 @@ def read_token_files(spark: SparkSession, folder: str, index: DataFrame) -> Data
                     ["file", "position", "n_tokens", "ids_crc32"],
                 )
 
-    files = index.select("file").distinct().repartition("file")
-    return files.mapInArrow(read, "file string, position long, n_tokens long, ids_crc32 long")
+    # One task a file. The table of file names has a row for each writing task, so it is small.
+    files = index.select("file").distinct()
+    last = files.agg(F.max("file")).first()[0]
+    count = int(last[4:-5]) + 1 if last else 1
+    each = spark.range(0, count, 1, count).select(F.format_string(FILE_NAME, "id").alias("file"))
+    return each.join(F.broadcast(files), "file", "left_semi").mapInArrow(read, "file string, position long, n_tokens long, ids_crc32 long")
 
 
 def encode_corpus(docs: DataFrame, tokenizer_file: str, folder: str, end_id: int = 1) -> DataFrame:
