@@ -1,9 +1,10 @@
 """Mixing sources to target weights by a low-discrepancy schedule.
 
-The documents of each source are shuffled and laid end to end, and that line is cut into
-blocks of equally many words. Golden-ratio points, mapped through the sources' cumulative
-shares, deal the slots of the mix to the sources; the slots of a source, ranked, take its
-blocks in turn. Every stretch of the mix thus holds the sources near their shares.
+The documents of each source are shuffled and laid end to end. Golden-ratio points deal the
+slots of the mix to the sources, as many to each. A slot holds the same fraction of its source's
+target, however small the source is: the slots of a source take that many words in turn from
+its line, and begin again at its end. Every stretch of the mix thus holds the sources near their
+shares.
 """
 
 from __future__ import annotations
@@ -15,15 +16,14 @@ from cirrus.llm.common import landed
 
 WORD = r"[^\x20\x09-\x0D]+"
 SLOTS = 65_536
-"""Slots of the mix, at least; a source's share is met to within a few of them."""
+"""Slots of the mix, at least."""
 
-LARGEST_BLOCK = 1_000_000
-"""Words of a block, at most; a larger corpus has more slots."""
+SOURCE_SLOTS = 1_024
+"""Slots for each source, at least; it gets a few more or fewer, and so a few thousandths of its target."""
 
 CHUNK = 10_000
 """Rows that one task puts in order together."""
 
-CELLS = 4_096
 GOLDEN = 0.6180339887498949
 
 
@@ -78,42 +78,25 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...], epochs: float,
     return table.select("source", "source_no", "documents", "source_size", target.alias("target"))
 
 
-def _schedule(targets: DataFrame, block: int, slots: int, most: int) -> DataFrame:
-    """How often the mix takes each block of each source.
+def _schedule(targets: DataFrame, most: int) -> DataFrame:
+    """`targets` with how the mix takes the line of each source.
 
-    Returns `source_no`, `block`, `times` and `before`, the sum of `times` over earlier blocks.
+    Adds `rounds`, how often it takes the whole line, and `rest`, how many words from the start
+    of the line it takes once more.
     """
-    up_to = F.sum("target").over(Window.orderBy("source_no"))
-    whole = F.sum("target").over(Window.partitionBy())
-    shares = targets.where("target > 0").select(
-        "source_no",
-        F.ceil(F.col("source_size") / block).alias("blocks"),
-        ((up_to - F.col("target")) / whole).alias("low"),
-        (up_to / whole).alias("high"),
-    )
-    cells = shares.withColumn(
-        "cell", F.explode(F.sequence(F.floor(F.col("low") * CELLS), F.least(F.floor(F.col("high") * CELLS), F.lit(CELLS - 1))))
-    )
-    points = targets.sparkSession.range(slots).select("id", ((F.col("id") + 0.5) * GOLDEN % 1).alias("point"))
-    dealt = (
-        points.withColumn("cell", F.floor(F.col("point") * CELLS))
-        .join(cells, "cell")
-        .where("point >= low and point < high")
-        .select("source_no", "blocks", "id", F.floor(F.col("id") / CHUNK).alias("chunk"))
-    )
-    taken = (
-        _running(dealt, ["id"], F.lit(1))
-        .select("source_no", (F.col("before") % F.col("blocks")).alias("block"), F.floor(F.col("before") / F.col("blocks")).alias("round"))
-        .where(F.col("round") < most)
-        .groupBy("source_no", "block")
-        .agg(F.count("*").alias("times"))
-    )
-    chunks = shares.select("source_no", "blocks", F.explode(F.expr(f"sequence(0, (blocks - 1) div {CHUNK})")).alias("chunk"))
-    every = chunks.select(
-        "source_no", "chunk", F.explode(F.expr(f"sequence(chunk * {CHUNK}, least(blocks, (chunk + 1) * {CHUNK}) - 1)")).alias("block")
+    sources = targets.count()
+    each = max(SOURCE_SLOTS, -(-SLOTS // max(1, sources)))
+    points = targets.sparkSession.range(sources * each).select(((F.col("id") + 0.5) * GOLDEN % 1).alias("point"))
+    dealt = points.groupBy((F.floor(F.col("point") * sources) + 1).alias("source_no")).agg(F.count("*").alias("slots"))
+    words = F.least(F.round(F.col("target") * F.col("slots") / each), most * F.col("source_size")).cast("long")
+    size = F.greatest("source_size", F.lit(1))
+    return (
+        targets.join(dealt, "source_no")
+        .withColumn("words", words)
+        .withColumn("rounds", F.floor(F.col("words") / size))
+        .withColumn("rest", F.col("words") - F.col("rounds") * F.col("source_size"))
+        .drop("words")
     )
-    times = every.join(taken, ["source_no", "block"], "left").withColumn("times", F.coalesce("times", F.lit(0)))
-    return _running(times, ["block"], F.col("times")).select("source_no", "block", "times", "before")
 
 
 def mixed(
@@ -129,8 +112,8 @@ def mixed(
 
     Returns one row per input row: `doc_id`, `size` (words; 0 for null), `source_size`,
     `target` (words to take of its source), `taken` (words taken, repeats counted; at most
-    `most` times the size) and `copies` (how often the block with its first word is taken; for
-    a document without words, 1). A null source is a source of its own. Equal inputs give
+    `most` times the size) and `copies` (how often its first word is taken; for a document
+    without words, 1). A null source is a source of its own. Equal inputs give
     equal results. Other columns of `docs` are not read.
     """
     sizes = landed(
@@ -142,40 +125,27 @@ def mixed(
         "sizes",
     )
     targets = landed(source_targets(sizes, weights, epochs, most), "targets")
-    whole = targets.agg(F.sum("target")).first()[0] or 0
-    block = min(LARGEST_BLOCK, max(1, int(whole // SLOTS)))
-    slots = max(1, round(whole / block))
-    blocks = landed(_schedule(targets, block, slots, most), "blocks")
+    schedule = landed(_schedule(targets, most), "schedule")
 
     order = F.xxhash64("doc_id", "size")
-    placed = sizes.join(targets, sizes["source"].eqNullSafe(targets["source"])).select(
+    placed = sizes.join(schedule, sizes["source"].eqNullSafe(schedule["source"])).select(
         "doc_id",
         "size",
         "source_no",
         "source_size",
         "target",
+        "rounds",
+        "rest",
         order.alias("order"),
         F.pmod(order, F.ceil(F.col("documents") / CHUNK)).alias("chunk"),
     )
-    lines = _running(placed, ["order", "doc_id", "size"], F.col("size")).select(
-        "*",
-        F.expr(f"least(before, greatest(source_size - 1, 0)) div {block}").alias("first"),
-        F.expr(f"greatest(before + size - 1, 0) div {block}").alias("last"),
-    )
-    first = blocks.toDF("source_no", "first", "first_times", "first_before")
-    last = blocks.toDF("source_no", "last", "last_times", "last_before")
-    to_start = F.col("first_before") * block + (F.col("before") - F.col("first") * block) * F.col("first_times")
-    to_end = F.col("last_before") * block + (F.col("before") + F.col("size") - F.col("last") * block) * F.col("last_times")
+    once_more = F.least(F.greatest(F.col("rest") - F.col("before"), F.lit(0)), F.col("size"))
     has_words = F.col("size") > 0
-    return (
-        lines.join(first, ["source_no", "first"], "left")
-        .join(last, ["source_no", "last"], "left")
-        .select(
-            "doc_id",
-            "size",
-            "source_size",
-            "target",
-            F.when(has_words, to_end - to_start).otherwise(0).cast("long").alias("taken"),
-            F.when(has_words, F.col("first_times")).otherwise(1).cast("int").alias("copies"),
-        )
+    return _running(placed, ["order", "doc_id", "size"], F.col("size")).select(
+        "doc_id",
+        "size",
+        "source_size",
+        "target",
+        (F.col("rounds") * F.col("size") + once_more).alias("taken"),
+        F.when(has_words, F.col("rounds") + (once_more > 0).cast("int")).otherwise(1).cast("int").alias("copies"),
     )

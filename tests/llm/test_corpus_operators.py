@@ -286,3 +286,12 @@ def test_mixing(spark, docs):
         assert own["taken"].sum() == pytest.approx(target, rel=0.02)
     assert (got["taken"] <= 2 * got["size"]).all()
     assert mixed(docs).count() == docs.count() and mixed(docs.limit(0)).count() == 0
+
+
+def test_mixing_reaches_tiny_sources(spark):
+    rows = [(i, " ".join(["w"] * 5_000), "large") for i in range(400)] + [(1_000 + i, "a few words", f"tiny {i}") for i in range(3_000)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    got = mixed(table).join(table.select("doc_id", "source"), "doc_id").groupBy("source")
+    sums = got.agg(F.first("target").alias("target"), F.sum("taken").alias("taken"), F.sum("copies").alias("copies")).toPandas()
+    assert len(sums) == 3_001 and (sums["copies"] > 0).all()
+    assert ((sums["taken"] - sums["target"]).abs() <= 0.01 * sums["target"]).all()
