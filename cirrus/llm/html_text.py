@@ -3,7 +3,8 @@
 The block elements of a page form a tree. The trees of a host's pages are aligned by simple
 tree matching into one template, whose nodes remember whether their text was the same on every
 page. Text of constant nodes belongs to the template; text in varying slots is content, unless
-its element is marked as a menu, an advert, a form or the like.
+its element is marked as a menu, an advert, a form or the like. Within an article, where
+ids and words of class names tell its subjects, only whole class names mark an element.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ BLOCKS = frozenset(
     "figure footer form h1 h2 h3 h4 h5 h6 head header hr html iframe legend li main menu nav noscript object ol option p "
     "pre script search section select style summary svg table tbody td template textarea tfoot th thead title tr ul video".split()
 )
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 LEFT_OUT = frozenset(
     "aside button dialog footer form head iframe menu nav noscript object script search select style svg template textarea title video".split()
@@ -35,6 +37,16 @@ MARKS = frozenset(
     "footer masthead menu modal nav navbar navigation newsletter notice popup promo related share sharing sidebar social "
     "sponsor sponsored subscribe toolbar widget".split()
 )
+"""Words of class names and ids that mark page furniture outside articles."""
+
+ARTICLE_MARKS = frozenset(
+    "ad-container addtoany_share_save_container adsbygoogle advertisement article-share author-bio-social breadcrumbs comment-form comment-list "
+    "comments comments-area comments-section newsletter-form newsletter-signup post-share related-articles related-posts share-bar "
+    "share-buttons share-links sharedaddy social-buttons social-icons social-links social-share sponsored-content "
+    "subscribe-form".split()
+)
+"""Whole class names that mark page furniture within articles."""
+
 ROLES = frozenset("alert banner complementary contentinfo dialog form menu menubar navigation search".split())
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}, "body": {"head", "title"}}
 """Open elements that a start tag ends."""
@@ -52,16 +64,25 @@ class Node:
     __slots__ = ("children", "depth", "label", "left_out", "main", "tag", "text")
 
     def __init__(self, tag: str, attrs: dict[str, str | None], above: Node | None):
-        names = set(re.split(r"[^a-z]+", f"{attrs.get('class') or ''} {attrs.get('id') or ''}".lower()))
         self.tag, self.children, self.text = tag, [], 0
         self.label = f"{tag} {attrs.get('class') or ''}".strip()
         self.depth = above.depth + 1 if above else 0
         self.main = tag in ("article", "main") or bool(above and above.main)
+        classes = (attrs.get("class") or "").lower().split()
+        if self.main:
+            marked = not ARTICLE_MARKS.isdisjoint(classes)
+        else:
+            # A class such as has-sidebar tells what is inside, which may be the whole page.
+            words = {w for c in classes if not c.startswith(("has-", "no-", "with-")) for w in re.split(r"[^a-z]+", c)}
+            # Ids of headings and sections are often made from their titles.
+            name = (attrs.get("id") or "").lower()
+            words |= set() if tag in HEADINGS else {name} if tag == "section" else set(re.split(r"[^a-z]+", name))
+            marked = not MARKS.isdisjoint(words)
         self.left_out = bool(
             (above and above.left_out)
             or tag in LEFT_OUT
             or (tag == "header" and not self.main)
-            or (tag not in ("html", "body", "article", "main") and (names & MARKS or attrs.get("role") in ROLES))
+            or (tag not in ("html", "body", "article", "main") and (marked or attrs.get("role") in ROLES))
             or "hidden" in attrs
         )
 
@@ -90,7 +111,7 @@ class Page(HTMLParser):
         if tag not in BLOCKS:
             if tag == "br":
                 self.waiting.append(" ")
-            elif tag not in VOID and (marks := dict(attrs)) and Node(tag, marks, None).left_out:
+            elif tag not in VOID and (marks := dict(attrs)) and Node(tag, marks, self.open[-1]).left_out and not self.open[-1].left_out:
                 self._push(tag, marks)
             return
         self._end_block()

@@ -252,6 +252,16 @@ def test_page_texts(spark):
     }
 
 
+def test_names_within_articles_are_no_marks():
+    html = (
+        '<div class="layout has-sidebar"><div class="site-footer">f</div><div id="main-nav">n</div><article>'
+        '<h2 id="related-work">Related work</h2><section id="social-history"><p>Life</section><h2 id="cookies">Cookies</h2>'
+        '<p class="notice">Bake <span class="ad-hoc">them</span></p><div class="comments wide">First!</div>'
+        '<div class="share-buttons">Post</div></article><h2 id="notice">After</h2></div>'
+    )
+    assert html_text.main_text(html, None).split("\n") == ["Related work", "Life", "Cookies", "Bake them", "After"]
+
+
 def test_licenses(spark, docs):
     rows = [(1, "Text.\nReleased under the MIT license!\nmore"), (2, "Licensed under the\nApache License, version 2.0"), (3, "MIT")]
     got = {r.doc_id: r for r in with_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
