@@ -1,8 +1,8 @@
 """Main text of web pages by wrapper induction.
 
 The block elements of a page form a tree. The trees of a host's pages are aligned by simple
-tree matching into one template, whose nodes remember whether their text was the same on every
-page. Text of constant nodes belongs to the template; text in varying slots is content, unless
+tree matching into one template, whose nodes remember the texts that every page has there. Those
+texts belong to the template; other text is content, unless
 its element is marked as a menu, an advert, a form or the like. Within an article, where
 ids and words of class names tell its subjects, only whole class names mark an element.
 """
@@ -40,7 +40,7 @@ MARKS = frozenset(
 """Words of class names and ids that mark page furniture outside articles."""
 
 ARTICLE_MARKS = frozenset(
-    "ad-container addtoany_share_save_container adsbygoogle advertisement article-share author-bio-social breadcrumbs comment-form comment-list "
+    "ad-container addtoany_share_save_container adsbygoogle advertisement article-share breadcrumbs comment-form comment-list "
     "comments comments-area comments-section newsletter-form newsletter-signup post-share related-articles related-posts share-bar "
     "share-buttons share-links sharedaddy social-buttons social-icons social-links social-share sponsored-content "
     "subscribe-form".split()
@@ -99,6 +99,7 @@ class Page(HTMLParser):
         self.feed(html)
         self.close()
         self._end_block()
+        self.root.text = crc32("\n".join(text for _, text in self.blocks).encode("utf-8", "replace")) or 1
 
     def _end_block(self) -> None:
         text = " ".join("".join(self.waiting).split())
@@ -143,11 +144,12 @@ class Page(HTMLParser):
         self.waiting.append(data)
 
 
-VARIES = -1
-
-
 def tree_of(node: Node) -> list:
-    """The node as [label, pages, text, children]; neighbours of one label become one child."""
+    """The node as [label, pages, texts, children]; neighbours of one label become one child.
+
+    `texts` are checksums of the texts that all pages have at the node; the root's is that of the
+    whole page.
+    """
     children: list[list] = []
     for child in node.children:
         own = tree_of(child)
@@ -155,7 +157,7 @@ def tree_of(node: Node) -> list:
             children[-1] = merged(children[-1], own, repeat=True)
         else:
             children.append(own)
-    return [node.label, 1, node.text, children]
+    return [node.label, 1, {node.text} if node.text else set(), children]
 
 
 def _best(a: list[list], b: list[list]) -> list[list[int]]:
@@ -190,7 +192,7 @@ def aligned(a: list[list], b: list[list]) -> list[tuple[int, int]]:
 
 
 def merged(a: list, b: list, repeat: bool = False) -> list:
-    """One template of two; a text that differs varies. `repeat`: both are on the same page."""
+    """One template of two, with the texts of both. `repeat`: they are on one page, which has the texts of either."""
     pairs = aligned(a[3], b[3])
     children, i, j = [], 0, 0
     for x, y in [*pairs, (len(a[3]), len(b[3]))]:
@@ -198,7 +200,10 @@ def merged(a: list, b: list, repeat: bool = False) -> list:
         if x < len(a[3]) and y < len(b[3]):
             children.append(merged(a[3][x], b[3][y], repeat))
         i, j = x + 1, y + 1
-    return [a[0], a[1] if repeat else a[1] + b[1], a[2] if a[2] == b[2] else VARIES, children]
+    if repeat:
+        a[2].update(b[2])
+        return [a[0], a[1], a[2], children]
+    return [a[0], a[1] + b[1], set(a[2]).intersection(b[2]), children]
 
 
 def main_text(html: str, template: list | None) -> str:
@@ -214,12 +219,15 @@ def main_text(html: str, template: list | None) -> str:
             else:
                 groups.append([node])
         for i, j in aligned([[g[0].label, 1, 0, []] for g in groups], [[k[0], 1, 0, []] for k in known]):
+            texts = set(known[j][2]) if known[j][1] >= ENOUGH else set()
+            if groups[i][0].tag == "p" and any(node.text and node.text not in texts for node in groups[i]):
+                texts = set()  # a paragraph beside one that differs is prose, even if it recurs
             for node in groups[i]:
-                if known[j][1] >= ENOUGH and known[j][2] == node.text and not node.main:
+                if node.text in texts and not node.main:
                     constant.add(id(node))
                 compare(node.children, known[j][3])
 
-    if template:
+    if template and not template[2]:  # pages that are all the same do not tell template from content
         compare(page.root.children, template[3])
     return "\n".join(text for node, text in page.blocks if not node.left_out and id(node) not in constant)
 
@@ -230,7 +238,7 @@ def _templates(pages: DataFrame) -> DataFrame:
 
     def rows(known: dict[str, list]) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays(
-            [pa.array(list(known), pa.string()), pa.array([json.dumps(x) for x in known.values()], pa.string())], ["host", "template"]
+            [pa.array(list(known), pa.string()), pa.array([json.dumps(x, default=sorted) for x in known.values()], pa.string())], ["host", "template"]
         )
 
     def own(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -265,7 +273,8 @@ def page_texts(pages: DataFrame) -> DataFrame:
     Returns `page_id`, `url`, `text` (blocks joined by line ends, white space within a block
     made one space, character references decoded; empty if there is none) and `n_chars`. A null
     page is empty. Pages without a host, and hosts with fewer than ENOUGH pages, have no template:
-    all their unmarked text is content. Text within an article is content even if it recurs.
+    all their unmarked text is content. Text within an article is content even if it recurs, and so
+    is a paragraph in a row with others that differ from page to page.
     """
     host = F.lower(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1))
     hosted = pages.select("page_id", "url", "html", F.when(host != "", host).alias("host"))

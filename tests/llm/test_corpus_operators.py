@@ -262,6 +262,17 @@ def test_names_within_articles_are_no_marks():
     assert html_text.main_text(html, None).split("\n") == ["Related work", "Life", "Cookies", "Bake them", "After"]
 
 
+def test_repeated_siblings_of_all_pages_are_template(spark):
+    def page(i):
+        menu = "<div><p>Home</p><p>About</p></div>"
+        return f"<body>{menu}<div><h1>T{i}</h1><p>one {i}</p><p>two {i}</p></div><ul><li>Terms<li>Press</ul><h3>end {i}</h3><h3>Imprint</h3>"
+
+    rows = [(i, f"http://a.example/{i}", page(i)) for i in range(6)] + [(10 + i, f"http://b.example/{i}", page(0)) for i in range(4)]
+    got = {r.page_id: r.text for r in html_text.page_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert all(got[i] == f"T{i}\none {i}\ntwo {i}\nend {i}" for i in range(6))
+    assert all("one 0\ntwo 0" in got[10 + i] for i in range(4))
+
+
 def test_licenses(spark, docs):
     rows = [(1, "Text.\nReleased under the MIT license!\nmore"), (2, "Licensed under the\nApache License, version 2.0"), (3, "MIT")]
     got = {r.doc_id: r for r in with_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
