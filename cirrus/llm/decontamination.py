@@ -22,6 +22,9 @@ WINDOW = 10
 BLOCK_CHARS = 20_000_000
 """Characters of benchmark text that are searched at once; a larger benchmark takes more passes."""
 
+PAIRS = 2_000_000
+"""Pairs of a place and an item position that are extended at once, about."""
+
 _LETTERS = bytes(
     x + 32 if 65 <= x <= 90 else x if 48 <= x <= 57 or 97 <= x <= 122 or x >= 128 else 32 for x in range(256)
 )
@@ -68,11 +71,11 @@ class Benchmark:
             text += [*words, 0]
         self.text = np.array([*text, 0], np.int64)
         table = np.array(rows, np.int64).reshape(-1, WINDOW)
-        self.windows, first, of = np.unique(table, axis=0, return_index=True, return_inverse=True)
+        self.windows, of = np.unique(table, axis=0, return_inverse=True)
         self.lengths = (self.windows > 0).sum(axis=1)
-        self.starts = np.array(starts, np.int64)[first]
         order = np.argsort(of.ravel(), kind="stable")
         self.owners = np.array(owners, np.int64)[order]
+        self.starts = np.array(starts, np.int64)[order]
         self.owned = np.concatenate([[0], np.cumsum(np.bincount(of.ravel(), minlength=len(self.windows)))]).astype(np.int64)
 
     def _bound(self, text: np.ndarray, suffixes: np.ndarray, after: bool) -> np.ndarray:
@@ -93,17 +96,34 @@ class Benchmark:
             high[open_[~less]] = middle[~less]
         return low
 
+    def _extended(self, text: np.ndarray, place: np.ndarray, window: np.ndarray) -> np.ndarray:
+        """The matches that begin at the places, with every item position that has the window:
+        rows of place, item and length."""
+        count = self.owned[window + 1] - self.owned[window]
+        at = np.repeat(place, count)
+        length = np.repeat(self.lengths[window], count)
+        owner = np.arange(count.sum()) + np.repeat(self.owned[window] - np.cumsum(count) + count, count)
+        own = self.starts[owner]
+        begins = (at == 0) | (own == 0) | (text[at - 1] != self.text[own - 1]) | (text[at - 1] == 0)
+        at, length, owner, own = at[begins], length[begins], owner[begins], own[begins]
+        grows = np.arange(len(at))
+        while grows.size:
+            a = text[np.minimum(at[grows] + length[grows], len(text) - 1)]
+            grows = grows[(a != 0) & (a == self.text[own[grows] + length[grows]])]
+            length[grows] += 1
+        return np.stack([at, self.owners[owner], length], axis=1)
+
     def search(self, text: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """All places of all windows in coded words: position, window, and length of the match
-        with the item that has the window first, 0 where an earlier place begins the match."""
-        none = np.empty(0, np.int64)
+        """All places of all windows in coded words: positions and windows; and the longest matches
+        of each item, none within another: rows of position, item and length."""
+        none = np.empty(0, np.int64), np.empty(0, np.int64), np.empty((0, 3), np.int64)
         if not len(self.windows):
-            return none, none, none
+            return none
         ends = np.flatnonzero(np.concatenate([text, [0]]) == 0)
         known = np.diff(np.concatenate([[-1], ends])) - 1
         parts = [(end - n, end) for end, n in zip(ends[known >= self.lengths.min()], known[known >= self.lengths.min()], strict=True)]
         if not parts:
-            return none, none, none
+            return none
         at = np.concatenate([np.arange(a, b + 1) for a, b in parts])
         short = np.concatenate([text, np.zeros(WINDOW + 1, np.int64)])[at]
         order = suffix_array(short, WINDOW)
@@ -113,15 +133,15 @@ class Benchmark:
         window = np.repeat(np.arange(len(count)), count)
         inside = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
         place = order[np.repeat(low, count) + inside]
-        own = self.starts[window]
-        begins = (place == 0) | (own == 0) | (short[place - 1] != self.text[own - 1]) | (short[place - 1] == 0)
-        length = np.where(begins, self.lengths[window], 0)
-        grows = np.flatnonzero(begins)
-        while grows.size:
-            a = short[np.minimum(place[grows] + length[grows], len(short) - 1)]
-            grows = grows[(a != 0) & (a == self.text[own[grows] + length[grows]])]
-            length[grows] += 1
-        return at[place], window, length
+        pairs = np.cumsum(self.owned[window + 1] - self.owned[window])
+        cuts = np.searchsorted(pairs, np.arange(PAIRS, pairs[-1], PAIRS)) if len(pairs) else []
+        matches = np.concatenate([self._extended(short, *x) for x in zip(np.split(place, cuts), np.split(window, cuts), strict=True)])
+        matches = matches[np.lexsort((-matches[:, 2], matches[:, 0], matches[:, 1]))]
+        # In order of item and place, a match within another ends no later than one before it.
+        ends = matches[:, 0] + matches[:, 2] + np.unique(matches[:, 1], return_inverse=True)[1] * (len(short) + 1)
+        longest = matches[ends > np.concatenate([[0], np.maximum.accumulate(ends)[:-1]])] if len(ends) else matches
+        longest[:, 0] = at[longest[:, 0]]
+        return at[place], window, longest
 
 
 def _overlaps(benchmark: Benchmark, texts: list[bytes]) -> list[list]:
@@ -132,7 +152,7 @@ def _overlaps(benchmark: Benchmark, texts: list[bytes]) -> list[list]:
         coded.append(np.fromiter([code(w, 0) for w in words] + [0], np.int64, len(words) + 1))
         sizes.append(len(words))
     starts = np.concatenate([[0], np.cumsum([n + 1 for n in sizes])])
-    place, window, length = benchmark.search(np.concatenate(coded) if coded else np.empty(0, np.int64))
+    place, window, longest = benchmark.search(np.concatenate(coded) if coded else np.empty(0, np.int64))
     doc = np.searchsorted(starts, place, "right") - 1
     hits: list[list] = [[] for _ in texts]
     items: list[list] = [[] for _ in texts]
@@ -144,11 +164,8 @@ def _overlaps(benchmark: Benchmark, texts: list[bytes]) -> list[list]:
         hits[own] = np.unique(np.concatenate(spans)).tolist()
         found = np.unique(window[part])
         items[own] = np.unique(np.concatenate([benchmark.owners[benchmark.owned[w] : benchmark.owned[w + 1]] for w in found])).tolist()
-        longest = part[length[part] > 0]
-        matches[own] = [
-            {"item_id": int(benchmark.owners[benchmark.owned[w]]), "first": int(p - starts[own]), "words": int(n)}
-            for p, w, n in zip(place[longest], window[longest], length[longest], strict=True)
-        ]
+    for own, (p, item, n) in zip((np.searchsorted(starts, longest[:, 0], "right") - 1).tolist(), longest.tolist(), strict=True):
+        matches[own].append({"item_id": item, "first": p - int(starts[own]), "words": n})
     return [sizes, hits, items, matches]
 
 
@@ -160,7 +177,7 @@ def with_overlaps(docs: DataFrame, benchmark: DataFrame, text_column: str = "tex
 
     An overlap is WINDOW consecutive words of an item, or all words of a shorter item. Adds
     `n_words`, `n_hit` (words inside an overlap), `items` (ids of the items with an overlap,
-    ascending) and `matches` (longest verbatim matches: item, first word, number of words).
+    ascending) and `matches` (longest verbatim matches with each item: item, first word, number of words).
     Null or wordless texts and items have no overlap; items without an id are not searched.
     These columns replace input columns of their names.
     """

@@ -224,6 +224,32 @@ def test_overlaps_match_brute_force():
         assert list(zip(*got[:3], strict=True)) == [expected(items, x) for x in texts]
 
 
+def test_longest_matches_of_items_with_shared_openings(monkeypatch):
+    def expected(items, text):
+        found = set()
+        for item, other in items:
+            own = set()
+            for i in range(len(text)):
+                for j in range(len(other)):
+                    n = 0
+                    while i + n < len(text) and j + n < len(other) and text[i + n] == other[j + n]:
+                        n += 1
+                    if n >= min(10, len(other)):
+                        own.add((i, i + n))
+            found |= {(item, a, b - a) for a, b in own if not any(c <= a and b <= d and (a, b) != (c, d) for c, d in own)}
+        return sorted(found)
+
+    rng = random.Random(6)
+    for turn in range(60):
+        monkeypatch.setattr("cirrus.llm.decontamination.PAIRS", 5 if turn % 2 else 2_000_000)
+        letters = [str(i) for i in range(2 if turn % 3 == 0 else 40)]
+        opening = rng.choices(letters, k=12)
+        items = [(i, opening + rng.choices(letters, k=rng.randrange(20))) for i in range(4)] + [(4, opening[:4])]
+        texts = [rng.choices(letters, k=rng.randrange(9)) + rng.choice(items)[1] + ["zz"] + rng.choice(items)[1][1:] for _ in range(4)]
+        got = _overlaps(Benchmark([(i, " ".join(x).encode()) for i, x in items]), [" ".join(x).encode() for x in texts])[3]
+        assert [sorted((m["item_id"], m["first"], m["words"]) for m in x) for x in got] == [expected(items, x) for x in texts]
+
+
 def test_decontamination(spark, docs, monkeypatch):
     passage = " ".join(words(1, 300)[40:60])
     items = spark.createDataFrame([(1, passage), (2, "One"), (3, None), (None, "x"), (4, "")], "item_id long, text string")
