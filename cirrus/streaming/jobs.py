@@ -80,6 +80,8 @@ def trigger_append(spark: SparkSession, topic_dir: str, out_dir: str, interval:
 def checkpoint_resume(spark: SparkSession, topic_dir: str, out_dir: str, first_batches: int = 2) -> DataFrame:
     """Stop the reading stream after some micro-batches, restart from its checkpoint, drain.
 
+    A topic of fewer micro-batches is read to its end before the restart.
+
     The file sink commits each micro-batch through its log, so a batch cut short by the stop
     is redone on restart: the sink ends with every message exactly once.
     """
@@ -89,7 +91,7 @@ def checkpoint_resume(spark: SparkSession, topic_dir: str, out_dir: str, first_b
 
     sink = posixpath.join(out_dir, "rows")
     checkpoint = checkpoint_for(out_dir, "resume")
-    first = run_live(appending(rows(), "parquet", sink), checkpoint, "1 second")
+    first = appending(rows(), "parquet", sink).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     stop_after_batches(first, first_batches)
     drain(appending(rows(), "parquet", sink), checkpoint)
     return spark.read.parquet(sink)

@@ -6,6 +6,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import tempfile
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from cirrus.sinks.serving import ServingTable
 from cirrus.sinks.topic import append_envelopes, publish_values
 from cirrus.sources.tables import read_table
 from cirrus.streaming import jobs as streams
-from cirrus.streaming.runner import checkpoint_for
+from cirrus.streaming.runner import checkpoint_for, stop_after_batches
 from compare import same_rows
 
 
@@ -54,6 +55,14 @@ def test_restart_neither_loses_nor_repeats(spark, topic_dir):
     assert len(positions) == spark.read.parquet(topic_dir).where(F.col("topic") == "weather").count()
 
 
+def test_restart_of_a_topic_with_a_single_file(spark, topic_dir, monkeypatch):
+    monkeypatch.setattr(streams, "stop_after_batches", partial(stop_after_batches, timeout_s=20))
+    folder = os.path.join(fresh("single"), "weather")
+    spark.read.parquet(topic_dir).coalesce(1).write.parquet(folder)
+    got = streams.checkpoint_resume(spark, folder, fresh("resume"), first_batches=2)
+    assert got.count() == spark.read.parquet(folder).where(F.col("topic") == "weather").count()
+
+
 def test_fanout_sinks_hold_the_same_rows(spark, topic_dir):
     out = fresh("fanout")
     got = streams.fanout(spark, topic_dir, out, memory_table="fanout_test").collect()
