@@ -20,7 +20,7 @@ from cirrus.llm.components import connected_components
 from cirrus.llm.conversations import chat_texts
 from cirrus.llm.decontamination import Benchmark, _overlaps, decontaminated, with_overlaps
 from cirrus.llm.fingerprints import containment, distinct_shingles, merged, merged_by, resemblance, sketch
-from cirrus.llm.licenses import with_licenses
+from cirrus.llm.licenses import TEXTS, with_licenses
 from cirrus.llm.mixing import mixed
 from cirrus.llm.token_counts import with_token_counts
 from cirrus.llm.token_files import encode_corpus
@@ -307,6 +307,15 @@ def test_licenses(spark, docs):
     assert with_licenses(docs).where("size(notices) = 0").count() == docs.count()
 
 
+def test_licenses_across_lines_and_in_full(spark):
+    prose = " ".join(words(3, 60))
+    rows = [(x, f"{prose}\n{text}\n{prose}") for x, text in TEXTS]
+    rows += [("Apache-2.0", f"{prose}\n{prose} Licensed under the Apache\nLicense, Version 2.0. {prose}"), ("ISC", f"{prose} licensed under the ISC license {prose}")]
+    got = with_licenses(spark.createDataFrame(rows, "id string, text string")).collect()
+    assert [r.id for r in got if r.id not in r.licenses] == []
+    assert [n["line"] for n in got[-2].notices] == [1]
+
+
 def test_chat_texts(spark):
     turns = [("user", "hi"), ("assistant", "hello"), ("user", None), ("user", "")]
     rows = [(c, i, *turns[i]) for c, n in ((1, 2), (2, 4), (3, 1), (4, 4)) for i in range(n)]
