@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from cirrus.session import run_folder
@@ -72,3 +73,18 @@ def where_computed(
     neutral = [f"_in_{i}" for i in range(len(docs.columns))]
     text = neutral[[c.lower() for c in docs.columns].index(text_column.lower())]
     return compute(docs.toDF(*neutral), text).where(condition).select(*neutral).toDF(*docs.columns)
+
+
+SHARES = 10_000
+
+
+def joined_evenly(rows: DataFrame, table: DataFrame, keys: list[str], times: str, total: int) -> DataFrame:
+    """`rows` joined with `table`, which has each of `keys` once and in `times` how many of the
+    `total` rows hold it, at most.
+
+    Keys with over a SHARESth of all rows would each fill a task. There are at most SHARES of
+    them, so they are broadcast; the rows of the others are shuffled to them.
+    """
+    crowded = F.broadcast(table.where(F.col(times) > total / SHARES))
+    rest = table.where(F.col(times) <= total / SHARES)
+    return rows.join(crowded, keys).unionByName(rows.join(crowded.select(*keys), keys, "left_anti").join(rest, keys))

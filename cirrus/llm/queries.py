@@ -13,6 +13,7 @@ from cirrus.llm.conversations import chat_texts
 from cirrus.llm.decontamination import with_overlaps
 from cirrus.llm.html_text import page_texts
 from cirrus.llm.licenses import with_licenses
+from cirrus.llm.line_dedup import without_repeated_lines
 from cirrus.llm.mixing import mixed
 from cirrus.llm.near_duplicates import near_duplicates
 from cirrus.llm.token_counts import with_token_counts
@@ -90,3 +91,9 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's place in the packed token files, and a checksum of its ids as read back."""
     docs = read(spark, folder, "documents")
     return encode_corpus(docs, tokenizer_path("word_bpe_49k.json"), run_folder(spark, "token-files"))
+
+
+def shared_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """How many lines each document loses because many others hold them, and a checksum of the rest."""
+    kept = without_repeated_lines(read(spark, folder, "documents"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
