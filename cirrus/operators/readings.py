@@ -40,14 +40,15 @@ DECODED_COLUMNS = [
 WAREHOUSE_COLUMNS = ["city_name", "temperature", "humidity", "creation_time", "creation_date"]
 
 
-def decode_envelopes(envelopes: DataFrame) -> DataFrame:
-    """Typed readings of the envelopes, one output row per input row (streaming-safe)."""
+def decode_envelopes(envelopes: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Typed readings of the envelopes, one output row per input row (streaming-safe), with the
+    envelope columns `keep`."""
     text = decode_utf8(F.col("msg_value"))
-    decoded = envelopes.select(*POSITION, "broker_time", text.alias("value_text"))
+    decoded = envelopes.select(*POSITION, "broker_time", *keep, text.alias("value_text"))
     return (
         with_parsed_reading(decoded, F.col("value_text"), "_p")
         .withColumn("_obj", object_check(F.col("_p"), F.col("value_text")))
-        .select(*POSITION, "broker_time", *reading_fields(F.col("_p"), F.col("value_text"), F.col("_obj")))
+        .select(*POSITION, "broker_time", *keep, *reading_fields(F.col("_p"), F.col("value_text"), F.col("_obj")))
         .withColumn("creation_time", creation_time(F.col("creation_time_text")))
         .withColumn("creation_date", creation_date(F.col("creation_time")))
     )

@@ -199,6 +199,7 @@ def reading_candidates(r: DataFrame) -> DataFrame:
         F.when(ok, kelvin_to_celsius(o["main"]["temp"])).alias("temperature"),
         F.when(ok, o["main"]["humidity"]).alias("humidity"),
         F.when(ok, creation_text(F.col("fetched_at"))).alias("creation_time"),
+        F.col("fetched_at").alias("answered_at"),
         "publishable",
         *raw,
     )

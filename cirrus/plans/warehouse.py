@@ -9,7 +9,7 @@ from __future__ import annotations
 import datetime as dt
 import posixpath
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from cirrus.functions.observation import REPORT_LABELS, kelvin_to_celsius
@@ -28,7 +28,7 @@ from cirrus.sinks.csv import (
     write_report_snapshot,
     write_run_reports,
 )
-from cirrus.sinks.serving import ServingTable, count_rejected, version
+from cirrus.sinks.serving import BEFORE_ALL, ServingTable, count_rejected, version
 from cirrus.sinks.topic import publish_values
 from cirrus.sources.tables import read_table
 
@@ -86,27 +86,46 @@ def warehouse_day_read(spark: SparkSession, root: str, day: dt.date = dt.date(20
     return back.where(F.col("creation_date") == F.lit(day)).select(*[f.name for f in WAREHOUSE.fields])
 
 
+def checksum(rows: DataFrame) -> Row:
+    """The number of rows and an order-free sum of their hashes."""
+    return rows.agg(F.count("*"), F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)"))).first()
+
+
 def namespace_create(spark: SparkSession, root: str) -> DataFrame:
-    """Ensure the warehouse and serving namespaces (twice: the second run changes nothing)."""
+    """Ensure the warehouse and serving namespaces; a second run changes nothing.
+
+    A serving table with the stored readings, held in the serving namespace meanwhile, must come
+    out unchanged.
+    """
     wanted = [catalog.WAREHOUSE_NAMESPACE, catalog.SERVING_NAMESPACE]
-    store = read_table(spark, root, "reading_store")
+    catalog.ensure_namespace(spark, catalog.SERVING_NAMESPACE)
+    folder = run_folder(spark, "serving-table")
+    held = f"{catalog.SERVING_NAMESPACE}.weather_{posixpath.basename(folder).rsplit('-', 1)[1]}"
+    catalog.serving_table(spark, held, folder).merge(read_table(spark, root, "reading_store"), version(F.lit(BEFORE_ALL)))
+    before = checksum(spark.table(held))
     for _ in range(2):
         for ns in wanted:
             catalog.ensure_namespace(spark, ns)
-    # The serving table held in the serving namespace is left as it stands.
-    store.createOrReplaceTempView("reading_store")
+    if checksum(spark.table(held)) != before:
+        raise RuntimeError(f"{held} changed while namespaces were created")
+    spark.sql(f"DROP VIEW {held}")
     listed = spark.sql("SHOW NAMESPACES").select(F.lower(F.col("namespace")).alias("namespace"))
     return listed.where(F.col("namespace").isin(wanted))
 
 
 def serving_table_create(spark: SparkSession, root: str, table: str = catalog.SERVING_TABLE_NAME) -> DataFrame:
-    """Ensure the keyed serving table exists and describe its columns."""
+    """Ensure the keyed serving table, made with the stored readings if missing, and describe its columns.
+
+    Ensuring it again must leave its rows as they are.
+    """
     catalog.ensure_namespace(spark, table.rsplit(".", 1)[0])
     if not spark.catalog.tableExists(table):
-        location = posixpath.join(run_folder(spark, "serving-table"), "weather")
-        catalog.ensure_serving_table(spark, table, location)
-        store = read_table(spark, root, "reading_store")
-        store.select(*[f.name for f in spark.table(table).schema.fields]).write.insertInto(table)
+        store = catalog.serving_table(spark, table, run_folder(spark, "serving-table"))
+        store.merge(read_table(spark, root, "reading_store"), version(F.lit(BEFORE_ALL)))
+    before = checksum(spark.table(table))
+    catalog.serving_table(spark, table, run_folder(spark, "serving-table"))
+    if checksum(spark.table(table)) != before:
+        raise RuntimeError(f"{table} changed while it was ensured")
     return catalog.describe_columns(spark, table)
 
 
@@ -166,5 +185,5 @@ def serving_batch_insert(spark: SparkSession, root: str) -> DataFrame:
     table = ServingTable(spark, posixpath.join(run_folder(spark, "serving-backfill"), "weather"))
     readings = archive_readings(read_table(spark, root, "observation_archive"))
     count_rejected(readings, "serving backfill")
-    table.write_batch(readings, 0, version(F.lit(0), o=F.col("obs_id")))
+    table.merge(readings, version(F.lit(0), o=F.col("obs_id")))
     return table.read()

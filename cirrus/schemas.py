@@ -86,6 +86,9 @@ TOPIC_ENVELOPE = struct(
     ("broker_time", TS), ("broker_time_type", I),
 )
 
+# Kafka's message headers; a topic folder may hold them as an eighth column.
+TOPIC_HEADERS = T.ArrayType(struct(("key", S), ("value", BIN)))
+
 READING_STORE = struct(("city_name", S), ("creation_time", TS), ("temperature", D), ("humidity", I))
 
 # Column order of the serving table as declared by the serving job.

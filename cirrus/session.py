@@ -34,3 +34,26 @@ def folder_exists(spark: SparkSession, path: str) -> bool:
         return True
     except AnalysisException:
         return False
+
+
+class Files:
+    """File operations on the file system of `path`, through the one Spark itself uses."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.path_of = spark._jvm.org.apache.hadoop.fs.Path
+        self.system = self.path_of(path).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def exists(self, path: str) -> bool:
+        return self.system.exists(self.path_of(path))
+
+    def names(self, folder: str) -> list[str]:
+        """Names of the files and folders in `folder`."""
+        return sorted(x.getPath().getName() for x in self.system.listStatus(self.path_of(folder)))
+
+    def size(self, path: str) -> int:
+        """Bytes of a file, or of all files below a folder."""
+        return self.system.getContentSummary(self.path_of(path)).getLength()
+
+    def rename(self, path: str, new_path: str) -> None:
+        if not self.system.rename(self.path_of(path), self.path_of(new_path)):
+            raise OSError(f"could not rename {path} to {new_path}")

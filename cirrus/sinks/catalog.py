@@ -12,14 +12,16 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cirrus.schemas import SERVING_KEY, SERVING_TABLE
+from cirrus.schemas import SERVING_KEY
 from cirrus.session import shared_root
 from cirrus.sinks.csv import WAREHOUSE_READ_OPTIONS
+from cirrus.sinks.serving import ServingTable
 
 WAREHOUSE_NAMESPACE = "weather_db"
 SERVING_NAMESPACE = "spark_streams"
 WAREHOUSE_TABLE = f"{WAREHOUSE_NAMESPACE}.weather_detail_tbl"
 SERVING_TABLE_NAME = f"{SERVING_NAMESPACE}.weather"
+SERVING_PATH = "serving_path"
 
 WAREHOUSE_DDL = "city_name STRING, temperature DOUBLE, humidity INT, creation_time TIMESTAMP, creation_date DATE"
 
@@ -40,22 +42,30 @@ def ensure_namespace(spark: SparkSession, name: str, location: str | None = None
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {quote_name(name)} LOCATION '{where}'")
 
 
-def ensure_serving_table(spark: SparkSession, name: str = SERVING_TABLE_NAME, location: str | None = None) -> None:
-    """Create the serving table if missing, columns in declared order, keyed by (city_name, creation_time).
+def serving_table(spark: SparkSession, name: str, location: str) -> ServingTable:
+    """The serving table `name`, made under `location` if missing.
 
-    The key is recorded as a table property: Parquet tables enforce no key, the writers do.
+    In the catalog it is a view of the rows that count, columns in declared order, which
+    records where the table lies and its key.
     """
-    cols = ", ".join(f"{f.name} {f.dataType.simpleString().upper()}" for f in SERVING_TABLE.fields)
-    where = f" LOCATION '{location}'" if location else ""
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {quote_name(name)} ({cols}) USING parquet{where} "
-        f"TBLPROPERTIES ('primary_key' = '{','.join(SERVING_KEY)}')"
-    )
+    if not spark.catalog.tableExists(name):
+        table = ServingTable(spark, location)
+        table.create()
+        properties = f"'primary_key' = '{','.join(SERVING_KEY)}', '{SERVING_PATH}' = '{location}'"
+        spark.sql(f"CREATE VIEW {quote_name(name)} TBLPROPERTIES ({properties}) AS {table.as_sql()}")
+        return table
+    path = table_properties(spark, name).get(SERVING_PATH)
+    if path is None:
+        raise ValueError(f"{name} exists and is no serving table")
+    return ServingTable(spark, path)
+
+
+def table_properties(spark: SparkSession, name: str) -> dict[str, str]:
+    return {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {quote_name(name)}").collect()}
 
 
 def table_key(spark: SparkSession, name: str) -> list[str]:
-    props = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {quote_name(name)}").collect()}
-    key = props.get("primary_key", "")
+    key = table_properties(spark, name).get("primary_key", "")
     return [k for k in key.split(",") if k]
 
 

@@ -10,8 +10,9 @@ import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from cirrus.schemas import TOPIC_ENVELOPE
+from cirrus.schemas import TOPIC_ENVELOPE, TOPIC_HEADERS
 from cirrus.session import folder_exists
 
 EARLIEST = "earliest"
@@ -27,13 +28,15 @@ def rate_limited(reader, max_files_per_trigger: int | None, max_bytes_per_trigge
     return reader
 
 
-def kafka_stream(spark: SparkSession, bootstrap_servers: str, topic: str, starting: str = EARLIEST) -> DataFrame:
-    """Subscribe to a Kafka topic; a checkpoint's offsets take precedence over `starting`."""
+def kafka_stream(spark: SparkSession, bootstrap_servers: str, topic: str, starting: str = EARLIEST, headers: bool = False) -> DataFrame:
+    """Subscribe to a Kafka topic, with the messages' `headers` if wanted; a checkpoint's offsets
+    take precedence over `starting`."""
     raw = (
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", bootstrap_servers)
         .option("subscribe", topic)
         .option("startingOffsets", starting)
+        .option("includeHeaders", str(headers).lower())
         .load()
     )
     return raw.select(
@@ -44,6 +47,7 @@ def kafka_stream(spark: SparkSession, bootstrap_servers: str, topic: str, starti
         F.col("value").alias("msg_value"),
         F.col("timestamp").alias("broker_time"),
         F.col("timestampType").alias("broker_time_type"),
+        *(["headers"] if headers else []),
     )
 
 
@@ -52,9 +56,12 @@ def folder_stream(
     topic_dir: str,
     topic: str | None = "weather",
     max_files_per_trigger: int | None = None,
+    headers: bool = False,
 ) -> DataFrame:
-    """Stream an offline topic folder (Parquet segments in the envelope shape) from its start."""
-    reader = spark.readStream.schema(TOPIC_ENVELOPE).option("pathGlobFilter", "*.parquet")
+    """Stream an offline topic folder (Parquet segments in the envelope shape) from its start, with
+    the messages' `headers` if wanted (null where a segment has none)."""
+    schema = T.StructType([*TOPIC_ENVELOPE.fields, *([T.StructField("headers", TOPIC_HEADERS)] if headers else [])])
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", "*.parquet")
     df = rate_limited(reader, max_files_per_trigger).parquet(topic_dir)
     return df if topic is None else df.where(F.col("topic") == topic)
 

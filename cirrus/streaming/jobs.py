@@ -8,9 +8,10 @@ and needs no state, so micro-batches produce exactly the rows of the batch query
 
 from __future__ import annotations
 
+import hashlib
 import posixpath
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,8 +24,8 @@ from cirrus.plans.responses import COMPACT_READING_COLUMNS, compact_readings_fro
 from cirrus.schemas import API_RESPONSES, OBSERVATION_ARCHIVE, READING_STORE, WAREHOUSE
 from cirrus.session import folder_exists
 from cirrus.sinks.csv import WAREHOUSE_CSV_OPTIONS, read_warehouse_csv
-from cirrus.sinks.serving import ServingTable, split_null_keys, version
-from cirrus.sinks.topic import publish_values, to_kafka
+from cirrus.sinks.serving import ServingTable, split_null_keys, version, write_readings
+from cirrus.sinks.topic import header, publish_values, to_kafka, version_headers
 from cirrus.sources.topic import after_start, folder_stream, rate_limited, start_offsets
 from cirrus.streaming.runner import (
     LIVE_TRIGGER,
@@ -164,45 +165,56 @@ def read_latest(spark: SparkSession, topic_dir: str, out_dir: str, first_start,
 # ---- serving table -------------------------------------------------------------------------
 
 
-def topic_readings_to_serving(
-    spark: SparkSession,
-    topic_stream: DataFrame,
-    table: ServingTable,
-    checkpoint: str,
-    rejected_dir: str | None = None,
-) -> None:
-    """Upsert decoded readings into the serving table; the latest message per key wins.
+def message_version(batch: Column, with_headers: bool) -> Column:
+    """The order of messages that share a key: by the fetch that their headers tell, else by broker
+    time, partition and offset."""
+    broker = version(batch, F.col("broker_time"), F.col("topic_partition"), F.col("topic_offset"))
+    if not with_headers:
+        return broker
+    fetched = version(batch, F.timestamp_micros(header("fetched_at").cast("long")), F.lit(-1), header("response_id"))
+    return F.when(header("fetched_at").isNotNull(), fetched).otherwise(broker)
 
-    Each micro-batch overwrites only its own batch folder, so a replayed batch is harmless.
-    Messages without a city or a creation time are rejected; with `rejected_dir` they are
-    kept there, per batch, with their topic position.
+
+def serving_writer(
+    topic_stream: DataFrame, target: str, options: dict[str, str], rejected_dir: str | None = None
+) -> DataStreamWriter:
+    """Upserts decoded readings into the serving store (see `write_readings`); the latest message per key wins.
+
+    A replayed micro-batch changes nothing. Messages without a city or a creation time are
+    rejected; with `rejected_dir` they are kept there, per batch, with their topic position.
     """
-    decoded = decode_envelopes(topic_stream).select(
-        "city_name", "temperature", "humidity", "creation_time", "broker_time", "topic_partition", "topic_offset"
-    )
+    with_headers = "headers" in topic_stream.columns
+    columns = ["city_name", "temperature", "humidity", "creation_time", "broker_time", "topic_partition", "topic_offset"]
+    decoded = decode_envelopes(topic_stream, keep=("headers",) if with_headers else ())
+    decoded = decoded.select(*columns, *(["headers"] if with_headers else []))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.persist() if rejected_dir else batch
+        rows = batch.persist()
         try:
-            v = version(F.lit(batch_id), F.col("broker_time"), F.col("topic_partition"), F.col("topic_offset"))
-            table.write_batch(rows, batch_id, v)
+            write_readings(rows, message_version(F.lit(batch_id), with_headers), target, options)
             if rejected_dir:
                 _, rejected = split_null_keys(rows)
-                rejected.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option(
+                rejected.drop("headers").withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option(
                     "partitionOverwriteMode", "dynamic"
                 ).partitionBy("batch_id").parquet(rejected_dir)
         finally:
-            if rejected_dir:
-                rows.unpersist()
+            rows.unpersist()
 
-    drain(decoded.writeStream.foreachBatch(write), checkpoint)
+    return decoded.writeStream.foreachBatch(write)
 
 
-def readings_to_serving(spark: SparkSession, readings_stream: DataFrame, table: ServingTable, checkpoint: str) -> None:
+def topic_readings_to_serving(
+    topic_stream: DataFrame, target: str, options: dict[str, str], checkpoint: str, rejected_dir: str | None = None
+) -> None:
+    """Upsert all decoded readings that are there into the serving store, then stop."""
+    drain(serving_writer(topic_stream, target, options, rejected_dir), checkpoint)
+
+
+def readings_to_serving(readings_stream: DataFrame, table: ServingTable, checkpoint: str) -> None:
     """Stream rows that already have the serving columns into the table, last write winning."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        table.write_batch(batch, batch_id)
+        table.merge(batch, version(F.lit(batch_id)))
 
     drain(readings_stream.writeStream.foreachBatch(write), checkpoint)
 
@@ -229,20 +241,18 @@ def not_published_before(spark: SparkSession, rows: DataFrame, published: str, b
     return rows.join(earlier, "response_id", "left_anti")
 
 
-def publish_stream(
-    spark: SparkSession,
-    responses_stream: DataFrame,
-    topic_dir: str,
-    topic: str,
-    out_dir: str,
-    bootstrap_servers: str | None = None,
-) -> DataFrame:
-    """Turn landed responses into compact readings and publish them; stop once caught up.
+def publish_writer(
+    spark: SparkSession, responses_stream: DataFrame, topic_dir: str, topic: str, out_dir: str, bootstrap_servers: str | None = None
+) -> DataStreamWriter:
+    """Turns landed responses into compact readings and publishes each once.
 
-    Each micro-batch publishes its messages with a null key, records what it published (with
-    the response id) so the publication can be audited, and sets responses that cannot become
-    readings aside under `rejected/`, so a bad response never stops the producer.
+    Each micro-batch publishes its messages with a null key and headers that tell the response and
+    its fetch time, records what it published (with the response id) so the publication can be
+    audited, and sets responses that cannot become readings aside under `rejected/`, so a bad
+    response never stops the producer. A replayed micro-batch adds no message to a topic folder;
+    Kafka may get its messages again, with the same headers.
     """
+    producer = hashlib.sha256(out_dir.encode()).hexdigest()[:16]
     candidates = reading_candidates(responses_stream).withColumn(
         "value",
         F.when(
@@ -258,15 +268,16 @@ def publish_stream(
         rows = batch.persist()
         try:
             good = drop_landing_copies(
-                rows.where(F.col("publishable")).select(*COMPACT_READING_COLUMNS, "value", fetch_date.alias("fetch_date")),
+                rows.where(F.col("publishable")).select(*COMPACT_READING_COLUMNS, "value", "answered_at", fetch_date.alias("fetch_date")),
                 ["response_id"],
             )
             good = not_published_before(spark, good, published, batch_id).persist()
+            messages = good.select("value", version_headers(F.col("response_id"), F.col("answered_at")).alias("headers"))
             if bootstrap_servers:
-                to_kafka(good.select("value"), topic, bootstrap_servers)
+                to_kafka(messages, topic, bootstrap_servers)
             else:
-                publish_values(good.select("value"), topic_dir, topic)
-            for frame, path in ((good, published), (rows.where(~F.col("publishable")).drop("value"), rejected)):
+                publish_values(messages, topic_dir, topic, segment=f"{producer}-{batch_id}")
+            for frame, path in ((good.drop("answered_at"), published), (rows.where(~F.col("publishable")).drop("value", "answered_at"), rejected)):
                 folders = [c for c in ("fetch_date",) if c in frame.columns] + ["batch_id"]
                 frame.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option(
                     "partitionOverwriteMode", "dynamic"
@@ -275,7 +286,16 @@ def publish_stream(
         finally:
             rows.unpersist()
 
-    drain(candidates.writeStream.foreachBatch(write), checkpoint_for(out_dir, "publish"))
+    return candidates.writeStream.foreachBatch(write)
+
+
+def publish_stream(
+    spark: SparkSession, responses_stream: DataFrame, topic_dir: str, topic: str, out_dir: str, bootstrap_servers: str | None = None
+) -> DataFrame:
+    """Publish the readings of all landed responses, then stop; returns what this producer has published."""
+    writer = publish_writer(spark, responses_stream, topic_dir, topic, out_dir, bootstrap_servers)
+    drain(writer, checkpoint_for(out_dir, "publish"))
+    published = posixpath.join(out_dir, "published")
     return spark.read.schema(published_schema()).parquet(published).drop("batch_id", "fetch_date")
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cirrus.operators.readings import decode_envelopes, warehouse_rows
 from cirrus.sinks.csv import read_report_snapshot, write_report_snapshot
-from cirrus.sinks.serving import ServingTable
+from cirrus.sinks.serving import KEYED_FILES, ServingTable, version, write_readings
 from cirrus.sinks.topic import append_envelopes, publish_values
 from cirrus.sources.tables import read_table
 from cirrus.streaming import jobs as streams
@@ -94,18 +94,18 @@ def test_replayed_serving_batch_changes_nothing(spark):
          (None, dt.datetime(2025, 4, 2, tzinfo=dt.timezone.utc), 1.0, 1)],
         "city_name string, creation_time timestamp, temperature double, humidity int",
     )
-    table.write_batch(rows, 0)
+    table.merge(rows, version(F.lit(0)))
     newer = spark.createDataFrame([("Hue", dt.datetime(2025, 4, 1, tzinfo=dt.timezone.utc), 21.0, 71)], rows.schema)
-    table.write_batch(newer, 1)
+    table.merge(newer, version(F.lit(1)))
     once = sorted(tuple(r) for r in table.read().collect())
-    table.write_batch(rows, 0)
+    table.merge(rows, version(F.lit(0)))
     assert sorted(tuple(r) for r in table.read().collect()) == once
     assert [r[2:] for r in once] == [(21.0, 71), (None, None)]
 
 
 def test_serving_upsert_latest_message_wins(spark, topic_dir):
     table = ServingTable(spark, os.path.join(fresh("upsert"), "t"))
-    streams.topic_readings_to_serving(spark, streams.folder_stream(spark, topic_dir), table, checkpoint_for(fresh("upsert-ck"), "s"))
+    streams.topic_readings_to_serving(streams.folder_stream(spark, topic_dir), KEYED_FILES, {"path": table.path}, checkpoint_for(fresh("upsert-ck"), "s"))
     decoded = decode_envelopes(spark.read.parquet(topic_dir).where(F.col("topic") == "weather"))
     keyed = decoded.where(F.col("city_name").isNotNull() & F.col("creation_time").isNotNull())
     expected = {}
@@ -270,3 +270,47 @@ def test_after_start_keeps_later_offsets_and_partitions_without_a_start(spark):
     starts = spark.createDataFrame([(0, 5)], "topic_partition int, start_offset bigint")
     kept = sorted((r.topic_partition, r.topic_offset) for r in after_start(envelopes, starts).collect())
     assert kept == [(0, 6), (0, 7), (1, 0), (1, 1), (1, 2)]
+
+
+def test_merge_rewrites_only_the_days_it_touches_and_a_failed_one_changes_nothing(spark, monkeypatch):
+    table = ServingTable(spark, os.path.join(fresh("incremental"), "t"))
+    # Made-up readings for the test.
+    table.merge(spark.createDataFrame([("Hue", T1, 1.0, 1), ("Hue", T2, 2.0, 2)], READINGS), version(F.lit(0)))
+    runs = {r.day: r.run for r in spark.read.parquet(table.current_path).collect()}
+    newer = spark.createDataFrame([("Hue", T2, 5.0, 5), ("Vinh", T3, 3.0, 3)], READINGS)
+
+    def cut_short(*args, **kwargs):
+        raise OSError("made up for the test")
+
+    create = spark.createDataFrame
+    with monkeypatch.context() as broken:
+        broken.setattr(type(spark), "createDataFrame", lambda self, data, schema: cut_short() if data else create(data, schema))
+        with pytest.raises(OSError):
+            table.merge(newer, version(F.lit(1)))
+    assert sorted((r.creation_time.day, r.temperature) for r in table.read().collect()) == [(1, 1.0), (2, 2.0)]
+    table.merge(newer, version(F.lit(1)))
+    table.merge(spark.createDataFrame([("Hue", T2, 9.0, 9)], READINGS), version(F.lit(0)))
+    assert sorted((r.creation_time.day, r.temperature) for r in table.read().collect()) == [(1, 1.0), (2, 5.0), (3, 3.0)]
+    listed = spark.read.parquet(table.current_path)
+    assert [r.run for r in listed.where(F.col("day") == F.lit(T1.date())).collect()] == [runs[T1.date()]]
+
+
+def test_any_connector_gets_one_row_per_key(spark):
+    path = os.path.join(fresh("connector"), "rows")
+    # Made-up readings for the test.
+    rows = spark.createDataFrame([("Hue", T1, 1.0, 1), ("Hue", T1, 2.0, 2), (None, T1, 3.0, 3)], READINGS)
+    write_readings(rows, version(F.lit(0), o=F.col("humidity")), "json", {"path": path})
+    assert [(r.city_name, r.humidity) for r in spark.read.json(path).collect()] == [("Hue", 2)]
+
+
+def test_replayed_publication_adds_no_message(spark):
+    topic = os.path.join(fresh("replay"), "weather")
+    messages = spark.range(100).select(F.col("id").cast("string").cast("binary").alias("value")).repartition(4)
+    for segment in ("a", "b"):
+        publish_values(messages, topic, "weather", segment=segment)
+    # As if the second publication had been cut short after some of its files.
+    moved = sorted(x for x in os.listdir(topic) if x.startswith("b-"))
+    os.rename(os.path.join(topic, moved[0]), os.path.join(topic, "_segments", "b", moved[0].removeprefix("b-")))
+    publish_values(messages.limit(0), topic, "weather", segment="b")
+    sent = spark.read.parquet(topic)
+    assert sent.count() == sent.select("topic_offset").distinct().count() == 200
