@@ -54,6 +54,9 @@ class Files:
         """Bytes of a file, or of all files below a folder."""
         return self.system.getContentSummary(self.path_of(path)).getLength()
 
+    def make_folder(self, path: str) -> None:
+        self.system.mkdirs(self.path_of(path))
+
     def rename(self, path: str, new_path: str) -> None:
         if not self.system.rename(self.path_of(path), self.path_of(new_path)):
             raise OSError(f"could not rename {path} to {new_path}")

@@ -24,6 +24,7 @@ from cirrus.plans.responses import COMPACT_READING_COLUMNS, compact_readings_fro
 from cirrus.schemas import API_RESPONSES, OBSERVATION_ARCHIVE, READING_STORE, WAREHOUSE
 from cirrus.session import folder_exists
 from cirrus.sinks.csv import WAREHOUSE_CSV_OPTIONS, read_warehouse_csv
+from cirrus.sinks.segments import CsvSegments
 from cirrus.sinks.serving import ServingTable, split_null_keys, version, write_readings
 from cirrus.sinks.topic import header, publish_values, to_kafka, version_headers
 from cirrus.sources.topic import after_start, folder_stream, rate_limited, start_offsets
@@ -35,6 +36,7 @@ from cirrus.streaming.runner import (
     finish_all,
     run_live,
     run_until_caught_up,
+    start_available,
     stop_after_batches,
 )
 
@@ -98,29 +100,21 @@ def checkpoint_resume(spark: SparkSession, topic_dir: str, out_dir: str, first_b
     return spark.read.parquet(sink)
 
 
-def fanout(spark: SparkSession, topic_dir: str, out_dir: str, memory_table: str) -> DataFrame:
-    """One decoded stream feeding a CSV file sink and an in-memory table, each with its own checkpoint."""
+def fanout(spark: SparkSession, topic_dir: str, out_dir: str, table: str) -> DataFrame:
+    """One decoded stream feeding CSV files and a managed table, each with its own checkpoint."""
     rows = warehouse_stream(folder_stream(spark, topic_dir))
     files = posixpath.join(out_dir, "files")
-    file_query = (
-        appending(rows, "csv", files, WAREHOUSE_CSV_OPTIONS)
-        .option("checkpointLocation", checkpoint_for(out_dir, "files"))
-        .trigger(availableNow=True)
-        .start()
-    )
-    memory_query = (
-        rows.writeStream.outputMode("append")
-        .format("memory")
-        .queryName(memory_table)
-        .option("checkpointLocation", checkpoint_for(out_dir, "memory"))
-        .trigger(availableNow=True)
-        .start()
-    )
-    finish_all([file_query, memory_query])
-    cols = [f.name for f in WAREHOUSE.fields]
+    to_files = start_available(appending(rows, "csv", files, WAREHOUSE_CSV_OPTIONS), checkpoint_for(out_dir, "files"))
+    to_table = rows.writeStream.format("parquet").option("checkpointLocation", checkpoint_for(out_dir, "table"))
+    finish_all([to_files, to_table.trigger(availableNow=True).toTable(table)])
+    cols = WAREHOUSE.fieldNames()
     from_files = read_warehouse_csv(spark, files).select(F.lit("files").alias("sink"), *cols)
-    from_memory = spark.table(memory_table).select(F.lit("memory").alias("sink"), *cols)
-    return from_files.unionByName(from_memory)
+    return from_files.unionByName(spark.table(table).select(F.lit("table").alias("sink"), *cols))
+
+
+def segments_writer(topic_stream: DataFrame, segments: CsvSegments) -> DataStreamWriter:
+    """Appends decoded readings to the CSV segments of a warehouse folder."""
+    return warehouse_stream(topic_stream).writeStream.foreachBatch(segments.append)
 
 
 def console_writer(rows: DataFrame, rows_per_batch: int = 20) -> DataStreamWriter:

@@ -10,6 +10,7 @@ from __future__ import annotations
 import logging
 import posixpath
 import time
+from collections.abc import Callable
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
@@ -26,7 +27,7 @@ def checkpoint_for(folder: str, query_name: str) -> str:
 
 def drain(writer: DataStreamWriter, checkpoint: str) -> None:
     """Start with the available-now trigger and wait until everything available is processed."""
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    query = start_available(writer, checkpoint)
     query.awaitTermination()
     _raise_if_failed(query)
 
@@ -45,6 +46,50 @@ def run_until_caught_up(query: StreamingQuery) -> None:
     _raise_if_failed(query)
 
 
+def stop_after_backlog(query: StreamingQuery) -> None:
+    """Stop once the query has been through the input that was there at its start.
+
+    That is its first micro-batch, for sources without a limit a micro-batch; without any input
+    it is the first report of an idle source. Input that keeps arriving does not hold it up.
+    """
+    while query.isActive and query.lastProgress is None:
+        time.sleep(0.1)
+    query.stop()
+    _raise_if_failed(query)
+
+
+def start_available(writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
+    """Start a query that ends by itself once everything available now is processed."""
+    return writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+
+
+def keep_running(
+    parts: dict[str, Callable[[], DataStreamWriter]],
+    checkpoints: str,
+    done: Callable[[], bool],
+    interval: str = LIVE_TRIGGER,
+    pause_s: float = 1.0,
+) -> None:
+    """Run streams side by side until `done`, each with a checkpoint of its own below `checkpoints`.
+
+    One that fails is started again from its checkpoint; the others go on meanwhile.
+    """
+    running: dict[str, StreamingQuery] = {}
+    try:
+        while not done():
+            for name, writer in parts.items():
+                query = running.get(name)
+                if query is not None and query.isActive:
+                    continue
+                if query is not None:
+                    log.error("%s stopped and starts again: %s", name, query.exception())
+                running[name] = run_live(writer(), checkpoint_for(checkpoints, name), interval)
+            time.sleep(pause_s)
+    finally:
+        for query in running.values():
+            query.stop()
+
+
 def run_for(query: StreamingQuery, seconds: float) -> None:
     """Time-boxed run: stop after `seconds` even if more input keeps arriving."""
     try:

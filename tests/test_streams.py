@@ -64,11 +64,10 @@ def test_restart_of_a_topic_with_a_single_file(spark, topic_dir, monkeypatch):
 
 
 def test_fanout_sinks_hold_the_same_rows(spark, topic_dir):
-    out = fresh("fanout")
-    got = streams.fanout(spark, topic_dir, out, memory_table="fanout_test").collect()
+    got = streams.fanout(spark, topic_dir, fresh("fanout"), table="fanout_test").collect()
     files = [tuple(r)[1:] for r in got if r.sink == "files"]
-    memory = [tuple(r)[1:] for r in got if r.sink == "memory"]
-    assert same_rows(files, memory) is None
+    table = [tuple(r)[1:] for r in got if r.sink == "table"]
+    assert same_rows(files, table) is None
     assert same_rows(files, batch_rows(spark, topic_dir)) is None
 
 
