@@ -21,7 +21,7 @@ from cirrus.schemas import WAREHOUSE
 from cirrus.session import Files, folder_exists
 from cirrus.sinks.csv import WAREHOUSE_CSV_OPTIONS, WAREHOUSE_READ_OPTIONS
 
-LISTED = "first bigint, last bigint, segment string, bytes bigint"
+LISTED = "first bigint, last bigint, bytes bigint"
 
 LARGE = 128 * 1024 * 1024
 """Bytes from which a segment is left alone."""
@@ -38,8 +38,9 @@ class CsvSegments:
         segment = f"{first}-{last}-{uuid.uuid4().hex}"
         path = posixpath.join(self.segments_path, segment)
         rows.select(*WAREHOUSE.fieldNames()).write.options(**WAREHOUSE_CSV_OPTIONS).csv(path)
-        listed = self.spark.createDataFrame([(first, last, segment, self.files.size(path))], LISTED)
-        listed.coalesce(1).write.mode("append").parquet(self.listed_path)
+        # A folder for each entry, since the stream and a merge may list segments at the same time.
+        entry = self.spark.createDataFrame([(first, last, self.files.size(path))], LISTED)
+        entry.coalesce(1).write.parquet(posixpath.join(self.listed_path, f"segment={segment}"))
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         self._add(rows, batch_id, batch_id)
@@ -48,7 +49,7 @@ class CsvSegments:
         """The segments that no wider or equal one covers, in the order of their batches."""
         if not folder_exists(self.spark, self.listed_path):
             return []
-        listed = self.spark.read.schema(LISTED).parquet(self.listed_path)
+        listed = self.spark.read.schema(f"{LISTED}, segment string").parquet(self.listed_path)
         before = Window.orderBy("first", F.col("last").desc(), "segment").rowsBetween(Window.unboundedPreceding, -1)
         covered = F.coalesce(F.max("last").over(before) >= F.col("last"), F.lit(False))
         return listed.withColumn("covered", covered).where("not covered").orderBy("first").collect()
