@@ -1,8 +1,9 @@
 """Fetch current-weather observations for a table of locations, as a batch or a stream.
 
 The fetch runs on the executors with `mapInPandas`: requests are spread over partitions,
-each task fetches its rows one by one through a transport, pausing between requests, and
-emits one raw response row per request. A transport is any callable taking a request row
+each task fetches its rows one by one through a transport and emits one raw response row per
+request. Tasks that run side by side share one rate: each starts in its own turn and then leaves
+the others their turns between its requests. A transport is any callable taking a request row
 (a dict with at least `url`) and returning `(status, body, error)`; `http_transport` talks to
 the real endpoint, adding the API key on the executor so it never appears in a column, a plan
 or an error text.
@@ -19,12 +20,13 @@ import urllib.request
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark import cloudpickle
+from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cirrus.functions.urls import request_url
+from cirrus.sources.polls import polls
 
 Transport = Callable[[dict], "tuple[int | None, str | None, str | None]"]
 
@@ -91,13 +93,16 @@ def recorded_transport(request: dict):
     return (None if status is None else int(status)), body, error
 
 
-def _fetch_batches(transport: Transport, pause_s: float, schema: T.StructType, keep: tuple[str, ...]):
+def _fetch_batches(transport: Transport, seconds: float, tasks: int, schema: T.StructType, keep: tuple[str, ...]):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        turn = TaskContext.get().partitionId() % tasks + 1
+        due = time.monotonic() + turn * seconds
         for batch in batches:
             out = []
             for request in batch.to_dict("records"):
+                time.sleep(max(0.0, due - time.monotonic()))
                 started = time.monotonic()
-                fetched_at = pd.Timestamp.now(tz="UTC")
+                due = started + tasks * seconds
                 try:
                     status, body, error = transport(request)
                 except Exception as e:  # a failed fetch becomes a row, never a failed task
@@ -110,13 +115,11 @@ def _fetch_batches(transport: Transport, pause_s: float, schema: T.StructType, k
                         "status": status,
                         "body": body,
                         "error": error,
-                        "fetched_at": fetched_at,
+                        "fetched_at": pd.Timestamp.now(tz="UTC"),
                         "latency_ms": int((time.monotonic() - started) * 1000),
                         **{c: request[c] for c in keep},
                     }
                 )
-                if pause_s:
-                    time.sleep(pause_s)
             frame = pd.DataFrame(out, columns=schema.fieldNames())
             yield frame.astype({"status": "Int32", "latency_ms": "Int32", "location_id": "Int64"})
 
@@ -127,20 +130,24 @@ def fetch(
     requests: DataFrame,
     transport: Transport,
     partitions: int | None = None,
-    pause_s: float = 0.0,
+    seconds: float = 0.0,
+    tasks: int | None = None,
     keep: tuple[str, ...] = (),
 ) -> DataFrame:
     """One raw response row per request row (columns location_id, query, url and any others).
 
-    Requests are hash-spread over `partitions` tasks so a large location table fetches in
-    parallel; within a task requests run in turn with `pause_s` between them. Request columns
-    named in `keep` are copied to the response rows.
+    Requests are spread over `partitions` tasks, by default as many as the cluster runs at once;
+    rows that are already dealt to a number of `tasks` stay there. All tasks together
+    make at most one request in `seconds`. Request columns named in `keep` are copied to
+    the response rows.
     """
     # Ship this module's code with the task so executors need no installed copy of it.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     schema = T.StructType(list(RESPONSE_SCHEMA.fields) + [requests.schema[c] for c in keep])
-    spread = requests.repartition(partitions) if partitions else requests
-    return spread.mapInPandas(_fetch_batches(transport, pause_s, schema, keep), schema)
+    if tasks is None:
+        tasks = partitions or requests.sparkSession.sparkContext.defaultParallelism
+        requests = requests.repartition(tasks)
+    return requests.mapInPandas(_fetch_batches(transport, seconds, tasks, schema, keep), schema)
 
 
 def poll_requests(locations: DataFrame) -> DataFrame:
@@ -159,17 +166,23 @@ def indexed(requests: DataFrame) -> DataFrame:
     return requests.withColumn("slot", F.row_number().over(Window.orderBy("location_id")) - 1)
 
 
-def poll_stream(spark: SparkSession, requests: DataFrame, transport: Transport, per_batch: int, pause_s: float) -> DataFrame:
-    """Poll the requests in turn, without end, as a stream of raw responses.
+def poll_stream(
+    spark: SparkSession, requests: DataFrame, transport: Transport, per_batch: int, seconds: float = 0.0, tasks: int = 8, keep: tuple[str, ...] = ()
+) -> DataFrame:
+    """Poll the requests in turn, round after round, as a stream of raw responses.
 
-    A rate source numbers the polls; poll k asks for request k mod n, so each micro-batch
-    fetches the next `per_batch` locations, pausing `pause_s` between requests. Each response
-    row carries `round`, the number of the pass over the locations it belongs to.
+    Each micro-batch makes the next `per_batch` requests in `tasks` tasks that share one rate. Each
+    response row carries the request's `number` in the whole job, from 0, and its `round`, from 1.
+    `requests` that already have these two columns are made once, in that order, and the stream has
+    then no more to give.
     """
-    slots = indexed(requests).persist()
-    n = slots.count()
-    ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", str(per_batch)).load()
-    due = ticks.select((F.col("value") % F.lit(n)).alias("slot"), (F.col("value") / F.lit(n)).cast("long").alias("round"))
-    # The request table is bounded by the location table, so it is broadcast to the stream.
-    joined = due.join(F.broadcast(slots), "slot").drop("slot")
-    return fetch(joined, transport, pause_s=pause_s, keep=("round",))
+    if "number" in requests.columns:
+        due = polls(spark, per_batch, tasks, requests.count()).join(requests, "number")
+    else:
+        slots = indexed(requests).persist()
+        n = slots.count()
+        number = F.col("number")
+        due = polls(spark, per_batch, tasks).select("number", (number % n).alias("slot"), (F.floor(number / n) + 1).cast("int").alias("round"))
+        # The request table is bounded by the location table, so it is broadcast to the stream.
+        due = due.join(F.broadcast(slots), "slot").drop("slot")
+    return fetch(due, transport, seconds=seconds, tasks=tasks, keep=("number", "round", *keep))

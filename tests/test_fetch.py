@@ -2,7 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import os
+import tempfile
+
 from cirrus.sources import api
+from cirrus.streaming.runner import appending, run_live, stop_after_batches
+
+REQUEST = "location_id bigint, query string, url string"
 
 
 def test_fetch_keeps_failures_as_rows(spark):
@@ -35,3 +42,36 @@ def test_http_transport_never_puts_the_key_in_errors(monkeypatch):
     status, body, error = call({"url": "https://api.weather.invalid/data/2.5/weather?q=x"})
     assert status is None and body is None
     assert error and "made-up-key-123" not in error
+
+
+def test_tasks_share_one_rate(spark):
+    # Made-up requests for the test.
+    requests = spark.createDataFrame([(i, "hue", "https://api.weather.invalid") for i in range(24)], REQUEST)
+    for tasks in (1, 4):
+        rows = api.fetch(requests.limit(6 * tasks), lambda request: (200, "{}", None), partitions=tasks, seconds=0.1).collect()
+        times = sorted(r.fetched_at for r in rows)
+        spans = [b - a for a, b in zip(times, times[tasks:])]
+        assert len(times) == 6 * tasks and min(spans) > dt.timedelta(seconds=0.09 * tasks)
+
+
+def test_answer_time_follows_the_answer(spark):
+    import time
+
+    def slow(request):
+        time.sleep(0.3)
+        return 200, str(time.time()), None
+
+    (row,) = api.fetch(spark.createDataFrame([(1, "hue", "https://api.weather.invalid")], REQUEST), slow).collect()
+    assert row.fetched_at.timestamp() >= float(row.body) - 1e-3 and row.latency_ms >= 300
+
+
+def test_polling_goes_on_after_a_restart(spark):
+    # Made-up locations for the test.
+    requests = spark.createDataFrame([(i, "hue", "https://api.weather.invalid") for i in (7, 8, 9)], REQUEST)
+    out = tempfile.mkdtemp(prefix="cirrus-polls-")
+    sink = os.path.join(out, "answers")
+    for _ in range(2):
+        stream = api.poll_stream(spark, requests, lambda request: (200, "{}", None), per_batch=4, tasks=2)
+        stop_after_batches(run_live(appending(stream, "parquet", sink), os.path.join(out, "checkpoint"), "0 seconds"), 2)
+    got = sorted((r.number, r.round, r.location_id) for r in spark.read.parquet(sink).collect())
+    assert len(got) >= 16 and got == [(k, k // 3 + 1, 7 + k % 3) for k in range(len(got))]
