@@ -51,7 +51,7 @@ def run_reports(responses: DataFrame, runs: DataFrame) -> DataFrame:
 
 def csv_run_archive(spark: SparkSession, root: str) -> DataFrame:
     """Each run's report in its own stamped folder."""
-    out = posixpath.join(run_folder(spark, "csv-runs"), "current_weather_data_")
+    out = posixpath.join(run_folder(spark, "csv-runs"), "reports")
     runs = read_table(spark, root, "poll_runs")
     rows = run_reports(read_table(spark, root, "api_responses"), runs).hint("rebalance", "run_stamp")
     write_run_reports(rows, out)

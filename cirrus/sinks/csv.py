@@ -49,8 +49,11 @@ def write_csv(
     mode: str = "overwrite",
     partition_by: list[str] | None = None,
     line_sep: str | None = None,
+    file_prefix: str | None = None,
 ) -> None:
     writer = df.write.mode(mode).options(**CSV_OPTIONS).option("header", str(header).lower())
+    if file_prefix is not None:
+        writer = writer.option("mapreduce.output.basename", file_prefix)
     if line_sep is not None:
         writer = writer.option("lineSep", line_sep)
     if partition_by:
@@ -75,6 +78,9 @@ def read_report_snapshot(spark: SparkSession, path: str) -> DataFrame:
     return read_csv(spark, path, LABELLED_SCHEMA, header=True)
 
 
+RUN_FILE_PREFIX = "current_weather_data_"
+
+
 def run_folder_name(stamp: str) -> str:
     return f"run_stamp={stamp}"
 
@@ -84,7 +90,7 @@ def write_run_reports(labelled_with_stamp: DataFrame, root: str) -> None:
 
     Only the stamps present in the input are replaced; other runs' folders stay untouched.
     """
-    write_csv(labelled_with_stamp, root, header=True, mode="overwrite", partition_by=["run_stamp"])
+    write_csv(labelled_with_stamp, root, header=True, mode="overwrite", partition_by=["run_stamp"], file_prefix=RUN_FILE_PREFIX)
 
 
 def read_run_reports(spark: SparkSession, root: str) -> DataFrame:

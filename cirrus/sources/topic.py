@@ -86,7 +86,13 @@ def start_offsets(spark: SparkSession, topic_dir: str, topic: str, first_start,
 
 
 def after_start(stream: DataFrame, offsets: DataFrame) -> DataFrame:
-    """Messages above their partition's start offset (all of a partition that had none)."""
-    joined = stream.join(F.broadcast(offsets), "topic_partition", "left")
-    kept = joined.where(F.col("start_offset").isNull() | (F.col("topic_offset") > F.col("start_offset")))
-    return kept.select(*[f.name for f in TOPIC_ENVELOPE.fields])
+    """Messages above their partition's start offset (all of a partition that had none).
+
+    The few start offsets become a plain filter, so files that hold only older messages are skipped.
+    """
+    partition, offset = F.col("topic_partition"), F.col("topic_offset")
+    starts = [(r.topic_partition, r.start_offset) for r in offsets.collect()]
+    wanted = ~partition.isin([p for p, _ in starts]) if starts else F.lit(True)
+    for p, start in starts:
+        wanted = wanted | ((partition == p) & (offset > start))
+    return stream.where(wanted)
