@@ -74,3 +74,39 @@ def with_last_before(rows: DataFrame, city: str, at: Column, measured: DataFrame
     earlier = Window.partitionBy("name").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
     before = days.select("name", "day", F.last("latest", True).over(earlier).alias("before"))
     return placed.join(before, ["name", "day"], "left").select("row.*", F.coalesce("today", "before").alias("last"))
+
+
+def monthly_normals(days: DataFrame, value: str) -> DataFrame:
+    """Adds to each day (`id`, `local_date`, `value`) the mean of the city's days in the same calendar
+    month of earlier years, and their number: `normal` (null without such days), `normal_days`."""
+    dated = days.withColumns({"year": F.year("local_date"), "month": F.month("local_date")})
+    months = dated.groupBy("id", "month", "year").agg(F.sum(value).alias("total"), F.count("*").alias("days"))
+    earlier = Window.partitionBy("id", "month").orderBy("year").rowsBetween(Window.unboundedPreceding, -1)
+    total, count = F.sum("total").over(earlier), F.coalesce(F.sum("days").over(earlier), F.lit(0))
+    normals = months.select("id", "month", "year", (total / count).alias("normal"), count.alias("normal_days"))
+    return dated.join(normals, ["id", "month", "year"]).drop("month", "year")
+
+
+def on_full_hours(measured: DataFrame, value: str, longest_gap: int) -> DataFrame:
+    """The values of each city (`id`, `dt`, `value`) on full UTC hours: `id`, `hour`, `value`, `gap_seconds`.
+
+    An hour between two successive measurements at most `longest_gap` seconds apart, a day at most,
+    gets the value on the straight line between them. An hour with a measurement keeps its value.
+    """
+    own = day_of(F.col("dt"))
+    # The last measurements of a day also count for the next day, which may begin within a gap.
+    near = F.when(day_of(F.col("dt") + longest_gap) > own, F.array(own, own + 1)).otherwise(F.array(own))
+    in_day = Window.partitionBy("id", "day").orderBy("dt")
+    rows = measured.withColumn("day", F.explode(near)).select(
+        "id", "dt", value, "day", F.lag("dt").over(in_day).alias("from_dt"), F.lag(value).over(in_day).alias("from_value")
+    )
+    rows = rows.where(F.col("day") == own)
+    gap = F.col("dt") - F.col("from_dt")
+    hour = F.lit(3600).cast("long")
+    first, last = (F.floor(F.col("from_dt") / hour) + 1) * hour, (F.ceil(F.col("dt") / hour) - 1) * hour
+    between = rows.where((gap <= longest_gap) & (first <= last)).withColumn("at", F.explode(F.sequence(first, last, hour)))
+    line = F.col("from_value") + (F.col(value) - F.col("from_value")) * (F.col("at") - F.col("from_dt")) / gap
+    exact = measured.where(F.col("dt") % 3600 == 0)
+    return exact.select("id", F.timestamp_seconds("dt").alias("hour"), value, F.lit(0).cast("long").alias("gap_seconds")).union(
+        between.select("id", F.timestamp_seconds("at"), line, gap)
+    )

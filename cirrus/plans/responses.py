@@ -21,6 +21,7 @@ from cirrus.functions.reading import creation_text
 from cirrus.functions.time import utc_date
 from cirrus.operators.keyed import drop_landing_copies, latest_per_key
 from cirrus.operators.monitoring import latency_histogram, latency_quantiles, rejects_by_reason
+from cirrus.operators.payloads import payload_fields
 from cirrus.operators.responses import (
     PARSED,
     WRONG_TEXT,
@@ -225,3 +226,8 @@ def location_coverage(spark: SparkSession, root: str) -> DataFrame:
         F.count(F.when(F.col("ok"), F.lit(1))).alias("usable"),
         F.count(F.when(~F.col("ok"), F.lit(1))).alias("rejected"),
     )
+
+
+def job_schema_watch(spark: SparkSession, root: str) -> DataFrame:
+    """Every field the provider sends, with its JSON types and when each was seen."""
+    return payload_fields(responses(spark, root))

@@ -7,12 +7,38 @@ from pyspark.sql import functions as F
 
 from cirrus.functions.observation import kelvin_to_celsius
 from cirrus.operators.keyed import latest_per_key
-from cirrus.operators.timelines import first_received, trailing_extremes, value_changes, with_last_before
+from cirrus.operators.timelines import day_of, first_received, monthly_normals, on_full_hours, trailing_extremes, value_changes, with_last_before
 from cirrus.plans.readings import decoded
 from cirrus.schemas import SERVING_KEY
 from cirrus.sources.tables import read_table
 
 
+def measurements(spark: SparkSession, root: str, values: list[str]) -> DataFrame:
+    """The history and the archive as one timeline: `id`, `dt` and `values`, none null, one row per measurement."""
+    columns = ["id", "dt", "timezone", "received_at", "obs_id"]
+    history = read_table(spark, root, "observation_history").select(*columns, "temp")
+    rows = history.union(read_table(spark, root, "observation_archive").select(*columns, "main.temp"))
+    return first_received(rows.dropna(subset=["id", "dt", *values]), ["id", "dt"], values)
+
+
+def job_climate(spark: SparkSession, root: str) -> DataFrame:
+    """Each city's daily mean temperature against the same calendar month of earlier years."""
+    measured = measurements(spark, root, ["timezone", "temp"])
+    local_date = F.date_from_unix_date(day_of(F.col("dt") + F.col("timezone")).cast("int"))
+    days = measured.groupBy("id", local_date.alias("local_date")).agg(
+        F.count("*").alias("measurements"), F.avg(kelvin_to_celsius(F.col("temp"))).alias("mean_c")
+    )
+    return monthly_normals(days, "mean_c").select(
+        "id", "local_date", "measurements", "mean_c", F.col("normal").alias("normal_c"), "normal_days", (F.col("mean_c") - F.col("normal")).alias("anomaly_c")
+    )
+
+
+def job_hourly_series(spark: SparkSession, root: str, longest_gap: int = 6 * 3600) -> DataFrame:
+    """Each city's temperature on full hours, bridging gaps of at most `longest_gap` seconds."""
+    measured = measurements(spark, root, ["temp"]).select("id", "dt", kelvin_to_celsius(F.col("temp")).alias("temperature_c"))
+    return on_full_hours(measured, "temperature_c", longest_gap)
+
+
 def timezone_changes(spark: SparkSession, root: str) -> DataFrame:
     """Each change of a city's UTC offset, with the measurement just before it.
 

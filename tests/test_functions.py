@@ -222,3 +222,16 @@ def test_observation_text_keys_must_hold_text(spark, tmp_path):
     assert (scanned[1].name, scanned[1].base, scanned[1].sys.country) == (None, None, "44")
     assert tuple(scanned[1].weather[0]) == (1, None, "ok", None)
     assert scanned[0].weather[0].description == "overcast clouds" and scanned[2].name == "123"
+
+
+def test_payload_fields():
+    from cirrus.operators.payloads import fields_of
+
+    # A made-up payload for the test.
+    text = '{"a": {"b c": [1, 2.5, null, {"\\u00e9": true}]}, "A": "x", "list": [[], []], "empty": {}}'
+    assert fields_of(text) == sorted([
+        ("a", "object"), ("a.b c", "array"), ("a.b c[]", "number"), ("a.b c[]", "null"), ("a.b c[]", "object"), ("a.b c[].é", "boolean"),
+        ("A", "string"), ("list", "array"), ("list[]", "array"), ("empty", "object"),
+    ])
+    assert fields_of("{}") == []
+    assert [fields_of(x) for x in (None, "", "[1]", "{} x", '{"a": NaN}', "{'a': 1}", '{"a"')] == [None] * 7
