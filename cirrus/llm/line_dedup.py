@@ -122,7 +122,8 @@ def without_repeated_lines(
     own = {"doc": F.coalesce("doc_id", F.lit(NO_ID)), "row": F.xxhash64("text")}
     each = rows.select(own["doc"].alias("doc"), own["row"].alias("row"), F.posexplode(F.split("text", "\n")).alias("at", "line"))
     each = each.where(F.length("line") >= shortest).withColumn("line", line_key(F.col("line"))).where(F.length("line") >= shortest)
-    lines = landed(each.distinct().select("doc", "row", "at", F.xxhash64("line").alias("key_a"), F.hash("line").alias("key_b")), "lines")
+    keyed = each.select("doc", "row", "at", F.xxhash64("line").alias("key_a"), F.hash("line").alias("key_b"))
+    lines = landed(keyed.distinct(), "lines")
     repeats, runs = _repeats(lines)
     shared = landed(runs.where(F.col("docs") >= documents).select(*KEY, "docs"), "shared-lines")
     dropped = joined_evenly(repeats, shared, KEY, "docs", lines.count()).groupBy("doc", "row").agg(F.collect_set("at").alias("dropped"))
