@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField
 
 from cirrus.llm.common import with_computed
-from cirrus.llm.encoding import PreTokenCache, load_tokenizer, pre_tokens, special_texts, whole_text_needed
+from cirrus.llm.encoding import load_tokenizer, pre_tokens, special_texts, whole_text_needed, worker_cache
 
 FREQUENT = 10_000
 """Entries of the broadcast table."""
@@ -54,11 +54,11 @@ def with_token_counts(
 
     def start():
         definition, lengths = shared.value
-        misses = PreTokenCache(definition, len)
+        misses = worker_cache(definition, "lengths", lambda ids: len(ids) // 4)
 
         def count(text: str) -> int:
             if whole_text_needed(text, special):
-                return len(misses.encode(text))
+                return len(misses.encode(text)) // 4
             total = 0
             for piece, times in Counter(pre_tokens(text)).items():
                 length = lengths.get(piece)

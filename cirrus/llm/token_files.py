@@ -27,7 +27,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cirrus.llm.encoding import PreTokenCache, pre_tokens, special_texts, whole_text_needed
+from cirrus.llm.encoding import worker_cache
 
 MAGIC, VERSION = b"PFOR", 1
 FILE_NAME = "ids-%06d.pfor"
@@ -136,23 +136,17 @@ def write_token_files(
     without added tokens, then `end_id`.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    special = special_texts(definition)
     shared = docs.sparkSession.sparkContext.broadcast(definition)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = PreTokenCache(shared.value, lambda ids: np.array(ids, "<u4").tobytes())
+        known = worker_cache(shared.value, "ids", bytes)
         end = np.uint32(end_id).tobytes()
         name = FILE_NAME % TaskContext.get().partitionId()
         out = TokenFileWriter()
         for batch in batches:
             first = len(out.ends)
             for text in batch.column(1).to_pylist():
-                text = text or ""
-                if whole_text_needed(text, special):
-                    ids = np.array(known.encode(text), "<u4").tobytes()
-                else:
-                    ids = b"".join(map(known.__getitem__, pre_tokens(text)))
-                out.add(np.frombuffer(ids + end, "<u4"))
+                out.add(np.frombuffer(known.whole(text or "") + end, "<u4"))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([name] * batch.num_rows, pa.string()), pa.array(range(first, len(out.ends)), pa.int64())],
                 ["doc_id", "file", "position"],
