@@ -8,7 +8,7 @@ measured AS (
   ORDER BY id, dt, received_at, obs_id),
 pairs AS (SELECT *, lead(dt) OVER w AS next_dt, lead(c) OVER w AS next_c FROM measured WINDOW w AS (PARTITION BY id ORDER BY dt)),
 hours AS (
-  SELECT *, unnest(range((dt // 3600 + 1) * 3600, next_dt, 3600)) AS at FROM pairs WHERE next_dt - dt <= 21600)
+  SELECT *, unnest(range((dt // 3600 + 1) * 3600, next_dt, 3600)) AS full_hour FROM pairs WHERE next_dt - dt <= 21600)
 SELECT id, to_timestamp(dt) AS hour, c AS temperature_c, CAST(0 AS BIGINT) AS gap_seconds FROM measured WHERE dt % 3600 = 0
 UNION ALL
-SELECT id, to_timestamp(at), c + (next_c - c) * (at - dt) / (next_dt - dt), next_dt - dt FROM hours
+SELECT id, to_timestamp(full_hour), c + (next_c - c) * (full_hour - dt) / (next_dt - dt), next_dt - dt FROM hours
