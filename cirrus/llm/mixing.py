@@ -1,14 +1,17 @@
 """Mixing sources to target weights by a low-discrepancy schedule.
 
-The documents of each source are shuffled and laid end to end. Golden-ratio points deal the
-slots of the mix to the sources, as many to each. A slot holds the same fraction of its source's
-target, however small the source is: the slots of a source take that many words in turn from
-its line, and begin again at its end. Every stretch of the mix thus holds the sources near their
+The documents of each source are shuffled and laid end to end in a line, which begins again at
+its end. Golden-ratio points, mapped through the cumulative shares of the sources, deal the slots
+of the mix. The slots of a source, ranked, take equally long blocks of its line in turn, which
+together make up its target. Blocks are about as long for all sources but the small ones, which
+get shorter blocks instead of few slots. Every stretch of the mix thus holds the sources near their
 shares.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,12 +21,18 @@ WORD = r"[^\x20\x09-\x0D]+"
 SLOTS = 65_536
 """Slots of the mix, at least."""
 
-SOURCE_SLOTS = 1_024
-"""Slots for each source, at least; it gets a few more or fewer, and so a few thousandths of its target."""
+SOURCE_SLOTS = 64
+"""Slots of each source, at least, give or take a few."""
+
+LARGEST_BLOCK = 1_000_000
+"""Words of a block, at most, give or take a few; a larger corpus has more slots."""
 
 CHUNK = 10_000
 """Rows that one task puts in order together."""
 
+CELLS = 4_096
+"""Equal parts of the range of points, at least, by which points find their source."""
+
 GOLDEN = 0.6180339887498949
 
 
@@ -78,25 +87,32 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...], epochs: float,
     return table.select("source", "source_no", "documents", "source_size", target.alias("target"))
 
 
-def _schedule(targets: DataFrame, most: int) -> DataFrame:
-    """`targets` with how the mix takes the line of each source.
+def _schedule(targets: DataFrame) -> DataFrame:
+    """The slots of the mix: `source_no`, `rank` among the slots of its source from 0, and `slot`.
 
-    Adds `rounds`, how often it takes the whole line, and `rest`, how many words from the start
-    of the line it takes once more.
+    A source's share of the slots is that of its target, but at least a third of an equal share.
     """
-    sources = targets.count()
-    each = max(SOURCE_SLOTS, -(-SLOTS // max(1, sources)))
-    points = targets.sparkSession.range(sources * each).select(((F.col("id") + 0.5) * GOLDEN % 1).alias("point"))
-    dealt = points.groupBy((F.floor(F.col("point") * sources) + 1).alias("source_no")).agg(F.count("*").alias("slots"))
-    words = F.least(F.round(F.col("target") * F.col("slots") / each), most * F.col("source_size")).cast("long")
-    size = F.greatest("source_size", F.lit(1))
-    return (
-        targets.join(dealt, "source_no")
-        .withColumn("words", words)
-        .withColumn("rounds", F.floor(F.col("words") / size))
-        .withColumn("rest", F.col("words") - F.col("rounds") * F.col("source_size"))
-        .drop("words")
+    sources, words = targets.agg(F.count("*"), F.sum("target")).first()
+    slots = max(SLOTS, 3 * SOURCE_SLOTS * sources, -(-int(words or 0) // LARGEST_BLOCK))
+    cells = max(CELLS, 16 * sources)
+    share = F.greatest(F.col("target") / F.lit(float(words or 1)), F.lit(0.5 / max(1, sources)))
+    up_to = F.sum("share").over(Window.orderBy("source_no"))
+    shares = (
+        targets.select("source_no", share.alias("share"))
+        .withColumn("high", up_to)
+        .withColumn("low", F.lag("high", 1, 0.0).over(Window.orderBy("source_no")))
+        .withColumn("whole", F.sum("share").over(Window.partitionBy()))
+        .select("source_no", (F.col("low") / F.col("whole")).alias("low"), (F.col("high") / F.col("whole")).alias("high"))
+    )
+    in_cells = shares.withColumn("cell", F.explode(F.sequence(F.floor(F.col("low") * cells), F.floor(F.col("high") * cells))))
+    points = targets.sparkSession.range(slots).select(F.col("id").alias("slot"), ((F.col("id") + 0.5) * GOLDEN % 1).alias("point"))
+    dealt = (
+        points.withColumn("cell", F.floor(F.col("point") * cells))
+        .join(in_cells, "cell")
+        .where("point >= low and point < high")
+        .select("source_no", "slot", F.floor(F.col("slot") / CHUNK).alias("chunk"))
     )
+    return _running(dealt, ["slot"], F.lit(1)).select("source_no", F.col("before").alias("rank"), "slot")
 
 
 def mixed(
@@ -108,13 +124,15 @@ def mixed(
     text_column: str = "text",
     source_column: str = "source",
 ) -> DataFrame:
-    """How much of every document the mix takes.
+    """How much of every document the mix takes, and where.
 
     Returns one row per input row: `doc_id`, `size` (words; 0 for null), `source_size`,
     `target` (words to take of its source), `taken` (words taken, repeats counted; at most
-    `most` times the size) and `copies` (how often its first word is taken; for a document
-    without words, 1). A null source is a source of its own. Equal inputs give
-    equal results. Other columns of `docs` are not read.
+    `most` times the size) and `places`, where the mix has its first word, once for each time that
+    it is taken: the number of the slot and, as its fraction, the part of the slot before the word.
+    The mix is the documents in the order of their places. A document without words has one
+    place. A null source is a source of its own. Equal inputs give equal results. Other
+    columns of `docs` are not read.
     """
     sizes = landed(
         docs.select(
@@ -125,27 +143,46 @@ def mixed(
         "sizes",
     )
     targets = landed(source_targets(sizes, weights, epochs, most), "targets")
-    schedule = landed(_schedule(targets, most), "schedule")
+    schedule = landed(_schedule(targets), "schedule")
+    words = F.least(F.round("target"), most * F.col("source_size")).cast("long")
+    sources = targets.join(schedule.groupBy("source_no").agg(F.count("*").alias("slots")), "source_no").withColumn("words", words)
 
     order = F.xxhash64("doc_id", "size")
-    placed = sizes.join(schedule, sizes["source"].eqNullSafe(schedule["source"])).select(
+    placed = sizes.join(sources, sizes["source"].eqNullSafe(sources["source"])).select(
         "doc_id",
         "size",
         "source_no",
         "source_size",
         "target",
-        "rounds",
-        "rest",
+        "words",
+        "slots",
         order.alias("order"),
         F.pmod(order, F.ceil(F.col("documents") / CHUNK)).alias("chunk"),
     )
-    once_more = F.least(F.greatest(F.col("rest") - F.col("before"), F.lit(0)), F.col("size"))
-    has_words = F.col("size") > 0
-    return _running(placed, ["order", "doc_id", "size"], F.col("size")).select(
+    lines = _running(placed, ["order", "doc_id", "size"], F.col("size"))
+
+    def with_place(rows: DataFrame, turn: int) -> DataFrame:
+        """Adds the words taken, and the place, when the mix takes the line for the `turn`th time."""
+        start = F.col("before") + turn * F.col("source_size")
+        part = start * F.col("slots") / F.col("words")
+        # Documents without words take no room in the line, so they are dealt to all slots.
+        at = F.when(F.col("size") == 0, F.pmod("order", "slots") if turn == 0 else None).when(start < F.col("words"), part)
+        rank = F.least(F.floor(at), F.col("slots") - 1)
+        slots = schedule.select("source_no", F.col("rank").alias(f"rank_{turn}"), F.col("slot").alias(f"slot_{turn}"))
+        return (
+            rows.withColumn(f"taken_{turn}", F.least(F.greatest(F.col("words") - start, F.lit(0)), F.col("size")))
+            .withColumn(f"rank_{turn}", rank)
+            .withColumn(f"within_{turn}", at - rank)
+            .join(slots, ["source_no", f"rank_{turn}"], "left")
+            .withColumn(f"place_{turn}", F.col(f"slot_{turn}") + F.col(f"within_{turn}"))
+        )
+
+    turns = range(most)
+    return reduce(with_place, turns, lines).select(
         "doc_id",
         "size",
         "source_size",
         "target",
-        (F.col("rounds") * F.col("size") + once_more).alias("taken"),
-        F.when(has_words, F.col("rounds") + (once_more > 0).cast("int")).otherwise(1).cast("int").alias("copies"),
+        sum((F.col(f"taken_{i}") for i in turns), F.lit(0)).cast("long").alias("taken"),
+        F.array_compact(F.array(*(f"place_{i}" for i in turns))).alias("places"),
     )

@@ -83,8 +83,8 @@ def maximal_chats(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """How many words of each document a mix of the sources by weight takes."""
-    return mixed(read(spark, folder, "documents")).drop("copies")
+    """How many words of each document a mix of the sources by weight takes, and where in the mix."""
+    return mixed(read(spark, folder, "documents"))
 
 
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:

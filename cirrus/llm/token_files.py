@@ -24,7 +24,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.fs
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cirrus.llm.encoding import worker_cache
@@ -124,9 +124,15 @@ def _file_system(folder: str) -> tuple[pyarrow.fs.FileSystem, str]:
 
 
 def write_token_files(
-    docs: DataFrame, tokenizer_file: str, folder: str, end_id: int = 1, id_column: str = "doc_id", text_column: str = "text"
+    docs: DataFrame,
+    tokenizer_file: str,
+    folder: str,
+    end_id: int = 1,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    order: list[Column] | None = None,
 ) -> DataFrame:
-    """Encode every text and write the ids, in ascending order of document ids, below `folder`.
+    """Encode every text and write the ids below `folder`, by `order` or else by ascending document ids.
 
     `folder` is a path that all executors see. Each task writes one file for a range of ids;
     a retried task writes the same file again, and it appears only when complete. Null texts
@@ -160,8 +166,10 @@ def write_token_files(
                     file.write(part)
             system.move(partial, f"{path}/{name}")
 
-    rows = docs.select(F.col(f"`{id_column}`").cast("long").alias("doc_id"), F.col(f"`{text_column}`").alias("text"))
-    index = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text").mapInArrow(write, "doc_id long, file string, position long")
+    doc_id = F.col(f"`{id_column}`").cast("long")
+    keys = {f"order_{i}": key for i, key in enumerate(order or [doc_id])}
+    rows = docs.select(doc_id.alias("doc_id"), F.col(f"`{text_column}`").alias("text"), *(key.alias(name) for name, key in keys.items()))
+    index = rows.repartitionByRange(*keys).sortWithinPartitions(*keys, "text").mapInArrow(write, "doc_id long, file string, position long")
     path = posixpath.join(folder, "index")
     index.write.parquet(path)
     return docs.sparkSession.read.parquet(path)
@@ -198,14 +206,16 @@ def read_token_files(spark: SparkSession, folder: str, index: DataFrame) -> Data
     return each.join(F.broadcast(files), "file", "left_semi").mapInArrow(read, "file string, position long, n_tokens long, ids_crc32 long")
 
 
-def encode_corpus(docs: DataFrame, tokenizer_file: str, folder: str, end_id: int = 1) -> DataFrame:
+def encode_corpus(
+    docs: DataFrame, tokenizer_file: str, folder: str, end_id: int = 1, order: list[Column] | None = None
+) -> DataFrame:
     """Write the token files of `docs` and return what reading them back gives per document.
 
     Returns `doc_id`, `start` (ids of all documents before it), `n_tokens` (with the end id),
     `ids_crc32`, `file` and `position`.
     """
     spark = docs.sparkSession
-    index = write_token_files(docs, tokenizer_file, folder, end_id)
+    index = write_token_files(docs, tokenizer_file, folder, end_id, order=order)
     path = posixpath.join(folder, "read-back")
     read_token_files(spark, folder, index).write.parquet(path)
     back = spark.read.parquet(path)

@@ -39,15 +39,20 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents as often as the mix of sources takes them: not at all, once or twice."""
-    copies = mixed(docs).groupBy(F.col("doc_id").alias("_id")).agg(F.min("copies").alias("_copies")).where("_copies > 0")
-    taken = docs.join(copies, docs["doc_id"].eqNullSafe(copies["_id"]))
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*docs.columns)
+    """Documents as often as the mix of sources takes them, not at all, once or twice, in its order."""
+    rows = docs.toDF(*(f"in_{i}" for i in range(len(docs.columns))))
+    doc_id = F.col(rows.columns[[c.lower() for c in docs.columns].index("doc_id")])
+    # Rows that repeat an id go to the same places.
+    places = mixed(docs).groupBy(F.col("doc_id").alias("id")).agg(F.min(F.struct(F.size("places"), "places"))["places"].alias("places"))
+    taken = rows.join(places, doc_id.eqNullSafe(F.col("id"))).withColumn("place", F.explode("places"))
+    return taken.repartitionByRange("place", doc_id).sortWithinPartitions("place", doc_id).select(*rows.columns).toDF(*docs.columns)
 
 
 def token_files(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Packed token files of all documents, and each document's place in them."""
-    return encode_corpus(docs, tokenizer_path("word_bpe_49k.json"), run_folder(spark, "token-files"))
+    """Packed token files of all documents, in the order of their rows in `docs`, and each document's place in them."""
+    row = docs.metadataColumn("_metadata")
+    order = [row["file_name"], row["row_index"]]
+    return encode_corpus(docs, tokenizer_path("word_bpe_49k.json"), run_folder(spark, "token-files"), order=order)
 
 
 STAGES = [

@@ -348,6 +348,23 @@ def test_mixing_reaches_tiny_sources(spark):
     rows = [(i, " ".join(["w"] * 5_000), "large") for i in range(400)] + [(1_000 + i, "a few words", f"tiny {i}") for i in range(3_000)]
     table = spark.createDataFrame(rows, "doc_id long, text string, source string")
     got = mixed(table).join(table.select("doc_id", "source"), "doc_id").groupBy("source")
-    sums = got.agg(F.first("target").alias("target"), F.sum("taken").alias("taken"), F.sum("copies").alias("copies")).toPandas()
-    assert len(sums) == 3_001 and (sums["copies"] > 0).all()
+    sums = got.agg(F.first("target").alias("target"), F.sum("taken").alias("taken"), F.sum(F.size("places")).alias("places")).toPandas()
+    assert len(sums) == 3_001 and (sums["places"] > 0).all()
     assert ((sums["taken"] - sums["target"]).abs() <= 0.01 * sums["target"]).all()
+
+
+def test_every_stretch_of_the_mix_has_all_sources_near_their_shares(spark):
+    rng = random.Random(3)
+    rows = [(i, " ".join(["w"] * rng.randrange(20, 60)), rng.choice("aaaaaaabbcc")) for i in range(6_000)]
+    rows += [(10_000 + i, "a few words", "tiny") for i in range(40)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    got = mixed(table).join(table.select("doc_id", "source"), "doc_id").withColumn("place", F.explode("places")).toPandas()
+    assert not got.duplicated("place").any()
+    assert (got.groupby("doc_id").size() == -(-got.groupby("doc_id")["taken"].first() // got.groupby("doc_id")["size"].first())).all()
+    order = got.sort_values("place").reset_index(drop=True)
+    whole = order.groupby("source")["size"].sum() / order["size"].sum()
+    for start in range(0, len(order) - 1_000, 500):
+        stretch = order[start : start + 1_000]
+        shares = stretch.groupby("source")["size"].sum() / stretch["size"].sum()
+        assert set(shares.index) == {"a", "b", "c", "tiny"}
+        assert (shares - whole).abs().max() < 0.01
