@@ -2,9 +2,9 @@
 
 The block elements of a page form a tree. The trees of a host's pages are aligned by simple
 tree matching into one template, whose nodes remember the texts that every page has there. Those
-texts belong to the template; other text is content, unless
+texts belong to the template, wherever they stand; other text is content, unless
 its element is marked as a menu, an advert, a form or the like. Within an article, where
-ids and words of class names tell its subjects, only whole class names mark an element.
+words of ids and class names tell its subjects, only whole names mark an element.
 """
 
 from __future__ import annotations
@@ -40,12 +40,13 @@ MARKS = frozenset(
 """Words of class names and ids that mark page furniture outside articles."""
 
 ARTICLE_MARKS = frozenset(
-    "ad-container addtoany_share_save_container adsbygoogle advertisement article-share breadcrumbs comment-form comment-list "
-    "comments comments-area comments-section newsletter-form newsletter-signup post-share related-articles related-posts share-bar "
-    "share-buttons share-links sharedaddy social-buttons social-icons social-links social-share sponsored-content "
-    "subscribe-form".split()
+    "ad-banner ad-container ad-slot ad-wrapper addtoany_share_save_container adsbygoogle advertisement article-share breadcrumbs "
+    "comment-form comment-list comments comments-area comments-section cookie-banner cookie-bar cookie-consent cookie-notice "
+    "disqus_thread newsletter-form newsletter-signup post-share related-articles related-posts share-bar "
+    "share-buttons share-links sharedaddy sidebar site-footer site-header social-buttons social-icons social-links social-share "
+    "sponsored-content subscribe-form".split()
 )
-"""Whole class names that mark page furniture within articles."""
+"""Whole class names and ids that mark page furniture within articles."""
 
 ROLES = frozenset("alert banner complementary contentinfo dialog form menu menubar navigation search".split())
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}, "body": {"head", "title"}}
@@ -55,22 +56,35 @@ DEPTH = 50
 """Elements nested deeper count as part of their ancestor at this depth."""
 
 ENOUGH = 3
-"""Pages that must agree before a text counts as the host's template."""
+"""Different pages that must agree before a text counts as the host's template."""
+
+ENOUGH_IN_ARTICLES = 5
+"""The same for text within articles."""
+
+TRIMMED_EVERY = 256
+"""Pages after which a growing template loses its rare nodes."""
+
+RARE = 20
+"""A node is rare if under a RAREth of the host's pages have it."""
 
 HOSTS_HELD = 2_000
 
 
 class Node:
-    __slots__ = ("children", "depth", "label", "left_out", "main", "tag", "text")
+    __slots__ = ("article", "children", "depth", "heads_main", "label", "left_out", "main", "tag", "text")
 
     def __init__(self, tag: str, attrs: dict[str, str | None], above: Node | None):
         self.tag, self.children, self.text = tag, [], 0
-        self.label = f"{tag} {attrs.get('class') or ''}".strip()
+        classes = (attrs.get("class") or "").lower().split()
+        # Names with digits, such as post-17, differ from page to page.
+        self.label = " ".join([tag, *(c for c in classes if not re.search(r"\d", c))])
         self.depth = above.depth + 1 if above else 0
+        self.article = tag == "article" or bool(above and above.article)
         self.main = tag in ("article", "main") or bool(above and above.main)
-        classes = (attrs.get("class") or "").lower().split()
+        self.heads_main = not self.article and self.main and (tag == "header" or above.heads_main)
         if self.main:
-            marked = not ARTICLE_MARKS.isdisjoint(classes)
+            name = "" if tag in HEADINGS else (attrs.get("id") or "").lower()
+            marked = not ARTICLE_MARKS.isdisjoint([*classes, name])
         else:
             # A class such as has-sidebar tells what is inside, which may be the whole page.
             words = {w for c in classes if not c.startswith(("has-", "no-", "with-")) for w in re.split(r"[^a-z]+", c)}
@@ -99,6 +113,7 @@ class Page(HTMLParser):
         self.feed(html)
         self.close()
         self._end_block()
+        self.has_article = any(node.article for node, _ in self.blocks)
         self.root.text = crc32("\n".join(text for _, text in self.blocks).encode("utf-8", "replace")) or 1
 
     def _end_block(self) -> None:
@@ -144,20 +159,21 @@ class Page(HTMLParser):
         self.waiting.append(data)
 
 
-def tree_of(node: Node) -> list:
-    """The node as [label, pages, texts, children]; neighbours of one label become one child.
+def tree_of(node: Node, page: int | None = None) -> list:
+    """The node as [label, pages, texts, children, some]; neighbours of one label become one child.
 
     `texts` are checksums of the texts that all pages have at the node; the root's is that of the
-    whole page.
+    whole page. `some` are such checksums of up to ENOUGH_IN_ARTICLES different pages that have the node.
     """
+    page = node.text if page is None else page
     children: list[list] = []
     for child in node.children:
-        own = tree_of(child)
+        own = tree_of(child, page)
         if children and children[-1][0] == own[0]:
             children[-1] = merged(children[-1], own, repeat=True)
         else:
             children.append(own)
-    return [node.label, 1, {node.text} if node.text else set(), children]
+    return [node.label, 1, {node.text} if node.text else set(), children, [page]]
 
 
 def _best(a: list[list], b: list[list]) -> list[list[int]]:
@@ -202,8 +218,22 @@ def merged(a: list, b: list, repeat: bool = False) -> list:
         i, j = x + 1, y + 1
     if repeat:
         a[2].update(b[2])
-        return [a[0], a[1], a[2], children]
-    return [a[0], a[1] + b[1], set(a[2]).intersection(b[2]), children]
+        return [a[0], a[1], a[2], children, a[4]]
+    some = a[4] if len(a[4]) == ENOUGH_IN_ARTICLES else sorted({*a[4], *b[4]})[:ENOUGH_IN_ARTICLES]
+    return [a[0], a[1] + b[1], set(a[2]).intersection(b[2]), children, some]
+
+
+def _trimmed(node: list, least: float) -> list:
+    return [*node[:3], [_trimmed(x, least) for x in node[3] if x[1] >= least], node[4]]
+
+
+def with_pages(template: list | None, more: list) -> list:
+    """The template of a host with the pages of another template or page; it stays about as large as a few pages."""
+    if template is None:
+        return more
+    both = merged(template, more)
+    grown = both[1] // TRIMMED_EVERY > template[1] // TRIMMED_EVERY
+    return _trimmed(both, both[1] / RARE) if grown else both
 
 
 def main_text(html: str, template: list | None) -> str:
@@ -219,17 +249,23 @@ def main_text(html: str, template: list | None) -> str:
             else:
                 groups.append([node])
         for i, j in aligned([[g[0].label, 1, 0, []] for g in groups], [[k[0], 1, 0, []] for k in known]):
-            texts = set(known[j][2]) if known[j][1] >= ENOUGH else set()
+            enough = ENOUGH_IN_ARTICLES if groups[i][0].main else ENOUGH
+            texts = set(known[j][2]) if len(known[j][4]) >= enough else set()
             if groups[i][0].tag == "p" and any(node.text and node.text not in texts for node in groups[i]):
                 texts = set()  # a paragraph beside one that differs is prose, even if it recurs
             for node in groups[i]:
-                if node.text in texts and not node.main:
+                if node.text in texts:
                     constant.add(id(node))
                 compare(node.children, known[j][3])
 
     if template and not template[2]:  # pages that are all the same do not tell template from content
         compare(page.root.children, template[3])
-    return "\n".join(text for node, text in page.blocks if not node.left_out and id(node) not in constant)
+    return "\n".join(
+        text
+        for node, text in page.blocks
+        # A header in the main part is the site's if an article of its own follows.
+        if not (node.left_out or id(node) in constant or (node.heads_main and page.has_article))
+    )
 
 
 def _templates(pages: DataFrame) -> DataFrame:
@@ -246,7 +282,7 @@ def _templates(pages: DataFrame) -> DataFrame:
         for batch in batches:
             for host, html in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 tree = tree_of(Page(html).root)
-                known[host] = merged(known[host], tree) if host in known else tree
+                known[host] = with_pages(known.get(host), tree)
             if len(known) >= HOSTS_HELD:
                 yield rows(known)
                 known = {}
@@ -259,7 +295,7 @@ def _templates(pages: DataFrame) -> DataFrame:
                 if host not in known and known:
                     yield rows(known)
                     known = {}
-                known[host] = merged(known[host], json.loads(template)) if host in known else json.loads(template)
+                known[host] = with_pages(known.get(host), json.loads(template))
         yield rows(known)
 
     schema = "host string, template string"
@@ -272,9 +308,9 @@ def page_texts(pages: DataFrame) -> DataFrame:
 
     Returns `page_id`, `url`, `text` (blocks joined by line ends, white space within a block
     made one space, character references decoded; empty if there is none) and `n_chars`. A null
-    page is empty. Pages without a host, and hosts with fewer than ENOUGH pages, have no template:
-    all their unmarked text is content. Text within an article is content even if it recurs, and so
-    is a paragraph in a row with others that differ from page to page.
+    page is empty. Pages without a host, and hosts with fewer than ENOUGH different pages, have no
+    template: all their unmarked text is content. Within articles it takes ENOUGH_IN_ARTICLES pages.
+    A paragraph in a row with others that differ from page to page is content even if it recurs.
     """
     host = F.lower(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1))
     hosted = pages.select("page_id", "url", "html", F.when(host != "", host).alias("host"))
