@@ -23,15 +23,22 @@ FREQUENT = 10_000
 TRACKED = 50_000
 """Counters of the sketch that finds the frequent pre-tokens."""
 
+GROUPS = 100
+"""Groups of tasks whose sketches are merged first, so that no task merges those of all."""
+
 
 def frequent_pre_tokens(docs: DataFrame, text_column: str = "text") -> list[str]:
     """About the FREQUENT most frequent pre-tokens of all texts, by a mergeable sketch.
 
     Only sketches of at most TRACKED counters leave the tasks.
     """
-    words = docs.select(F.explode(F.split(F.col(f"`{text_column}`"), " ")).alias("word")).where("word != ''")
-    top = words.agg(F.expr(f"approx_top_k(word, {FREQUENT}, {TRACKED})").alias("top")).first()["top"]
-    return [f" {x['item']}" for x in top or []]
+    group = (F.spark_partition_id() % GROUPS).alias("group")
+    words = docs.select(group, F.explode(F.split(F.col(f"`{text_column}`"), " ")).alias("word")).where("word != ''")
+    sketches = words.groupBy("group").agg(F.expr(f"approx_top_k_accumulate(word, {TRACKED})").alias("sketch"))
+    # Grouped by a constant, a corpus without words gives no row instead of a sketch that cannot be read.
+    whole = sketches.groupBy(F.lit(0)).agg(F.expr(f"approx_top_k_combine(sketch, {TRACKED})").alias("sketch"))
+    row = whole.select(F.expr(f"approx_top_k_estimate(sketch, {FREQUENT})").alias("top")).first()
+    return [f" {x['item']}" for x in row["top"]] if row else []
 
 
 def with_token_counts(

@@ -22,7 +22,7 @@ from cirrus.llm.decontamination import Benchmark, _overlaps, decontaminated, wit
 from cirrus.llm.fingerprints import containment, distinct_shingles, merged, merged_by, resemblance, sketch
 from cirrus.llm.licenses import TEXTS, with_licenses
 from cirrus.llm.mixing import mixed
-from cirrus.llm.token_counts import with_token_counts
+from cirrus.llm.token_counts import frequent_pre_tokens, with_token_counts
 from cirrus.llm.token_files import encode_corpus
 from cirrus.llm.toxicity import learn_weights, segments, with_toxicity
 
@@ -368,3 +368,9 @@ def test_every_stretch_of_the_mix_has_all_sources_near_their_shares(spark):
         shares = stretch.groupby("source")["size"].sum() / stretch["size"].sum()
         assert set(shares.index) == {"a", "b", "c", "tiny"}
         assert (shares - whole).abs().max() < 0.01
+
+
+def test_frequent_pre_tokens(spark):
+    table = spark.createDataFrame([("the cat and the dog",), ("the end",), (None,), ("",)], "text string").repartition(3)
+    assert frequent_pre_tokens(table)[0] == " the"
+    assert frequent_pre_tokens(table.limit(0)) == frequent_pre_tokens(table.where("text is null")) == []
