@@ -36,7 +36,7 @@ def frequent_pre_tokens(docs: DataFrame, text_column: str = "text") -> list[str]
     words = docs.select(group, F.explode(F.split(F.col(f"`{text_column}`"), " ")).alias("word")).where("word != ''")
     sketches = words.groupBy("group").agg(F.expr(f"approx_top_k_accumulate(word, {TRACKED})").alias("sketch"))
     # Grouped by a constant, a corpus without words gives no row instead of a sketch that cannot be read.
-    whole = sketches.groupBy(F.lit(0)).agg(F.expr(f"approx_top_k_combine(sketch, {TRACKED})").alias("sketch"))
+    whole = sketches.groupBy(F.lit("all")).agg(F.expr(f"approx_top_k_combine(sketch, {TRACKED})").alias("sketch"))
     row = whole.select(F.expr(f"approx_top_k_estimate(sketch, {FREQUENT})").alias("top")).first()
     return [f" {x['item']}" for x in row["top"]] if row else []
 
