@@ -2,17 +2,17 @@
 
 Each micro-batch adds a segment, a folder of files, and then lists it with the range of batches
 that it covers. Merging writes the rows of neighbouring small segments into one with few large
-files and lists that. Readers take the listed segments that no wider one covers. A segment counts
-from the moment it is listed, in one step, so a merge or a micro-batch cut short changes nothing,
-and a micro-batch delivered again adds no rows. One stream feeds a folder. Covered segments stay
-until a retention job removes them.
+files and lists that. A merged segment is merged again once the newer ones have grown to its size,
+so that a row is rewritten a few times only, however long the stream runs. Readers take the listed
+segments that no wider one covers. A segment counts from the moment it is listed, in one step, so a
+merge or a micro-batch cut short changes nothing, and a micro-batch delivered again adds no rows.
+One stream feeds a folder. Covered segments stay until a retention job removes them.
 """
 
 from __future__ import annotations
 
 import posixpath
 import uuid
-from itertools import groupby
 
 from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
@@ -26,6 +26,9 @@ LISTED = "first bigint, last bigint, bytes bigint"
 LARGE = 128 * 1024 * 1024
 """Bytes from which a segment is left alone."""
 
+SMALL = 8 * 1024 * 1024
+"""Bytes up to which a segment is merged with newer ones of any size."""
+
 
 class CsvSegments:
     """The segments of one warehouse folder."""
@@ -39,8 +42,9 @@ class CsvSegments:
         path = posixpath.join(self.segments_path, segment)
         rows.select(*WAREHOUSE.fieldNames()).write.options(**WAREHOUSE_CSV_OPTIONS).csv(path)
         # A folder for each entry, since the stream and a merge may list segments at the same time.
-        entry = self.spark.createDataFrame([(first, last, self.files.size(path))], LISTED)
-        entry.coalesce(1).write.parquet(posixpath.join(self.listed_path, f"segment={segment}"))
+        values = {"first": first, "last": last, "bytes": self.files.size(path)}
+        entry = self.spark.range(0, 1, 1, 1).select(*[F.lit(v).cast("long").alias(c) for c, v in values.items()])
+        entry.write.parquet(posixpath.join(self.listed_path, f"segment={segment}"))
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         self._add(rows, batch_id, batch_id)
@@ -64,13 +68,24 @@ class CsvSegments:
         """All rows, each once."""
         return self._rows_of(self.current())
 
-    def merge(self, large: int = LARGE) -> int:
-        """Merge neighbouring segments smaller than `large` bytes; returns how many went into others."""
+    def merge(self, large: int = LARGE, small: int = SMALL) -> int:
+        """Merge neighbouring segments smaller than `large` bytes; returns how many went into others.
+
+        One of more than `small` bytes waits until the newer ones beside it are as large together.
+        """
+        runs: list[list[Row]] = [[]]
+        newer = 0
+        for segment in reversed(self.current()):
+            if segment.bytes >= large or segment.bytes > max(small, newer):
+                runs.append([])
+                newer = 0
+            if segment.bytes < large:
+                runs[-1].insert(0, segment)
+                newer += segment.bytes
         merged = 0
-        for is_small, group in groupby(self.current(), lambda x: x.bytes < large):
-            segments = list(group)
-            if is_small and len(segments) > 1:
+        for run in runs:
+            if len(run) > 1:
                 # Spark makes as many files as the rows' size asks for.
-                self._add(self._rows_of(segments).hint("rebalance"), segments[0].first, segments[-1].last)
-                merged += len(segments)
+                self._add(self._rows_of(run).hint("rebalance"), run[0].first, run[-1].last)
+                merged += len(run)
         return merged

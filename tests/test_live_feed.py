@@ -107,3 +107,20 @@ def test_merged_segments_hold_each_row_once(spark, monkeypatch):
     segments.append(batch(5), 5)
     assert segments.merge(large=1) == 0 and segments.merge() == 2
     assert len(held()) == 18 and segments.read().agg(F.max("creation_time")).first()[0] is not None
+
+
+def test_a_merged_segment_waits_for_newer_ones_of_its_size(spark):
+    segments = CsvSegments(spark, fresh("tiers"))
+
+    def append(number):
+        # Made-up readings for the test.
+        rows = spark.range(20).selectExpr("'hue' city_name", "20.5D temperature", "cast(id as int) humidity", "timestamp'2025-04-01' creation_time", "date'2025-04-01' creation_date")
+        segments.append(rows, number)
+
+    for number in range(4):
+        append(number)
+    assert segments.merge(small=1) == 4
+    for number, merged in ((4, 0), (5, 2), (6, 0), (7, 4)):
+        append(number)
+        assert segments.merge(small=1) == merged, number
+    assert [(x.first, x.last) for x in segments.current()] == [(0, 7)] and segments.read().count() == 160
