@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 
 from cirrus.functions.observation import REPORT_LABELS, REPORT_SCHEMA
 from cirrus.schemas import WAREHOUSE
+from cirrus.session import with_setting
 
 # Options that make Spark's CSV round-trip exactly: quotes doubled inside quoted fields,
 # white space kept, nulls as empty fields, date-times without a zone or fraction.
@@ -90,13 +91,20 @@ def write_run_reports(labelled_with_stamp: DataFrame, root: str) -> None:
 
     Only the stamps present in the input are replaced; other runs' folders stay untouched.
     """
-    write_csv(labelled_with_stamp, root, header=True, mode="overwrite", partition_by=["run_stamp"], file_prefix=RUN_FILE_PREFIX)
+    # Each run costs a new folder and file, however few its rows, so a run's rows stay together
+    # (those of a very large one are split) and tasks are not merged by the size of their rows.
+    rows = labelled_with_stamp.hint("rebalance", "run_stamp")
+    with with_setting(rows.sparkSession, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        write_csv(rows, root, header=True, mode="overwrite", partition_by=["run_stamp"], file_prefix=RUN_FILE_PREFIX)
 
 
 def read_run_reports(spark: SparkSession, root: str) -> DataFrame:
     """All archived runs, with run_stamp taken from the folder name as text."""
     schema = T.StructType(list(LABELLED_SCHEMA.fields) + [T.StructField("run_stamp", T.StringType())])
-    return read_csv(spark, root, schema, header=True)
+    # By default Spark starts a task for each run's folder to list its one file.
+    tasks = str(4 * spark.sparkContext.defaultParallelism)
+    with with_setting(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", tasks):
+        return read_csv(spark, root, schema, header=True)
 
 
 def write_single_run(labelled: DataFrame, root: str, stamp: str) -> str:
