@@ -45,6 +45,9 @@ RESPONSE_SCHEMA = T.StructType(
 
 API_KEY_ENV = "WEATHER_API_KEY"
 
+# A wake-up late by up to this share of a task's pause is made good by the next pause.
+LATE = 0.05
+
 
 def http_transport(
     api_key_env: str = API_KEY_ENV,
@@ -93,8 +96,11 @@ def recorded_transport(request: dict):
     return (None if status is None else int(status)), body, error
 
 
-def _fetch_batches(transport: Transport, seconds: float, tasks: int, schema: T.StructType, keep: tuple[str, ...]):
+def _fetch_batches(transport: Transport, seconds: float, tasks: int, schema: T.StructType, keep: tuple[str, ...], order: str | None):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        if order is not None:
+            received = list(batches)
+            batches = [pd.concat(received).sort_values(order)] if received else []
         turn = TaskContext.get().partitionId() % tasks + 1
         due = time.monotonic() + turn * seconds
         for batch in batches:
@@ -102,7 +108,8 @@ def _fetch_batches(transport: Transport, seconds: float, tasks: int, schema: T.S
             for request in batch.to_dict("records"):
                 time.sleep(max(0.0, due - time.monotonic()))
                 started = time.monotonic()
-                due = started + tasks * seconds
+                # A slow answer puts off the requests after it; a slightly late wake-up does not.
+                due = max(due, started - LATE * tasks * seconds) + tasks * seconds
                 try:
                     status, body, error = transport(request)
                 except Exception as e:  # a failed fetch becomes a row, never a failed task
@@ -133,13 +140,14 @@ def fetch(
     seconds: float = 0.0,
     tasks: int | None = None,
     keep: tuple[str, ...] = (),
+    order: str | None = None,
 ) -> DataFrame:
     """One raw response row per request row (columns location_id, query, url and any others).
 
     Requests are spread over `partitions` tasks, by default as many as the cluster runs at once;
     rows that are already dealt to a number of `tasks` stay there. All tasks together
     make at most one request in `seconds`. Request columns named in `keep` are copied to
-    the response rows.
+    the response rows. With `order`, a task holds all its requests and makes them in the order of that column.
     """
     # Ship this module's code with the task so executors need no installed copy of it.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -147,7 +155,7 @@ def fetch(
     if tasks is None:
         tasks = partitions or requests.sparkSession.sparkContext.defaultParallelism
         requests = requests.repartition(tasks)
-    return requests.mapInPandas(_fetch_batches(transport, seconds, tasks, schema, keep), schema)
+    return requests.mapInPandas(_fetch_batches(transport, seconds, tasks, schema, keep, order), schema)
 
 
 def poll_requests(locations: DataFrame) -> DataFrame:
@@ -158,12 +166,17 @@ def poll_requests(locations: DataFrame) -> DataFrame:
 
 
 def indexed(requests: DataFrame) -> DataFrame:
-    """Requests numbered 0..n-1 in location order.
+    """Requests numbered 0..n-1 in location order (`slot`), kept for repeated use.
 
-    The location table does not grow with the data (tens of thousands of rows at most), so
-    numbering it in one task is bounded work.
+    They are cut into ranges of locations, and numbered in each range after the ranges before it.
     """
-    return requests.withColumn("slot", F.row_number().over(Window.orderBy("location_id")) - 1)
+    ranges = requests.repartitionByRange("location_id").withColumn("range", F.spark_partition_id())
+    within = F.row_number().over(Window.partitionBy("range").orderBy("location_id"))
+    placed = ranges.withColumn("within", within).persist()
+    sizes = placed.groupBy("range").agg(F.count("*").alias("size"))
+    before = F.sum("size").over(Window.orderBy("range")) - F.col("size")
+    starts = sizes.select("range", before.alias("start"))
+    return placed.join(F.broadcast(starts), "range").withColumn("slot", F.col("start") + F.col("within") - 1).drop("range", "within", "start")
 
 
 def poll_stream(
@@ -171,18 +184,23 @@ def poll_stream(
 ) -> DataFrame:
     """Poll the requests in turn, round after round, as a stream of raw responses.
 
-    Each micro-batch makes the next `per_batch` requests in `tasks` tasks that share one rate. Each
+    Each micro-batch makes the next `per_batch` requests in `tasks` tasks that share one rate, or in
+    as many as the cluster runs at once: tasks that wait for others would leave their turns unused. Each
     response row carries the request's `number` in the whole job, from 0, and its `round`, from 1.
     `requests` that already have these two columns are made once, in that order, and the stream has
     then no more to give.
     """
+    tasks = min(tasks, spark.sparkContext.defaultParallelism)
+    keep = ("number", "round", *keep)
     if "number" in requests.columns:
         due = polls(spark, per_batch, tasks, requests.count()).join(requests, "number")
-    else:
-        slots = indexed(requests).persist()
-        n = slots.count()
-        number = F.col("number")
-        due = polls(spark, per_batch, tasks).select("number", (number % n).alias("slot"), (F.floor(number / n) + 1).cast("int").alias("round"))
-        # The request table is bounded by the location table, so it is broadcast to the stream.
-        due = due.join(F.broadcast(slots), "slot").drop("slot")
-    return fetch(due, transport, seconds=seconds, tasks=tasks, keep=("number", "round", *keep))
+        return fetch(due, transport, seconds=seconds, tasks=tasks, keep=keep)
+    slots = indexed(requests)
+    n = slots.count()
+    number = F.col("number")
+    due = polls(spark, per_batch, tasks).select("number", (number % n).alias("slot"), (F.floor(number / n) + 1).cast("int").alias("round"))
+    # The numbers of one micro-batch go to the requests, so that only the requests that are due
+    # move, each to the task whose turn it is.
+    due = slots.join(F.broadcast(due), "slot").drop("slot")
+    due = due.repartitionById(tasks, (number % per_batch % tasks).cast("int"))
+    return fetch(due, transport, seconds=seconds, tasks=tasks, keep=keep, order="number")

@@ -6,6 +6,9 @@ import datetime as dt
 import os
 import tempfile
 
+from pyspark.sql import functions as F
+
+from cirrus.session import with_setting
 from cirrus.sources import api
 from cirrus.streaming.runner import appending, run_live, stop_after_batches
 
@@ -75,3 +78,28 @@ def test_polling_goes_on_after_a_restart(spark):
         stop_after_batches(run_live(appending(stream, "parquet", sink), os.path.join(out, "checkpoint"), "0 seconds"), 2)
     got = sorted((r.number, r.round, r.location_id) for r in spark.read.parquet(sink).collect())
     assert len(got) >= 16 and got == [(k, k // 3 + 1, 7 + k % 3) for k in range(len(got))]
+
+
+def test_polling_keeps_its_rate_with_more_tasks_than_cores(spark):
+    # Made-up locations for the test.
+    requests = spark.createDataFrame([(i, "hue", "https://api.weather.invalid") for i in range(160)], REQUEST)
+    out = tempfile.mkdtemp(prefix="cirrus-polls-")
+    tasks = 2 * spark.sparkContext.defaultParallelism
+    stream = api.poll_stream(spark, requests, lambda request: (200, "{}", None), per_batch=160, seconds=0.05, tasks=tasks)
+    stop_after_batches(run_live(appending(stream, "parquet", os.path.join(out, "answers")), os.path.join(out, "checkpoint"), "0 seconds"), 1)
+    rows = spark.read.parquet(os.path.join(out, "answers")).where("round = 1").collect()
+    times = [r.fetched_at for r in sorted(rows, key=lambda r: r.number)]
+    assert [r.location_id for r in sorted(rows, key=lambda r: r.number)] == list(range(160))
+    # One request every 0.05 s takes 8 s; tasks that wait for a free core would double that.
+    assert 7 < (max(times) - min(times)).total_seconds() < 12
+
+
+def test_requests_are_numbered_in_location_order_in_parallel(spark):
+    # Made-up locations for the test, one of them twice and one without an id.
+    ids = [(i * 7919) % 5003 for i in range(5000)] + [17, None]
+    requests = spark.createDataFrame([(i, "hue", "https://api.weather.invalid") for i in ids], REQUEST)
+    with with_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        slots = api.indexed(requests)
+        rows = slots.withColumn("task", F.spark_partition_id()).collect()
+    assert [r.location_id for r in sorted(rows, key=lambda r: r.slot)] == sorted(ids, key=lambda i: -1 if i is None else i)
+    assert sorted(r.slot for r in rows) == list(range(len(ids))) and len({r.task for r in rows}) > 1
