job_live_feed: let each consumer finish its micro-batch before the last catch-up

Symptom: when the producer had finished, job_live_feed stopped both consumers at once; a micro-batch cut short was read, decoded and merged again from its start.
Evidence: for 33,195 landed responses the serving consumer read its 31,661 messages twice; for 332,035 a stage of 6 tasks was thrown away.
Fix: once the producer is done, each consumer ends the micro-batch that it is in and then stops.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1639 -> 1316 s, shuffle 0.57 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 4.57 -> 4.55 GB, longest task 28 -> 19 s, peak JVM execution memory of a task 117 -> 117 MB; at 6 GB of input CPU 3887 -> 2579 s, shuffle 4.29 -> 3.33 GB, spill 0.00 -> 0.00 GB, read 30.83 -> 26.69 GB, longest task 35 -> 28 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 1539 -> 1164 s, shuffle 0.87 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 5.74 -> 4.55 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 117 -> 117 MB.

@@ -72,7 +72,8 @@ def keep_running(
 ) -> None:
     """Run streams side by side until `done`, each with a checkpoint of its own below `checkpoints`.
 
-    One that fails is started again from its checkpoint; the others go on meanwhile.
+    One that fails is started again from its checkpoint; the others go on meanwhile. Once `done`, each
+    stops after the micro-batch it is in: one cut short would have to be made again from its start.
     """
     running: dict[str, StreamingQuery] = {}
     try:
@@ -85,11 +86,20 @@ def keep_running(
                     log.error("%s stopped and starts again: %s", name, query.exception())
                 running[name] = run_live(writer(), checkpoint_for(checkpoints, name), interval)
             time.sleep(pause_s)
+        for query in running.values():
+            finish_batch(query)
     finally:
         for query in running.values():
             query.stop()
 
 
+def finish_batch(query: StreamingQuery) -> None:
+    """Wait for the end of the micro-batch that a running query is in, if any."""
+    before = query.lastProgress
+    while query.isActive and query.status["isTriggerActive"] and query.lastProgress == before:
+        time.sleep(0.1)
+
+
 def run_for(query: StreamingQuery, seconds: float) -> None:
     """Time-boxed run: stop after `seconds` even if more input keeps arriving."""
     try:

@@ -9,6 +9,7 @@ import datetime as dt
 import json
 import os
 import tempfile
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from cirrus.plans.jobs import live_feed_job
 from cirrus.schemas import API_RESPONSES, WAREHOUSE
 from cirrus.sinks.segments import CsvSegments
 from cirrus.sinks.serving import ServingTable
-from cirrus.streaming.runner import keep_running
+from cirrus.streaming.runner import checkpoint_for, drain, keep_running
 
 NOON = dt.datetime(2025, 4, 1, 12, tzinfo=dt.timezone.utc)
 
@@ -81,6 +82,27 @@ def test_a_failed_part_starts_again_alone(spark):
     assert seen == {"good": [5], "bad": [5, 5]}
 
 
+def test_a_part_ends_with_its_micro_batch(spark):
+    folder, out = os.path.join(fresh("in"), "rows"), fresh("out")
+    spark.range(5).write.parquet(folder)
+    begun, counted = [], []
+
+    def slowly(batches):
+        time.sleep(3)
+        yield from batches
+
+    def write(batch, batch_id):
+        begun.append(batch_id)
+        counted.append(batch.mapInPandas(slowly, "id long").count())
+
+    def part():
+        return spark.readStream.schema("id long").parquet(folder).writeStream.foreachBatch(write)
+
+    keep_running({"slow": part}, out, lambda: bool(begun), "1 second", pause_s=0.1)
+    drain(part(), checkpoint_for(out, "slow"))
+    assert begun == [0] and counted == [5]
+
+
 def test_merged_segments_hold_each_row_once(spark, monkeypatch):
     segments = CsvSegments(spark, fresh("segments"))
     assert segments.read().count() == 0
