job_live_feed: publish messages without reading them back

Symptom: after each publication to a topic folder, all its messages were read again to find their last offset.
Evidence: for 332,035 landed responses job_live_feed read its 316,538 published messages once more than its consumers need.
Fix: the write itself reports the greatest offset; only a publication that was cut short is read.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1639 -> 1316 s, shuffle 0.57 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 4.57 -> 4.55 GB, longest task 28 -> 19 s, peak JVM execution memory of a task 117 -> 117 MB; at 6 GB of input CPU 3887 -> 2579 s, shuffle 4.29 -> 3.33 GB, spill 0.00 -> 0.00 GB, read 30.83 -> 26.69 GB, longest task 35 -> 28 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 1539 -> 1164 s, shuffle 0.87 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 5.74 -> 4.55 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 117 -> 117 MB.

@@ -14,11 +14,11 @@ from __future__ import annotations
 import posixpath
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cirrus.schemas import TOPIC_ENVELOPE, TOPIC_HEADERS
-from cirrus.session import Files, folder_exists
+from cirrus.session import Files
 
 DEFAULT_TOPIC_PARTITIONS = 8
 # Kafka's create-time timestamp type.
@@ -62,10 +62,10 @@ def _next_offset(spark: SparkSession, topic_dir: str) -> int:
 
     The record lives under a folder whose name starts with '_', which readers skip.
     """
-    path = posixpath.join(topic_dir, NEXT_OFFSET_DIR)
-    if folder_exists(spark, path):
+    path, files = posixpath.join(topic_dir, NEXT_OFFSET_DIR), Files(spark, topic_dir)
+    if files.exists(path):
         return spark.read.schema("next_offset bigint").parquet(path).first()[0]
-    if not folder_exists(spark, topic_dir):
+    if not files.exists(topic_dir):
         return 0
     # A folder landed without a record (say, copied from a broker): start above its offsets.
     top = spark.read.schema(TOPIC_ENVELOPE).parquet(topic_dir).agg(F.max("topic_offset")).first()[0]
@@ -111,9 +111,14 @@ def publish_values(
     """
     spark, name = messages.sparkSession, segment or uuid.uuid4().hex
     files, staged = Files(spark, topic_dir), posixpath.join(topic_dir, "_segments", name)
-    if not files.exists(posixpath.join(staged, "_SUCCESS")):
-        _envelopes(messages, topic, partitions, _next_offset(spark, topic_dir)).write.mode("overwrite").parquet(staged)
-    last = spark.read.schema(TOPIC_ENVELOPE).parquet(staged).agg(F.max("topic_offset")).first()[0]
+    greatest = F.max("topic_offset").alias("last")
+    if files.exists(posixpath.join(staged, "_SUCCESS")):
+        last = spark.read.schema(TOPIC_ENVELOPE).parquet(staged).agg(greatest).first()[0]
+    else:
+        written = Observation()
+        envelopes = _envelopes(messages, topic, partitions, _next_offset(spark, topic_dir)).observe(written, greatest)
+        envelopes.write.mode("overwrite").parquet(staged)
+        last = written.get["last"]
     if last is not None and last >= _next_offset(spark, topic_dir):
         _record_next_offset(spark, topic_dir, last + 1)
     for file in files.names(staged):

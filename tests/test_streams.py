@@ -9,6 +9,7 @@ import tempfile
 from functools import partial
 
 import pytest
+from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 
 from cirrus.operators.readings import decode_envelopes, warehouse_rows
@@ -313,3 +314,16 @@ def test_replayed_publication_adds_no_message(spark):
     publish_values(messages.limit(0), topic, "weather", segment="b")
     sent = spark.read.parquet(topic)
     assert sent.count() == sent.select("topic_offset").distinct().count() == 200
+
+
+def test_published_messages_are_not_read_back(spark, monkeypatch):
+    topic, read = os.path.join(fresh("publish"), "weather"), []
+    messages = spark.range(10).select(F.col("id").cast("string").cast("binary").alias("value"))
+    parquet = DataFrameReader.parquet
+    with monkeypatch.context() as watched:
+        watched.setattr(DataFrameReader, "parquet", lambda self, *paths: read.extend(paths) or parquet(self, *paths))
+        for some in (messages, messages.limit(0), messages):
+            publish_values(some, topic, "weather")
+    assert not [path for path in read if "_segments" in path]
+    sent = spark.read.parquet(topic)
+    assert sent.count() == sent.select("topic_offset").distinct().count() == 20
