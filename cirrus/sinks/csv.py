@@ -62,8 +62,8 @@ def write_csv(
     writer.csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType, header: bool) -> DataFrame:
-    return spark.read.schema(schema).options(**READ_OPTIONS).option("header", str(header).lower()).csv(path)
+def read_csv(spark: SparkSession, path: str, schema: T.StructType, header: bool, options: dict[str, str] | None = None) -> DataFrame:
+    return spark.read.schema(schema).options(**READ_OPTIONS, **(options or {})).option("header", str(header).lower()).csv(path)
 
 
 def write_report_snapshot(labelled: DataFrame, path: str, line_sep: str | None = None) -> None:
@@ -81,6 +81,10 @@ def read_report_snapshot(spark: SparkSession, path: str) -> DataFrame:
 
 RUN_FILE_PREFIX = "current_weather_data_"
 
+# The reader makes its buffers anew for each file, by default for a million characters and 20,480
+# columns. A run's report is a small file of few columns, so most of the work would go into them.
+SMALL_FILES = {"inputBufferSize": str(32 * 1024), "maxColumns": str(2 * len(LABELLED_SCHEMA))}
+
 
 def run_folder_name(stamp: str) -> str:
     return f"run_stamp={stamp}"
@@ -104,7 +108,7 @@ def read_run_reports(spark: SparkSession, root: str) -> DataFrame:
     # By default Spark starts a task for each run's folder to list its one file.
     tasks = str(4 * spark.sparkContext.defaultParallelism)
     with with_setting(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", tasks):
-        return read_csv(spark, root, schema, header=True)
+        return read_csv(spark, root, schema, header=True, options=SMALL_FILES)
 
 
 def write_single_run(labelled: DataFrame, root: str, stamp: str) -> str:

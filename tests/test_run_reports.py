@@ -30,3 +30,18 @@ def test_many_runs_are_listed_in_few_tasks(spark):
     assert 0 < sum(tracker.getStageInfo(s).numTasks for s in stages) <= 4 * context.defaultParallelism < 60
     assert spark.conf.get(LISTING) == before
     assert archive.groupBy("run_stamp").count().where("count = 2").count() == 60
+
+
+def test_small_reader_buffers_keep_every_character(spark):
+    root = os.path.join(tempfile.mkdtemp(prefix="cirrus-runs-"), "reports")
+    # Made-up reports for the test: odd texts of many lengths, in all several times the buffer, and one longer than it.
+    odd = F.concat(F.lit('"Hué", \n""\r\n\\ '), F.repeat(F.lit('a",\n\\"'), (F.col("id") % 97).cast("int")), F.lit(' "'))
+    city = F.when(F.col("id") % 11 == 0, None).when(F.col("id") % 7 == 0, "").when(F.col("id") == 1, F.repeat(odd, 9000)).otherwise(odd)
+    known = {"City": city, "Description": city, "Humidity": F.col("id") % 5}
+    values = [known.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in LABELLED_SCHEMA]
+    rows = spark.range(3000).select(*values, F.format_string("0104202512000%d", F.col("id") % 2).alias("run_stamp"))
+    write_run_reports(rows, root)
+    archive = read_run_reports(spark, root)
+    assert archive.count() == 3000 and archive.exceptAll(rows).isEmpty() and rows.exceptAll(archive).isEmpty()
+    options = archive._jdf.queryExecution().analyzed().collectLeaves().head().relation().options()
+    assert int(options.apply("inputBufferSize")) < 100_000
