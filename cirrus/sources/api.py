@@ -193,7 +193,8 @@ def poll_stream(
     tasks = min(tasks, spark.sparkContext.defaultParallelism)
     keep = ("number", "round", *keep)
     if "number" in requests.columns:
-        due = polls(spark, per_batch, tasks, requests.count()).join(requests, "number")
+        # Only the numbers of one micro-batch are held for the join, never the requests with their answers.
+        due = polls(spark, per_batch, tasks, requests.count()).hint("shuffle_hash").join(requests, "number")
         return fetch(due, transport, seconds=seconds, tasks=tasks, keep=keep)
     slots = indexed(requests)
     n = slots.count()

@@ -8,6 +8,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from cirrus.plans.jobs import poll_job
 from cirrus.session import with_setting
 from cirrus.sources import api
 from cirrus.streaming.runner import appending, run_live, stop_after_batches
@@ -80,6 +81,28 @@ def test_polling_goes_on_after_a_restart(spark):
     assert len(got) >= 16 and got == [(k, k // 3 + 1, 7 + k % 3) for k in range(len(got))]
 
 
+def test_numbered_requests_are_read_once(spark):
+    # Made-up requests with recorded answers for the test: two of one location, one without an answer.
+    rows = [(n, n // 5 + 1, 7 + n % 4, "hue", "https://api.weather.invalid", 100 + n, 200, None if n == 3 else f"{n}") for n in range(10)]
+    schema = f"number bigint, round int, {REQUEST}, response_id bigint, recorded_status int, recorded_body string"
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    requests = spark.createDataFrame(rows, schema).mapInPandas(counted, schema)
+    out = tempfile.mkdtemp(prefix="cirrus-polls-")
+    for _ in range(2):  # the second run finds all requests made
+        read.value = 0
+        landed = poll_job(spark, requests, api.recorded_transport, out, os.path.join(out, "checkpoint"), per_batch=3, wait=False)
+        got = sorted((r.due_seconds // 5, r.round, r.location_id, r.response_id, r.status, r.body) for r in landed.collect())
+        assert got == [(n, r, i, answer, status, body) for n, r, i, _, _, answer, status, body in rows]
+        assert read.value == 10
+    assert len(os.listdir(os.path.join(out, "checkpoint", "commits"))) >= 4
+
+
 def test_polling_keeps_its_rate_with_more_tasks_than_cores(spark):
     # Made-up locations for the test.
     requests = spark.createDataFrame([(i, "hue", "https://api.weather.invalid") for i in range(160)], REQUEST)
