job_live_feed: take the next topic offset from the written files, not from a listener

Symptom: a publication waited for Spark's listener bus to report its last offset; that bus may drop events when it is busy, and the producer would then wait for ever.
Evidence: found by reading how observed metrics arrive; no run has shown it.
Fix: a segment's files are numbered after Spark's partitions, and the last number tells which offsets may be taken. Offsets stay unique and increasing, with wider gaps.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1639 -> 1316 s, shuffle 0.57 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 4.57 -> 4.55 GB, longest task 28 -> 19 s, peak JVM execution memory of a task 117 -> 117 MB; at 6 GB of input CPU 3887 -> 2579 s, shuffle 4.29 -> 3.33 GB, spill 0.00 -> 0.00 GB, read 30.83 -> 26.69 GB, longest task 35 -> 28 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 1539 -> 1164 s, shuffle 0.87 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 5.74 -> 4.55 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 117 -> 117 MB.

@@ -14,7 +14,7 @@ from __future__ import annotations
 import posixpath
 import uuid
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cirrus.schemas import TOPIC_ENVELOPE, TOPIC_HEADERS
@@ -23,6 +23,8 @@ from cirrus.session import Files
 DEFAULT_TOPIC_PARTITIONS = 8
 # Kafka's create-time timestamp type.
 CREATE_TIME = 0
+# Spark's increasing ids leave so many numbers to each partition.
+PARTITION_OFFSETS = 1 << 33
 
 
 def version_headers(response_id: Column, fetched_at: Column) -> Column:
@@ -111,14 +113,14 @@ def publish_values(
     """
     spark, name = messages.sparkSession, segment or uuid.uuid4().hex
     files, staged = Files(spark, topic_dir), posixpath.join(topic_dir, "_segments", name)
-    greatest = F.max("topic_offset").alias("last")
     if files.exists(posixpath.join(staged, "_SUCCESS")):
-        last = spark.read.schema(TOPIC_ENVELOPE).parquet(staged).agg(greatest).first()[0]
+        last = spark.read.schema(TOPIC_ENVELOPE).parquet(staged).agg(F.max("topic_offset")).first()[0]
     else:
-        written = Observation()
-        envelopes = _envelopes(messages, topic, partitions, _next_offset(spark, topic_dir)).observe(written, greatest)
-        envelopes.write.mode("overwrite").parquet(staged)
-        last = written.get["last"]
+        first = _next_offset(spark, topic_dir)
+        _envelopes(messages, topic, partitions, first).write.mode("overwrite").parquet(staged)
+        # Each file is numbered after its Spark partition, so the last one tells which offsets may be taken.
+        numbers = [int(file.split("-")[1]) for file in files.names(staged) if file.startswith("part-")]
+        last = first + (max(numbers) + 1) * PARTITION_OFFSETS - 1 if numbers else None
     if last is not None and last >= _next_offset(spark, topic_dir):
         _record_next_offset(spark, topic_dir, last + 1)
     for file in files.names(staged):
